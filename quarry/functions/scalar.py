@@ -47,7 +47,7 @@ def time_of_day(c) -> Column:
 def strict_iso_date(c) -> Column:
     """A ``yyyy-MM-dd`` string as a date; any other form or an impossible date gives NULL."""
     s = col(c)
-    return F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def words(c) -> Column:
