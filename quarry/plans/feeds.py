@@ -214,3 +214,49 @@ DELETE_CUSTOMERS_CASCADE_SQL = """
 SELECT flightid, customerid, flightdate FROM flewon
 WHERE customerid NOT IN (SELECT customerid FROM customers WHERE frequentflieron = 'ZZ')
 """
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_flights_taken(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Keep trip counts current while the change feed is read as a stream; publish the counts.
+
+    ``run_id`` names the run's state and checkpoint folders: reusing it
+    resumes a stopped run where it left off.
+    """
+    import uuid
+
+    from quarry.session import state_dir
+    from quarry.streaming import flights_taken as stream
+    from quarry.streaming.sources import read_table_stream
+
+    base = state_dir(spark, "stream_flights_taken", run_id or uuid.uuid4().hex)
+    t = Tables(spark, root)
+    query = stream.run(
+        spark, read_table_stream(spark, root, "flewon_changes"), t.customers, t.flewon,
+        f"{base}/tables", f"{base}/checkpoint",
+    )
+    query.awaitTermination()
+    return TableStore(spark).write_version(stream.current_counts(spark, f"{base}/tables"), FLIGHTS_TAKEN)
+
+
+STREAM_FLIGHTS_TAKEN_SQL = MAINTAIN_FLIGHTS_TAKEN_SQL
+
+
+def stream_ingest_messages(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Ingest the message feed as a stream; returns every message's outcome."""
+    import uuid
+
+    from quarry.session import state_dir
+    from quarry.streaming import ingest as stream
+    from quarry.streaming.sources import read_table_stream
+
+    base = state_dir(spark, "stream_ingest_messages", run_id or uuid.uuid4().hex)
+    t = Tables(spark, root)
+    query = stream.run(
+        spark, read_table_stream(spark, root, "messages"), t.customers, t.airlines, t.flewon,
+        f"{base}/tables", f"{base}/checkpoint",
+    )
+    query.awaitTermination()
+    return stream.outcomes(spark, f"{base}/tables")

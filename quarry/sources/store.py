@@ -29,6 +29,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Sub-folder names of ``path`` (empty when it does not exist)."""
     fs, p = _fs_and_path(spark, path)
@@ -60,6 +65,16 @@ class TableStore:
         vs = self.versions(name)
         return posixpath.join(self._table_dir(name), vs[-1]) if vs else None
 
+    def paths_before(self, name: str, key: int) -> list[str]:
+        """Completed versions of ``name`` written with a key smaller than ``key``, oldest first."""
+        bound = f"v{key:020d}"
+        return [posixpath.join(self._table_dir(name), v) for v in self.versions(name) if v < bound]
+
+    def read_before(self, name: str, key: int) -> DataFrame | None:
+        """The newest version of ``name`` whose key is smaller than ``key``."""
+        paths = self.paths_before(name, key)
+        return self.spark.read.parquet(paths[-1]) if paths else None
+
     def read_latest(self, name: str) -> DataFrame | None:
         path = self.latest_path(name)
         return self.spark.read.parquet(path) if path else None
