@@ -64,7 +64,7 @@ def update_rows(
     # Doublings that come after each update scale its offset.
     later = Window.partitionBy(key).orderBy(F.desc(seq)).rowsBetween(Window.unboundedPreceding, -1)
     u = u.withColumn("__later", F.coalesce(F.sum("__dbl").over(later), F.lit(0)))
-    u = u.withColumn("__scaled", F.col("b") * F.shiftleft(F.lit(1).cast("long"), F.col("__later").cast("int")))
+    u = u.withColumn("__scaled", F.col("b") * F.expr("shiftleft(CAST(1 AS BIGINT), CAST(__later AS INT))"))
     comp = u.groupBy(key).agg(
         F.sum("__dbl").cast("int").alias("__doublings"),
         F.sum("__scaled").alias("__offset"),
@@ -74,7 +74,7 @@ def update_rows(
     j = table.join(comp, key, "left")
     new = F.when(
         F.col("n_updates").isNotNull(),
-        old * F.shiftleft(F.lit(1).cast("long"), F.col("__doublings")) + F.col("__offset"),
+        old * F.expr("shiftleft(CAST(1 AS BIGINT), __doublings)") + F.col("__offset"),
     ).otherwise(old)
     return j.select(
         key, old.alias("old_value"), new.alias("new_value"), F.coalesce("n_updates", F.lit(0)).alias("n_updates")
