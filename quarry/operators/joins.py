@@ -108,7 +108,7 @@ def two_hop_join(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 def semi_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
     """Left rows with at least one match (``IN``/``EXISTS``); never duplicates a left row."""
-    return left.join(right, on, "left_semi")
+    return left.join(right, on, "left_semi").select(*left.columns)
 
 
 def anti_join(
@@ -141,7 +141,7 @@ def null_wildcard_join(left: DataFrame, right: DataFrame, left_key: str, right_k
     equal = left.join(right, lk == rk, "inner")
     left_null = left.where(lk.isNull()).crossJoin(right)
     right_null = left.where(lk.isNotNull()).crossJoin(right.where(rk.isNull()))
-    return equal.unionByName(left_null).unionByName(right_null)
+    return equal.union(left_null).union(right_null)
 
 
 def either_key_join(
