@@ -1,9 +1,9 @@
 """Graph jobs: degrees, greedy bipartite matching, lock conflicts, cycles and deadlock victims.
 
 Iterative jobs keep only loop counters and small counts on the driver. Each
-round's state is cut from its lineage with ``DataFrame.checkpoint()`` (files
-in the session's checkpoint folder), so a long loop neither grows its plan
-nor recomputes earlier rounds after a lost executor.
+round's state is written once to the session's checkpoint folder and read
+back, which cuts its lineage, so a long loop neither grows its plan nor
+recomputes earlier rounds after a lost executor.
 
 Cycle detection does not build the waits-for graph itself. A waiting lock
 request points at its object and the object points at every holder, so the
@@ -19,18 +19,24 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_dir
+from quarry.session import materialize
 
 # Lock modes that can be held together; every other pair conflicts.
 COMPATIBLE_MODES = [("IS", "IS"), ("IS", "S"), ("IS", "IX"), ("S", "S"), ("IX", "IX")]
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "graph")
+
+
+def _cut_counting(df: DataFrame, flag: str) -> tuple[DataFrame, int]:
+    """Materialize ``df`` and count rows where ``flag`` holds, in the same job."""
+    obs = Observation()
+    out = materialize(df.observe(obs, F.count_if(F.col(flag)).alias("n")), "graph")
+    return out, int(obs.get["n"] or 0)
 
 
 # ---------------------------------------------------------------- bipartite rating graph
@@ -176,26 +182,87 @@ def lock_graph(locks: DataFrame) -> DataFrame:
     return waits.unionByName(holds).distinct()
 
 
-def _trim(edges: DataFrame) -> DataFrame:
-    """Drop, until stable, edges touching a node with no incoming or no outgoing edge."""
-    n = edges.count()
-    while n:
-        outs = edges.select(F.col("src").alias("node")).distinct()
-        ins = edges.select(F.col("dst").alias("node")).distinct()
-        both = outs.join(ins, "node", "left_semi")
-        nxt = _cut(
+def _trim(edges: DataFrame, passes: int = 2) -> DataFrame:
+    """Drop edges touching a node with no incoming or no outgoing edge.
+
+    Such nodes cannot lie on a cycle. One aggregation finds, per node,
+    whether it has both; the colouring below is correct whatever is left,
+    so trimming is only a speed-up and its passes are capped.
+    """
+    for _ in range(passes):
+        ends = edges.select(F.explode(F.array(
+            F.struct(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inc")),
+            F.struct(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("inc")),
+        )).alias("e")).select("e.*")
+        both = _cut(
+            ends.groupBy("node").agg(F.max("out").alias("o"), F.max("inc").alias("i"))
+            .where((F.col("o") == 1) & (F.col("i") == 1)).select("node")
+        )
+        edges = _cut(
             edges.join(both.withColumnRenamed("node", "src"), "src", "left_semi").join(
                 both.withColumnRenamed("node", "dst"), "dst", "left_semi"
             ).select("src", "dst")
         )
-        m = nxt.count()
-        edges = nxt
-        if m == n:
-            break
-        n = m
     return edges
 
 
+def _min_reaching_label(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(node, label)``: the smallest node with a path to each node (the node itself included).
+
+    Labels flow along edges (one hop per round) and also jump: whatever
+    reaches ``label(v)`` reaches ``v`` too, so ``label(v)`` may take
+    ``label(label(v))``. Jumping doubles the distance covered per round on
+    long chains, so rounds grow with the logarithm of the path length.
+    """
+    labels = _cut(nodes.select("node", F.col("node").alias("label")))
+    while True:
+        offer = (
+            edges.join(labels.withColumnRenamed("node", "src"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("label").alias("offer"))
+        )
+        stepped = labels.join(offer, "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("offer", F.col("label"))).alias("step")
+        )
+        ref = stepped.select(F.col("node").alias("step"), F.col("step").alias("jump"))
+        nxt = stepped.join(ref, "step", "left").select(
+            "node",
+            F.least("step", F.coalesce("jump", F.col("step"))).alias("new"),
+            "label",
+        )
+        nxt, changed = _cut_counting(
+            nxt.select("node", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed")),
+            "changed",
+        )
+        labels = nxt.select("node", "label")
+        if changed == 0:
+            return labels
+
+
+def _forward_colours(edges: DataFrame) -> DataFrame:
+    """``(node, colour)``: the smallest node that reaches each node (itself included)."""
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    return _min_reaching_label(edges, nodes).withColumnRenamed("label", "colour")
+
+
+def _backward_within_colour(edges: DataFrame, colour: DataFrame) -> DataFrame:
+    """``(node, colour)`` for nodes whose colour's root is reachable from them.
+
+    Inside one colour class every node is reached from the root, which is
+    the class's smallest node, so a node belongs to the root's component
+    exactly when the smallest node it reaches within the class is the root:
+    the same labelling on the reversed in-class edges.
+    """
+    same = _cut(
+        edges.join(colour.withColumnRenamed("node", "src").withColumnRenamed("colour", "cs"), "src")
+        .join(colour.withColumnRenamed("node", "dst").withColumnRenamed("colour", "cd"), "dst")
+        .where(F.col("cs") == F.col("cd"))
+        .select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    )
+    back = _min_reaching_label(same, colour.select("node"))
+    return back.join(colour, "node").where(F.col("label") == F.col("colour")).select("node", "colour")
+
+
 def strongly_connected_components(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     """``(node, component)`` for every node on a directed cycle; ``component`` is its SCC's smallest node.
 
@@ -212,44 +279,19 @@ def strongly_connected_components(edges: DataFrame, max_iterations: int = 10_000
         edges = _trim(edges)
         if edges.limit(1).count() == 0:
             break
-        nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-        colour = _cut(nodes.withColumn("colour", F.col("node")))
-        while True:
-            pushed = edges.join(colour.withColumnRenamed("node", "src"), "src").select(
-                F.col("dst").alias("node"), "colour"
-            )
-            nxt = _cut(colour.unionByName(pushed).groupBy("node").agg(F.min("colour").alias("colour")))
-            changed = nxt.join(colour.withColumnRenamed("colour", "old"), "node").where(
-                F.col("colour") != F.col("old")
-            ).limit(1).count()
-            colour = nxt
-            if not changed:
-                break
-        same = (
-            edges.join(colour.withColumnRenamed("node", "src").withColumnRenamed("colour", "cs"), "src")
-            .join(colour.withColumnRenamed("node", "dst").withColumnRenamed("colour", "cd"), "dst")
-            .where(F.col("cs") == F.col("cd"))
-            .select("src", "dst", F.col("cs").alias("colour"))
-        )
-        same = _cut(same)
-        reached = _cut(colour.where(F.col("node") == F.col("colour")))
-        while True:
-            back = same.join(reached.withColumnRenamed("node", "dst"), ["dst", "colour"]).select(
-                F.col("src").alias("node"), "colour"
-            )
-            nxt = _cut(reached.unionByName(back).distinct())
-            grew = nxt.count() != reached.count()
-            reached = nxt
-            if not grew:
-                break
-        comp = reached.select("node", F.col("colour").alias("component"))
+        colour = _forward_colours(edges)
+        comp = _backward_within_colour(edges, colour).select("node", F.col("colour").alias("component"))
         found = comp if found is None else _cut(found.unionByName(comp))
-        gone = comp.select("node")
+        # A component never spans two colours: keep only in-colour edges between unassigned nodes.
+        left_over = colour.join(comp.select("node"), "node", "left_anti")
         edges = _cut(
-            edges.join(gone.withColumnRenamed("node", "src"), "src", "left_anti").join(
-                gone.withColumnRenamed("node", "dst"), "dst", "left_anti"
-            )
+            edges.join(left_over.withColumnRenamed("node", "src").withColumnRenamed("colour", "cs"), "src")
+            .join(left_over.withColumnRenamed("node", "dst").withColumnRenamed("colour", "cd"), "dst")
+            .where(F.col("cs") == F.col("cd"))
+            .select("src", "dst")
         )
+    else:
+        raise RuntimeError("component search did not converge within max_iterations")
     if found is None:
         return edges.sparkSession.createDataFrame([], "node string, component string")
     sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("__n"))
@@ -277,20 +319,23 @@ def deadlock_victims(locks: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """``(txn_id, round)``: per round, the highest transaction of each deadlocked component.
 
     Victims and all their lock rows are removed and the search repeats until
-    no cycle is left.
+    no cycle is left. Removing transactions never creates a cycle, so each
+    later round only searches the surviving members of the components that
+    were deadlocked in the round before.
     """
     spark = locks.sparkSession
     rows = _cut(locks.select("object_id", "txn_id", "mode", "granted").distinct())
     victims = None
     for r in range(1, max_rounds + 1):
-        cyc = deadlock_cycles(rows)
+        cyc = _cut(deadlock_cycles(rows))
         v = _cut(cyc.groupBy("component").agg(F.max("txn_id").alias("txn_id")).select(
             "txn_id", F.lit(r).cast("int").alias("round")
         ))
         if v.limit(1).count() == 0:
             break
         victims = v if victims is None else victims.unionByName(v)
-        rows = _cut(rows.join(v.select("txn_id"), "txn_id", "left_anti"))
+        survivors = cyc.select("txn_id").join(v.select("txn_id"), "txn_id", "left_anti")
+        rows = _cut(rows.join(survivors, "txn_id", "left_semi"))
     else:
         raise RuntimeError("deadlock search did not converge within max_rounds")
     if victims is None:

@@ -23,18 +23,30 @@ from quarry.functions.scalar import rtrim_blanks
 ColSet = tuple[str, ...]
 
 
-def _set_name(cols: ColSet) -> str:
-    return "__cs_" + "__".join(cols)
-
-
 def distinct_counts(df: DataFrame, sets: Iterable[ColSet]) -> dict[ColSet, int]:
-    """Number of distinct value combinations of each column set, plus ``()`` for the row count."""
+    """Number of distinct value combinations of each column set, plus ``()`` for the row count.
+
+    One pass: every row is exploded into one ``(set id, values)`` entry per
+    column set, values cast to strings (NULL stays NULL, so it is a value of
+    its own); the distinct entries are then counted per set. The job has two
+    shuffles whatever the number of sets, and the driver receives one count
+    per set.
+    """
     sets = sorted({tuple(sorted(s)) for s in sets if s})
-    exprs = [F.count(F.lit(1)).alias("__rows")]
-    exprs += [F.count_distinct(F.struct(*s)).alias(_set_name(s)) for s in sets]
-    row = df.agg(*exprs).first()
-    out = {s: int(row[_set_name(s)]) for s in sets}
-    out[()] = int(row["__rows"])
+    out: dict[ColSet, int] = {(): int(df.count())}
+    if not sets:
+        return out
+    entries = F.array(
+        *[
+            F.struct(F.lit(i).alias("sid"), F.array(*[F.col(c).cast("string") for c in s]).alias("vals"))
+            for i, s in enumerate(sets)
+        ]
+    )
+    e = df.select(F.explode(entries).alias("e")).select("e.sid", "e.vals")
+    counts = e.distinct().groupBy("sid").agg(F.count(F.lit(1)).alias("n")).collect()
+    by_id = {row["sid"]: int(row["n"]) for row in counts}
+    for i, s in enumerate(sets):
+        out[s] = by_id.get(i, 0)
     return out
 
 

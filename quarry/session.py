@@ -85,3 +85,19 @@ def store_dir(spark: SparkSession, *parts: str) -> str:
 def state_dir(spark: SparkSession, *parts: str) -> str:
     """Folder for resumable job state (matching rounds, stream checkpoints)."""
     return posixpath.join(checkpoint_dir(spark), "quarry_state", *parts)
+
+
+def materialize(df, label: str = "state"):
+    """Write ``df`` once under the checkpoint folder and return a scan of the files.
+
+    This cuts the lineage like ``DataFrame.checkpoint()``, but computes the
+    plan a single time (a reliable checkpoint of an uncached plan computes
+    it twice). Iterative jobs use it for their per-round state, so a lost
+    executor only costs the current round.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_dir(spark), "quarry_rounds", f"{label}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
