@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.scalar import is_recent, rtrim_blanks
 from quarry.operators import changes, ingest, travel
 from quarry.operators.quality import delete_with_references
+from quarry.session import materialize
 from quarry.sources.store import TableStore
 from quarry.sources.tables import Tables
 
@@ -98,9 +99,12 @@ WHERE received_at BETWEEN TIMESTAMPTZ '2015-06-23 00:00:00+00' AND TIMESTAMPTZ '
 """
 
 
-def _ingest(spark: SparkSession, root: str):
+def _ingest(spark: SparkSession, root: str, once: bool = False):
     t = Tables(spark, root)
-    return ingest.ingest(t.messages, t.customers, t.airlines, t.flewon)
+    parsed = ingest.parse_messages(t.messages)
+    if once:
+        parsed = materialize(parsed, "parsed_messages")
+    return ingest.ingest_parsed(parsed, t.customers, t.airlines, t.flewon)
 
 
 def ingest_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +116,7 @@ def ingest_messages(spark: SparkSession, root: str) -> DataFrame:
     same versions again instead of adding rows twice.
     """
     t = Tables(spark, root)
-    outcomes, added_customers, added_trips = _ingest(spark, root)
+    outcomes, added_customers, added_trips = _ingest(spark, root, once=True)
     store = TableStore(spark)
     written = store.write_version(outcomes, "message_outcomes")
     store.write_version(

@@ -55,25 +55,28 @@ def parse_access_log(logs: DataFrame, line_col: str = "line", id_col: str = "lin
     """
     line = F.col(line_col)
     ok = line.rlike(ACCESS_LOG_PATTERN)
+    # A matching line splits at single spaces into exactly ten tokens:
+    # host ident user [dd/Mon/yyyy:HH:mm:ss +hhmm] "method path protocol" status size
+    t = F.split(line, " ", -1)
 
-    def grp(i: int):
-        return F.regexp_extract(line, ACCESS_LOG_PATTERN, i)
+    def tok(i: int):
+        return F.get(t, i)
 
-    stamp = F.concat_ws(" ", F.concat_ws(":", grp(4), grp(5)), grp(6))
+    stamp = F.concat(F.substring(tok(3), 2, 20), F.lit(" "), F.substring(tok(4), 1, 5))
     ts = F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    local_date = F.try_to_date(grp(4), "dd/MMM/yyyy")
+    local_date = F.try_to_date(F.substring(tok(3), 2, 11), "dd/MMM/yyyy")
     good = ok & ts.isNotNull() & local_date.isNotNull()
-    size = F.when(grp(11) == "-", F.lit(0).cast("long")).otherwise(grp(11).try_cast("long"))
+    size = F.when(tok(9) == "-", F.lit(0).cast("long")).otherwise(tok(9).try_cast("long"))
     fields = {
-        "host": grp(1),
-        "ident": grp(2),
-        "user_name": grp(3),
+        "host": tok(0),
+        "ident": tok(1),
+        "user_name": tok(2),
         "ts": ts,
         "local_date": local_date,
-        "method": grp(7),
-        "path": grp(8),
-        "protocol": grp(9),
-        "status": grp(10).try_cast("int"),
+        "method": F.substr(tok(5), F.lit(2), F.length(tok(5)) - 1),
+        "path": tok(6),
+        "protocol": F.substr(tok(7), F.lit(1), F.length(tok(7)) - 1),
+        "status": tok(8).try_cast("int"),
         "size": size,
     }
     return logs.select(

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import ingest as rules
+from quarry.session import materialize
 from quarry.sources.store import TableStore
 
 
@@ -42,7 +43,8 @@ def run(
         key = batch_id + 1
         known_customers = _union(spark, customers, store.paths_before("added_customers", key), cust_cols)
         known_trips = _union(spark, flewon, store.paths_before("added_trips", key), trip_cols)
-        outcomes, added_c, added_t = rules.ingest(batch, known_customers, airlines, known_trips)
+        parsed = materialize(rules.parse_messages(batch), "message_batch")
+        outcomes, added_c, added_t = rules.ingest_parsed(parsed, known_customers, airlines, known_trips)
         store.write_version(added_c, "added_customers", key=key)
         store.write_version(added_t, "added_trips", key=key)
         store.write_version(outcomes, "outcomes", key=key)
