@@ -526,3 +526,34 @@ def per_customer_flights_taken(customers: DataFrame, flewon: DataFrame) -> DataF
     """The stored trip-count table: customers with at least one trip and their count."""
     c = customers_once(customers).select("customerid", rtrim_blanks("name").alias("customername"))
     return trip_counts(flewon, "numflights").join(c, "customerid").select("customerid", "customername", "numflights")
+
+
+def two_hop_destinations(flights: DataFrame) -> DataFrame:
+    """Airports reachable from an origin with exactly two flights but with no direct flight.
+
+    ``(origin, destination, n_vias)``: the number of distinct middle airports.
+    Routes are reduced to distinct airport pairs before the self-join, so its
+    size depends on the route network, not on how many flights fly a route.
+    """
+    from quarry.operators.joins import two_hop_join
+
+    routes = flights.select("source", "dest").distinct().where(F.col("source") != F.col("dest"))
+    hops = two_hop_join(routes, "source", "dest").where(F.col("src") != F.col("dst"))
+    direct = routes.select(F.col("source").alias("src"), F.col("dest").alias("dst"))
+    return (
+        hops.join(direct, ["src", "dst"], "left_anti")
+        .groupBy(F.col("src").alias("origin"), F.col("dst").alias("destination"))
+        .agg(F.count_distinct("mid").alias("n_vias"))
+    )
+
+
+def longest_trip_gap(customers: DataFrame, flewon: DataFrame) -> DataFrame:
+    """Per customer with at least two trip days: the longest gap in days between consecutive trip days."""
+    days = flewon.select("customerid", "flightdate").distinct()
+    w = Window.partitionBy("customerid").orderBy("flightdate")
+    gaps = days.withColumn("__gap", F.datediff("flightdate", F.lag("flightdate").over(w)))
+    per = gaps.groupBy("customerid").agg(
+        F.max("__gap").alias("longest_gap_days"), F.count(F.lit(1)).alias("trip_days")
+    ).where(F.col("trip_days") >= 2)
+    c = customers_once(customers).select("customerid", rtrim_blanks("name").alias("name"))
+    return per.join(c, "customerid").select("customerid", "name", "trip_days", F.col("longest_gap_days").cast("int"))

@@ -494,3 +494,34 @@ FD_VIOLATIONS_SQL = """
 SELECT customerid, flightdate, count(DISTINCT flightid) AS n_flights, count(*) AS n_rows
 FROM flewon GROUP BY customerid, flightdate HAVING count(DISTINCT flightid) > 1
 """
+
+
+def two_hop_destinations(spark: SparkSession, root: str) -> DataFrame:
+    """Airports two flights away from an origin that no direct flight serves."""
+    return travel.two_hop_destinations(Tables(spark, root).flights)
+
+
+TWO_HOP_DESTINATIONS_SQL = """
+WITH r AS (SELECT DISTINCT source, dest FROM flights WHERE source <> dest)
+SELECT a.source AS origin, b.dest AS destination, count(DISTINCT a.dest) AS n_vias
+FROM r a JOIN r b ON a.dest = b.source
+WHERE a.source <> b.dest AND NOT EXISTS (SELECT 1 FROM r d WHERE d.source = a.source AND d.dest = b.dest)
+GROUP BY a.source, b.dest
+"""
+
+
+def longest_trip_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's longest stretch of days between two consecutive trip days."""
+    t = Tables(spark, root)
+    return travel.longest_trip_gap(t.customers, t.flewon)
+
+
+LONGEST_TRIP_GAP_SQL = """
+WITH d AS (SELECT DISTINCT customerid, flightdate FROM flewon),
+g AS (SELECT customerid, date_diff('day', lag(flightdate) OVER (PARTITION BY customerid ORDER BY flightdate), flightdate) AS gap
+      FROM d),
+p AS (SELECT customerid, count(*) AS trip_days, max(gap) AS longest FROM g GROUP BY customerid HAVING count(*) >= 2),
+c AS (SELECT DISTINCT customerid, name FROM customers)
+SELECT p.customerid, rtrim(c.name) AS name, p.trip_days, CAST(p.longest AS INTEGER) AS longest_gap_days
+FROM p JOIN c ON c.customerid = p.customerid
+"""

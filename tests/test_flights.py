@@ -14,7 +14,7 @@ CASES = [
     "distinct_customers_per_route", "loyalty_match_truth_counts", "top_customers_by_trips",
     "customer_travel_summary", "airline_monthly_share", "all_customer_ids", "airports_with_growth",
     "name_prefix_trip_counts", "join_cardinality_profile", "connecting_flights", "trips_of_customer",
-    "customers_in_name_range", "fd_violations",
+    "customers_in_name_range", "fd_violations", "two_hop_destinations", "longest_trip_gap",
 ]
 
 
