@@ -1,9 +1,9 @@
 """Graph jobs: degrees, greedy bipartite matching, lock conflicts, cycles and deadlock victims.
 
 Iterative jobs keep only loop counters and small counts on the driver. Each
-round's state is written once to the session's checkpoint folder and read
-back, which cuts its lineage, so a long loop neither grows its plan nor
-recomputes earlier rounds after a lost executor.
+round's state is checkpointed to the session's checkpoint folder (computed
+once, cached while it is written), which cuts its lineage, so a long loop
+neither grows its plan nor recomputes earlier rounds after a lost executor.
 
 Cycle detection does not build the waits-for graph itself. A waiting lock
 request points at its object and the object points at every holder, so the
@@ -19,24 +19,23 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import materialize
+from quarry.session import checkpoint_once
 
 # Lock modes that can be held together; every other pair conflicts.
 COMPATIBLE_MODES = [("IS", "IS"), ("IS", "S"), ("IS", "IX"), ("S", "S"), ("IX", "IX")]
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    return materialize(df, "graph")
+    return checkpoint_once(df)
 
 
 def _cut_counting(df: DataFrame, flag: str) -> tuple[DataFrame, int]:
-    """Materialize ``df`` and count rows where ``flag`` holds, in the same job."""
-    obs = Observation()
-    out = materialize(df.observe(obs, F.count_if(F.col(flag)).alias("n")), "graph")
-    return out, int(obs.get["n"] or 0)
+    """Checkpoint ``df`` and count its rows where ``flag`` holds (read from the checkpoint)."""
+    out = checkpoint_once(df)
+    return out, int(out.where(F.col(flag)).count())
 
 
 # ---------------------------------------------------------------- bipartite rating graph
@@ -182,28 +181,31 @@ def lock_graph(locks: DataFrame) -> DataFrame:
     return waits.unionByName(holds).distinct()
 
 
-def _trim(edges: DataFrame, passes: int = 2) -> DataFrame:
-    """Drop edges touching a node with no incoming or no outgoing edge.
+def _trim(edges: DataFrame, passes: int = 2) -> tuple[DataFrame, int]:
+    """Drop edges touching a node with no incoming or no outgoing edge; returns ``(edges, count)``.
 
     Such nodes cannot lie on a cycle. One aggregation finds, per node,
     whether it has both; the colouring below is correct whatever is left,
     so trimming is only a speed-up and its passes are capped.
     """
+    n = -1
     for _ in range(passes):
         ends = edges.select(F.explode(F.array(
             F.struct(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inc")),
             F.struct(F.col("dst").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("inc")),
         )).alias("e")).select("e.*")
-        both = _cut(
+        both = (
             ends.groupBy("node").agg(F.max("out").alias("o"), F.max("inc").alias("i"))
             .where((F.col("o") == 1) & (F.col("i") == 1)).select("node")
         )
-        edges = _cut(
-            edges.join(both.withColumnRenamed("node", "src"), "src", "left_semi").join(
-                both.withColumnRenamed("node", "dst"), "dst", "left_semi"
-            ).select("src", "dst")
-        )
-    return edges
+        kept = edges.join(both.withColumnRenamed("node", "src"), "src", "left_semi").join(
+            both.withColumnRenamed("node", "dst"), "dst", "left_semi"
+        ).select("src", "dst", F.lit(True).alias("__e"))
+        kept, n = _cut_counting(kept, "__e")
+        edges = kept.select("src", "dst")
+        if n == 0:
+            break
+    return edges, n
 
 
 def _min_reaching_label(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -276,8 +278,8 @@ def strongly_connected_components(edges: DataFrame, max_iterations: int = 10_000
     edges = _cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     found = None
     for _ in range(max_iterations):
-        edges = _trim(edges)
-        if edges.limit(1).count() == 0:
+        edges, n = _trim(edges)
+        if n == 0 or (n < 0 and edges.limit(1).count() == 0):
             break
         colour = _forward_colours(edges)
         comp = _backward_within_colour(edges, colour).select("node", F.col("colour").alias("component"))

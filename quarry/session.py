@@ -101,3 +101,19 @@ def materialize(df, label: str = "state"):
     path = posixpath.join(checkpoint_dir(spark), "quarry_rounds", f"{label}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def checkpoint_once(df):
+    """Reliable checkpoint of ``df`` that computes its plan once.
+
+    The plan is cached while the checkpoint files are written (an uncached
+    plan would be computed a second time for the write), then uncached; the
+    returned DataFrame reads the checkpoint files in ``spark.checkpoint.dir``.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
