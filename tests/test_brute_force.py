@@ -220,3 +220,20 @@ def test_cluster_files_hold_disjoint_ranges(spark, sf001):
     )
     for a, b in zip(ranges, ranges[1:]):
         assert a.hi < b.lo
+
+
+@pytest.mark.parametrize("name", ["disjoint_cycles", "two_pairs", "chain_into_cycle"])
+def test_distributed_victim_search_agrees(spark, name):
+    edges, victims = SCENARIOS[name]
+    locks = _locks_from_edges(spark, edges)
+    got = {r.txn_id: r.round for r in graph.deadlock_victims(locks, local_limit=0).collect()}
+    assert got == victims
+
+
+def test_victims_on_table_leave_no_cycle(spark, sf001):
+    locks = Tables(spark, sf001).locks
+    v = graph.deadlock_victims(locks)
+    local = {tuple(r) for r in v.collect()}
+    assert local == {tuple(r) for r in graph.deadlock_victims(locks, local_limit=0).collect()}
+    rest = locks.join(v.select("txn_id"), "txn_id", "left_anti")
+    assert graph.deadlock_cycles(rest).count() == 0
