@@ -557,3 +557,16 @@ def longest_trip_gap(customers: DataFrame, flewon: DataFrame) -> DataFrame:
     ).where(F.col("trip_days") >= 2)
     c = customers_once(customers).select("customerid", rtrim_blanks("name").alias("name"))
     return per.join(c, "customerid").select("customerid", "name", "trip_days", F.col("longest_gap_days").cast("int"))
+
+
+def airline_hub_share(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Per airline with flights: departures, departures from its hub, and their share.
+
+    An airline without a hub (NULL) has no hub departures, so its share is 0.
+    """
+    al = airlines.select("airlineid", rtrim_blanks("hub").alias("__hub"))
+    j = flights.select("airlineid", "source").join(al, "airlineid")
+    return j.groupBy("airlineid").agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.count_if(F.col("source") == F.col("__hub")).alias("hub_departures"),
+    ).withColumn("hub_share", F.col("hub_departures") / F.col("departures"))

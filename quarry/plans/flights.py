@@ -525,3 +525,16 @@ c AS (SELECT DISTINCT customerid, name FROM customers)
 SELECT p.customerid, rtrim(c.name) AS name, p.trip_days, CAST(p.longest AS INTEGER) AS longest_gap_days
 FROM p JOIN c ON c.customerid = p.customerid
 """
+
+
+def airline_hub_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each airline's daily flights that depart from its hub airport."""
+    t = Tables(spark, root)
+    return travel.airline_hub_share(t.flights, t.airlines)
+
+
+AIRLINE_HUB_SHARE_SQL = """
+SELECT f.airlineid, count(*) AS departures, count(*) FILTER (WHERE f.source = rtrim(a.hub)) AS hub_departures,
+       count(*) FILTER (WHERE f.source = rtrim(a.hub)) / count(*) AS hub_share
+FROM flights f JOIN airlines a ON a.airlineid = f.airlineid GROUP BY f.airlineid
+"""
