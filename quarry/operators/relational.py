@@ -128,3 +128,15 @@ def except_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
 def except_all(left: DataFrame, right: DataFrame) -> DataFrame:
     """Bag difference: each row ``max(m - n, 0)`` times."""
     return left.exceptAll(right)
+
+
+def with_cte(spark, named: dict[str, DataFrame], query: str) -> DataFrame:
+    """Run SQL over named intermediate results, as ``WITH name AS (...)`` would.
+
+    Each DataFrame is registered as a temporary view under its name, so the
+    query may chain and reuse them; Catalyst inlines them and reuses shared
+    exchanges. Pass SQL text as a value to register it as a view too.
+    """
+    for name, df in named.items():
+        (spark.sql(df) if isinstance(df, str) else df).createOrReplaceTempView(name)
+    return spark.sql(query)

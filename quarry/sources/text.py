@@ -86,17 +86,24 @@ def parse_access_log(logs: DataFrame, line_col: str = "line", id_col: str = "lin
     )
 
 
-def rating_edges(ratings: DataFrame, line_col: str = "line") -> DataFrame:
-    """Distinct ``(user_id, product_id)`` edges from rating lines.
+def read_edges(lines: DataFrame, line_col: str = "line", src: str = "src", dst: str = "dst") -> DataFrame:
+    """Distinct edges from the first two single-space fields of each line; ids stay strings.
 
-    Fields are the pieces between single spaces; a line yields an edge only
-    when its first two fields are a user id and a product id. Ids stay strings.
+    Lines with fewer than two fields, or an empty field, give no edge.
     """
     parts = split_single_space(line_col)
-    u = F.get(parts, 0)
-    p = F.get(parts, 1)
     return (
-        ratings.select(u.alias("user_id"), p.alias("product_id"))
-        .where(F.col("user_id").rlike(USER_ID_PATTERN) & F.col("product_id").rlike(PRODUCT_ID_PATTERN))
+        lines.select(F.get(parts, 0).alias(src), F.get(parts, 1).alias(dst))
+        .where((F.length(src) > 0) & (F.length(dst) > 0))
         .distinct()
     )
+
+
+def rating_edges(ratings: DataFrame, line_col: str = "line") -> DataFrame:
+    """Distinct ``(user_id, product_id)`` edges from rating lines.
+
+    Fields are the pieces between single spaces; a line yields an edge only
+    when its first two fields are a user id and a product id. Ids stay strings.
+    """
+    e = read_edges(ratings, line_col, "user_id", "product_id")
+    return e.where(F.col("user_id").rlike(USER_ID_PATTERN) & F.col("product_id").rlike(PRODUCT_ID_PATTERN))

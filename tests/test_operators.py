@@ -234,6 +234,7 @@ def test_json_ingestion_fixture(spark):
 
 
 def test_change_log_fixture(spark):
+    # A short transaction log made up for the test.
     records = [
         '[1, "START"]', '[1, "UPDATE", "accounts", "0", "A", "10", "20"]', '[2, "START"]',
         '[2, "UPDATE", "accounts", "1", "A", "10", "7"]', '[1, "COMMIT"]',
@@ -327,3 +328,36 @@ def test_top_k_and_sort(spark):
     top = relational.top_k(df, [F.desc_nulls_last("n"), "k"], 2, "position").collect()
     assert [(r.k, r.position) for r in top] == [("a", 1), ("b", 2)]
     assert [r.k for r in relational.sort(df, [F.asc_nulls_last("n"), "k"]).collect()] == ["c", "a", "b", "d"]
+
+
+def test_read_edges_and_with_cte(spark):
+    from quarry.sources.text import read_edges
+
+    # Made-up rating lines, including a double space and a one-field line.
+    lines = spark.createDataFrame([("u1 p1 5",), ("u1 p1 4",), ("u2  p3 1",), ("u3",), ("u4 p2",)], "line string")
+    assert sorted(map(tuple, read_edges(lines).collect())) == [("u1", "p1"), ("u4", "p2")]
+    e = read_edges(lines)
+    out = relational.with_cte(
+        spark, {"edges": e, "deg": "SELECT src, count(*) AS n FROM edges GROUP BY src"},
+        "SELECT d.src, d.n FROM deg d JOIN edges e ON e.src = d.src WHERE d.n = 1",
+    )
+    assert sorted(map(tuple, out.collect())) == [("u1", 1), ("u4", 1)]
+
+
+def test_ingestion_entry_points_partition_the_results(spark):
+    # Messages made up for the test.
+    customers = spark.createDataFrame([("c1", "A", None, None)], "customerid string, name string, birthdate date, frequentflieron string")
+    airlines = spark.createDataFrame([("AA", "Air A")], "airlineid string, name string")
+    flewon = spark.createDataFrame([], "flightid string, customerid string, flightdate date")
+    bodies = [
+        '{"flightinfo": {"flightid": "AA1", "flightdate": "2015-01-02", "customers": [{"customer_id": "c2"}]}}',
+        '{"newcustomer": {"customerid": "c2", "name": "B", "birthdate": "2000-01-01", "frequentflieron": "Air A"}}',
+        '{"newcustomer": {"customerid": "c3", "name": "C", "birthdate": "2000-01-01", "frequentflieron": "Air A"}}',
+    ]
+    msgs = spark.createDataFrame([(i, dt.datetime(2015, 1, 1), b) for i, b in enumerate(bodies)], "msg_id long, received_at timestamp, body string")
+    nc_out, nc_added = ingest.ingest_customers(msgs, customers, airlines, flewon)
+    assert {r.msg_id: r.reason for r in nc_out.collect()} == {1: "duplicate_id", 2: None}
+    pax_added, trips = ingest.ingest_manifests(msgs, customers, airlines, flewon)
+    assert [r.customerid for r in pax_added.collect()] == ["c2"]
+    assert {r.customerid for r in nc_added.collect()} == {"c2", "c3"}
+    assert trips.count() == 1
