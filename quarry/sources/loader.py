@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.scalar import time_of_day
+from quarry.session import materialize
 from quarry.sources.store import TableStore
 from quarry.sources.tables import read_table
 
@@ -50,11 +51,16 @@ def load_flight_tables(spark: SparkSession, root: str, store: TableStore | None
     good_cust = store.write_version(good_cust, "clean_customers")
 
     trips = distinct["flewon"]
-    known_flight = trips.join(distinct["flights"].select("flightid"), "flightid", "left_semi")
-    good_trips = known_flight.join(good_cust.select("customerid").distinct(), "customerid", "left_semi").select(
-        *trips.columns
+    flight_ids = distinct["flights"].select("flightid").distinct().withColumn("__f", F.lit(True))
+    loaded_ids = good_cust.select("customerid").distinct().withColumn("__c", F.lit(True))
+    flagged = materialize(
+        trips.join(flight_ids, "flightid", "left").join(loaded_ids, "customerid", "left").select(
+            *trips.columns, (F.coalesce("__f", F.lit(False)) & F.coalesce("__c", F.lit(False))).alias("__ok")
+        ),
+        "flewon_checked",
     )
-    bad_trips = trips.exceptAll(good_trips)
+    good_trips = flagged.where("__ok").select(*trips.columns)
+    bad_trips = flagged.where(~F.col("__ok")).select(*trips.columns)
 
     loaded = {
         "airports": distinct["airports"],
