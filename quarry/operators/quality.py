@@ -159,6 +159,7 @@ def normalize_table(df: DataFrame, cols: Sequence[str] | None = None, max_lhs: i
     base = df.select(*cols).distinct()
     pending: list[list[str]] = [cols]
     final: list[list[str]] = []
+    final_counts: list[dict[ColSet, int]] = []
     while pending:
         part = pending.pop(0)
         if len(final) + len(pending) >= max_parts:
@@ -172,6 +173,7 @@ def normalize_table(df: DataFrame, cols: Sequence[str] | None = None, max_lhs: i
         ]
         if not fds:
             final.append(part)
+            final_counts.append(counts)
             continue
         x, _ = min(fds, key=lambda fd: (len(fd[0]), fd[0], fd[1]))
         ys = [a for a in part if a not in x and fd_holds(counts, x, a)]
@@ -187,9 +189,8 @@ def normalize_table(df: DataFrame, cols: Sequence[str] | None = None, max_lhs: i
     extra = rejoined.exceptAll(base).limit(1).count()
     lossless = lost == 0 and extra == 0
     rows = []
-    for i, p in enumerate(final, start=1):
-        counts = distinct_counts(base.select(*p).distinct(), _lattice(p, min(3, len(p))))
-        keys = [s for s in _lattice(p, min(3, len(p))) if counts[s] == counts[()]]
+    for i, (p, counts) in enumerate(zip(final, final_counts), start=1):
+        keys = [s for s in _lattice(p, min(max_lhs + 1, len(p))) if counts[s] == counts[()]]
         key = list(min(keys, key=lambda s: (len(s), s))) if keys else list(p)
         rows.append((i, list(p), key, counts[()], lossless))
     schema = T.StructType(
