@@ -570,3 +570,22 @@ def airline_hub_share(flights: DataFrame, airlines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("departures"),
         F.count_if(F.col("source") == F.col("__hub")).alias("hub_departures"),
     ).withColumn("hub_share", F.col("hub_departures") / F.col("departures"))
+
+
+def airport_daily_throughput(flewon: DataFrame, flights: DataFrame) -> DataFrame:
+    """Per airport and day: passengers departing and arriving, from distinct trips on known flights.
+
+    Each trip is counted at both of its ends by exploding it into two
+    ``(airport, direction)`` rows, so one grouped count answers both sides.
+    """
+    t = trips(flewon).join(flights.select("flightid", "source", "dest"), "flightid")
+    ends = t.select(
+        "flightdate",
+        F.explode(F.array(
+            F.struct(F.col("source").alias("airportid"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+            F.struct(F.col("dest").alias("airportid"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+        )).alias("e"),
+    )
+    return ends.groupBy(F.col("e.airportid").alias("airportid"), "flightdate").agg(
+        F.sum("e.dep").cast("long").alias("departing"), F.sum("e.arr").cast("long").alias("arriving")
+    )

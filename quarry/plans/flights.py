@@ -538,3 +538,19 @@ SELECT f.airlineid, count(*) AS departures, count(*) FILTER (WHERE f.source = rt
        count(*) FILTER (WHERE f.source = rtrim(a.hub)) / count(*) AS hub_share
 FROM flights f JOIN airlines a ON a.airlineid = f.airlineid GROUP BY f.airlineid
 """
+
+
+def airport_daily_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers departing from and arriving at each airport per day."""
+    t = Tables(spark, root)
+    return travel.airport_daily_throughput(t.flewon, t.flights)
+
+
+AIRPORT_DAILY_THROUGHPUT_SQL = """
+WITH t AS (SELECT DISTINCT w.flightid, w.customerid, w.flightdate, f.source, f.dest
+           FROM flewon w JOIN flights f ON f.flightid = w.flightid),
+e AS (SELECT source AS airportid, flightdate, 1 AS dep, 0 AS arr FROM t
+      UNION ALL SELECT dest, flightdate, 0, 1 FROM t)
+SELECT airportid, flightdate, CAST(sum(dep) AS BIGINT) AS departing, CAST(sum(arr) AS BIGINT) AS arriving
+FROM e GROUP BY airportid, flightdate
+"""

@@ -15,7 +15,7 @@ CASES = [
     "customer_travel_summary", "airline_monthly_share", "all_customer_ids", "airports_with_growth",
     "name_prefix_trip_counts", "join_cardinality_profile", "connecting_flights", "trips_of_customer",
     "customers_in_name_range", "fd_violations", "two_hop_destinations", "longest_trip_gap",
-    "airline_hub_share",
+    "airline_hub_share", "airport_daily_throughput",
 ]
 
 
