@@ -361,3 +361,14 @@ def test_ingestion_entry_points_partition_the_results(spark):
     assert [r.customerid for r in pax_added.collect()] == ["c2"]
     assert {r.customerid for r in nc_added.collect()} == {"c2", "c3"}
     assert trips.count() == 1
+
+
+def test_apply_transfers_conserves_the_total(spark):
+    balances = spark.createDataFrame([("a", "10"), ("b", "5"), ("c", "0")], "id string, a string")
+    transfers = spark.createDataFrame(
+        [("a", "b", 3, "committed"), ("b", "c", 4, "aborted"), ("b", "z", 2, "committed"), ("c", "a", 1, "in_flight")],
+        "source string, dest string, amount long, status string",
+    )
+    out = {r.id: (r.old_balance, r.new_balance) for r in changes.apply_transfers(balances, transfers).collect()}
+    assert out == {"a": (10, 7), "b": (5, 6), "c": (0, 0), "z": (0, 2)}
+    assert sum(v[0] for v in out.values()) == sum(v[1] for v in out.values())
