@@ -237,3 +237,30 @@ def test_victims_on_table_leave_no_cycle(spark, sf001):
     assert local == {tuple(r) for r in graph.deadlock_victims(locks, local_limit=0).collect()}
     rest = locks.join(v.select("txn_id"), "txn_id", "left_anti")
     assert graph.deadlock_cycles(rest).count() == 0
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_components_equal_brute_force_reachability(spark, seed):
+    import random
+
+    rnd = random.Random(seed)
+    nodes = [f"n{i:02d}" for i in range(18)]
+    edges = {(rnd.choice(nodes), rnd.choice(nodes)) for _ in range(26)}
+    edges = {(a, b) for a, b in edges if a != b}
+    reach = {n: {n} for n in nodes}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in edges:
+            new = reach[b] - reach[a]
+            if new:
+                reach[a] |= new
+                changed = True
+    expect = {}
+    for n in nodes:
+        comp = sorted(m for m in nodes if m in reach[n] and n in reach[m])
+        if len(comp) > 1:
+            expect[n] = comp[0]
+    df = spark.createDataFrame(sorted(edges), "src string, dst string")
+    got = {r.node: r.component for r in graph.strongly_connected_components(df).collect()}
+    assert got == expect
