@@ -108,24 +108,24 @@ def search(tree, points: np.ndarray, ids: np.ndarray, queries: np.ndarray, own:
 def top_k(vectors: DataFrame, is_query: Column, k: int, shard_rows: int = SHARD_ROWS, query_block: int = QUERY_BLOCK) -> DataFrame:
     """The ``k`` vectors of greatest inner product with each query vector.
 
-    ``vectors`` has ``id`` (long) and ``vector`` (array of long, null rows take
-    no part). Vectors are dealt into shards, queries into blocks. First every
+    ``vectors`` has ``id`` (long) and ``vector`` (array of long); rows with a
+    null in either take no part. Vectors are dealt into shards, queries into blocks. First every
     block searches one shard; its k-th scores then bound the search of all the
     others, so most of their trees are cut near the root. No vector is its own
     neighbour; with fewer than ``k`` others all are returned. Vectors of
     unequal length are compared over the components both have. Returns
     ``query_id``, ``rank`` from 1, ``id`` and ``score``.
     """
-    vectors = materialize(vectors.where("vector is not null").select("id", "vector", is_query.alias("asks")), "vectors")
+    vectors = materialize(vectors.where("vector is not null and id is not null").select("id", "vector", is_query.alias("asks")), "vectors")
     n, asking = vectors.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = max(1, math.ceil(n / shard_rows)), max(1, math.ceil(asking / query_block))
-    data = vectors.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
+    data = vectors.select(F.col("id").alias("point_id"), F.col("vector").alias("point"), F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
     queries = vectors.where("asks").select("id", "vector", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(blocks)).cast("int").alias("block"))
     out_schema = "query_id long, id long, score long"
 
     def find(left: pa.Table, right: pa.Table) -> pa.Table:
         ask, own = matrix(left["vector"].combine_chunks()), left["id"].to_numpy()
-        points, ids = matrix(right["vector"].combine_chunks()), right["id"].to_numpy()
+        points, ids = matrix(right["point"].combine_chunks()), right["point_id"].to_numpy()
         found = []
         if len(own) and len(ids):
             width = min(ask.shape[1], points.shape[1])

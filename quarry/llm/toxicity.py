@@ -85,7 +85,7 @@ def kernel_rows(words: list[bytes]) -> np.ndarray:
 
 
 class ToxicityModel:
-    """Scores a text by its most suspicious word.
+    """Scores a text by its most suspicious word and the share of suspicious ones.
 
     Sentences take the label of their text; one that several texts share counts
     once, so copies of a text add nothing. Words found far more often in toxic
@@ -111,7 +111,7 @@ class ToxicityModel:
         excess = {w: (k - share * (k + clean[w])) / spread_of(k + clean[w]) for w, k in toxic.items() if 2 < len(w) < 40 and k >= 4}
         bad = sorted((w for w in excess if excess[w] > 5 and toxic[w] > 3 * clean[w]), key=lambda w: (-excess[w], w))[: LANDMARKS // 2]
         base = (sum(bool(y) for _, y in sample) + 0.5) / (len(sample) + 1)
-        self.weights, self.bias, self.slope, self.shift = np.zeros(LETTERS**3), -1.0, 0.0, float(np.log(base / (1 - base)))
+        self.weights, self.bias, self.fit = np.zeros(LETTERS**3), -1.0, np.array([np.log(base / (1 - base)), 0.0, 0.0])
         if not bad:
             return
         fine = sorted((w for w in clean if len(w) < 40 and w not in bad), key=lambda w: (-clean[w], w))
@@ -133,32 +133,32 @@ class ToxicityModel:
             if len(score) != len(fine):
                 break
             good = list(dict.fromkeys(good + [fine[i] for i in np.argsort(-score)[:LANDMARKS]]))
-        top = np.clip([self.top(t) for t, _ in sample], -2, 2)
-        label = np.array([float(bool(y)) for _, y in sample])
-        a, b = 1.0, self.shift
-        for _ in range(50):  # Newton steps of a logistic fit from the top word's value to the label
-            p = 1 / (1 + np.exp(-(a * top + b)))
-            g = np.array([(p - label) @ top + 1e-2 * a, (p - label).sum()])
-            v = p * (1 - p) + 1e-9
-            h = np.array([[v @ top**2 + 1e-2, v @ top], [v @ top, v.sum()]])
-            a, b = np.array([a, b]) - np.linalg.solve(h, g)
-        self.slope, self.shift = float(max(a, 0.0)), float(b)
-
-    def top(self, text: bytes) -> float:
-        """Value of the most suspicious word; far below zero for a text without letters."""
-        best = -2.0
+        x = np.array([self.signs(t) for t, _ in sample])
+        label, fit = np.array([float(bool(y)) for _, y in sample]), self.fit
+        for _ in range(50):  # Newton steps of a logistic fit from a text's signs to its label
+            p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
+            fit = fit - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag([1e-6, 0.1, 0.1]), x.T @ (p - label) + np.array([0, 0.1, 0.1]) * fit)
+        self.fit = fit
+
+    def signs(self, text: bytes) -> tuple[float, float, float]:
+        """One, the value of the most suspicious word, and how many words in a hundred are suspicious.
+
+        The counted share enters as a logarithm. A text without letters has
+        the least value and no suspicious word.
+        """
+        best, marked, words = -2.0, 0, 0
         codes = letters(text)
         ends = np.flatnonzero(codes == 0)
         start = 0
         while start < len(codes) - 1:
             end = ends[min(np.searchsorted(ends, start + BLOCK_BYTES), len(ends) - 1)]
-            scores = word_scores(codes[start : end + 1], self.weights)
-            best = max(best, float(scores.max(initial=-2.0)) + self.bias)
+            scores = word_scores(codes[start : end + 1], self.weights) + self.bias
+            best, marked, words = max(best, float(scores.max(initial=-2.0))), marked + int((scores > 0).sum()), words + len(scores)
             start = end
-        return best
+        return 1.0, min(best, 3.0), float(np.log1p(100 * marked / max(words, 1)))
 
     def score(self, text: bytes) -> float:
-        return float(1 / (1 + np.exp(-(self.slope * np.clip(self.top(text), -2, 2) + self.shift))))
+        return float(1 / (1 + np.exp(-np.clip(np.dot(self.signs(text), self.fit), -30, 30))))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, folds: tuple[int, int] | None = None, most: int = SAMPLE) -> ToxicityModel:
@@ -180,3 +180,9 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "labels")
     scored = score_toxicity(docs, fit_toxicity(docs, labels, (4, 2)))
     return scored.select("doc_id", in_fold(F.col("doc_id"), 4, 2).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows whose text scores below ``threshold``, columns unchanged."""
+    rows = docs.select(F.struct("*").alias("doc"), F.col("text").alias("text"))
+    return score_toxicity(rows, model, id_col="doc").where(F.col("score") < threshold).select("doc.*")
