@@ -99,7 +99,7 @@ def materialize(df, label: str = "state", partition_by: str | None = None):
 
     spark = df.sparkSession
     path = posixpath.join(checkpoint_dir(spark), "quarry_rounds", f"{label}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
