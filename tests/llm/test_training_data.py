@@ -71,9 +71,9 @@ def ppm_log10(history: Counter, context: tuple, symbol: int, order: int) -> floa
         tail = context[len(context) - k :]
         seen = {s: n for (c, s), n in history[k].items() if c == tail and s not in gone}
         if symbol in seen:
-            return total + np.log10(seen[symbol] / (sum(seen.values()) + len(seen)))
+            return total + np.log10((seen[symbol] - 0.5) / sum(seen.values()))
         if seen:
-            total += np.log10(len(seen) / (sum(seen.values()) + len(seen)))
+            total += np.log10(len(seen) / 2 / sum(seen.values()))
         gone |= seen.keys()
     return total - np.log10(257 - len(gone))
 
