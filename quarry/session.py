@@ -87,7 +87,7 @@ def state_dir(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(checkpoint_dir(spark), "quarry_state", *parts)
 
 
-def materialize(df, label: str = "state", partition_by: str | None = None):
+def materialize(df, label: str = "state", partition_by: str | None = None, compression: str | None = None):
     """Write ``df`` once under the checkpoint folder and return a scan of the files.
 
     This cuts the lineage like ``DataFrame.checkpoint()``, but computes the
@@ -99,7 +99,7 @@ def materialize(df, label: str = "state", partition_by: str | None = None):
 
     spark = df.sparkSession
     path = posixpath.join(checkpoint_dir(spark), "quarry_rounds", f"{label}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by, compression="zstd")
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
