@@ -281,7 +281,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     """
     source = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), learn.alias("learn"))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = materialize(source.mapInArrow(_chunker(buckets), CHUNKS), "chunks", partition_by="kind")
+    parts = materialize(source.mapInArrow(_chunker(buckets), CHUNKS), "chunks", partition_by="kind", compression="zstd")
     texts = parts.where("kind = 'text'").select("chunk", "at", "id", "text", "learn")
     lists = parts.where("kind = 'list'")
 
