@@ -33,7 +33,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found at least twice in the text. Windows are compared by 64-bit hashes:
     each is packed with its position into one long, the longs are sorted, and
     equal neighbours are repeats, so the cost is n log n in the words of a
-    text. ``n_dup_lines`` counts lines holding a word that equal an earlier
+    text; texts whose windows are all distinct skip the sort. ``n_dup_lines`` counts lines holding a word that equal an earlier
     line. A null text counts as empty.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -61,7 +61,10 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         ).alias("windows"),
         F.expr("shiftleft(1L, length(bin(size(words)))) - 1").alias("low"),
     )
-    row = row.select("*", F.expr("sort_array(transform(windows, (h, i) -> (h & ~low) | i))").alias("packed"))
+    row = row.select("*", F.expr(
+            """if(size(array_distinct(windows)) = size(windows), cast(array() as array<bigint>),
+               sort_array(transform(windows, (h, i) -> (h & ~low) | i)))"""
+        ).alias("packed"))
     row = row.select(
         "*",
         F.expr(
@@ -103,8 +106,13 @@ def rules(thresholds=THRESHOLDS) -> Column:
 
 
 def keep_clean(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows whose text passes every rule, columns unchanged."""
-    return measure(docs, text_col).where(rules()).select("doc.*")
+    """The rows whose text passes every rule, columns unchanged.
+
+    The row mark keeps the optimizer from pushing the verdict below the
+    measures, which would copy their expressions into every comparison.
+    """
+    judged = measure(docs, text_col).select("doc", rules().alias("passed"), F.monotonically_increasing_id().alias("mark"))
+    return judged.where("passed and mark >= 0").select("doc.*")
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -274,5 +274,7 @@ def test_every_operator_takes_odd_and_empty_tables(spark, odd_docs):
         labels = docs.select("doc_id", F.lit(None).cast("int").alias("toxic"))
         assert toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels)).columns == docs.columns
         assert quality.keep_clean(docs).columns == mixing.mixed_documents(docs.withColumn("n", F.lit(1))).drop("n").columns == docs.columns
+        kept = {r.doc_id for r in quality.keep_clean(docs).select("doc_id").collect()}
+        assert kept <= set(range(60)) | {None} and not kept & {100, 101, 102}
         assert neighbours.top_k(docs.select(F.col("doc_id").alias("id"), F.array(F.lit(1).cast("long")).alias("vector")), F.lit(True), 2).count() <= 2 * rows
         assert reputation.judge_urls(docs.select("doc_id", F.col("text").alias("url"))).count() == rows
