@@ -83,8 +83,10 @@ def is_recent(c, as_of: Column, days: int) -> Column:
 
 
 def floor_div(a, b) -> Column:
-    """Floor division; NULL on a zero divisor, NULL inputs propagate."""
-    return F.floor(col(a) / F.nullif(col(b), F.lit(0)))
+    """Floor division of integers; NULL on a zero divisor, NULL inputs propagate."""
+    n, d = col(a).cast("long"), F.nullif(col(b).cast("long"), F.lit(0))
+    below = (n % d != 0) & ((n < 0) != (d < 0))
+    return F.call_function("div", n, d) - below.cast("long")
 
 
 def truth_value(predicate: Column) -> Column:

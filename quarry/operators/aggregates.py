@@ -60,24 +60,10 @@ def value_counts(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFr
 def median_from_counts(counts: DataFrame, keys: Sequence[str] = (), name: str = "median") -> DataFrame:
     """Exact median per group from value counts: the middle value, or the mean of the two middles.
 
-    Only the histogram is windowed, so a group with billions of rows but few
-    distinct values costs no more than its distinct values.
+    Counts are merged before the shuffle, so a group with billions of rows but
+    few distinct values costs no more than its distinct values.
     """
-    group = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    w = group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    j = counts.withColumn("cum", F.sum("cnt").over(w)).withColumn("total", F.sum("cnt").over(group))
-    # 1-based positions of the lower and upper middle rows.
-    lo = F.floor((F.col("total") + 1) / 2)
-    hi = F.floor(F.col("total") / 2) + 1
-    prev = F.col("cum") - F.col("cnt")
-    picked = j.select(
-        *keys,
-        F.when((prev < lo) & (F.col("cum") >= lo), F.col("value")).alias("lo_v"),
-        F.when((prev < hi) & (F.col("cum") >= hi), F.col("value")).alias("hi_v"),
-    )
-    return picked.groupBy(*keys).agg(
-        ((F.max("lo_v").cast("double") + F.max("hi_v").cast("double")) / 2).alias(name)
-    )
+    return counts.groupBy(*keys).agg(F.percentile("value", F.lit(0.5), F.col("cnt")).alias(name))
 
 
 def mode_from_counts(counts: DataFrame, keys: Sequence[str] = (), name: str = "mode") -> DataFrame:
@@ -86,14 +72,19 @@ def mode_from_counts(counts: DataFrame, keys: Sequence[str] = (), name: str = "m
     return counts.groupBy(*keys).agg(best.alias(name))
 
 
+def _counts_with_nulls(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    """Value counts in which a NULL counts zero times, so a group of NULLs is still there."""
+    return df.groupBy(*keys, F.col(column).alias("value")).agg(F.count(column).alias("cnt"))
+
+
 def median(df: DataFrame, column: str, keys: Sequence[str] = (), name: str = "median") -> DataFrame:
     """Exact median per group (NULLs ignored; NULL for an empty group)."""
-    return median_from_counts(value_counts(df, column, keys), keys, name)
+    return median_from_counts(_counts_with_nulls(df, column, keys), keys, name)
 
 
 def mode(df: DataFrame, column: str, keys: Sequence[str] = (), name: str = "mode") -> DataFrame:
     """Most frequent non-NULL value per group, lowest on ties."""
-    return mode_from_counts(value_counts(df, column, keys), keys, name)
+    return mode_from_counts(_counts_with_nulls(df, column, keys), keys, name)
 
 
 def having(

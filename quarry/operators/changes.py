@@ -48,23 +48,31 @@ def update_rows(
     ``(1, -a)``, double: ``(2, 0)``). A key's updates compose to one map,
     ``m = prod(m_i)`` and ``b = sum(b_i * prod_{j>i} m_j)``, computed with a
     window over that key's updates, so any number of updates per key is
-    applied without a sequential loop. Returns ``key, old_value, new_value,
+    applied without a sequential loop. An unknown op and a value beyond 64 bits
+    are errors. Returns ``key, old_value, new_value,
     n_updates`` for every table row (keys without updates are unchanged).
     """
     doubles = (F.col("op") == "double").cast("int")
     b = (
         F.when(F.col("op") == "add", F.col("amount"))
         .when(F.col("op") == "subtract", -F.col("amount"))
-        .otherwise(F.lit(0))
+        .when(F.col("op") == "double", F.lit(0))
+        .otherwise(F.raise_error(F.concat(F.lit("unknown update: "), F.coalesce("op", F.lit("NULL")))).cast("long"))
         .cast("long")
     )
-    u = updates.where(F.col("op").isin("add", "subtract", "double")).select(
+
+    def power(n: str) -> Column:
+        """Two to the power of ``n``, an error from 2**63."""
+        beyond = F.raise_error(F.lit("updated value exceeds 64 bits")).cast("long")
+        return F.when(F.col(n) > 62, beyond).otherwise(F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST({n} AS INT))"))
+
+    u = updates.select(
         key, seq, doubles.alias("__dbl"), b.alias("b")
     )
     # Doublings that come after each update scale its offset.
     later = Window.partitionBy(key).orderBy(F.desc(seq)).rowsBetween(Window.unboundedPreceding, -1)
     u = u.withColumn("__later", F.coalesce(F.sum("__dbl").over(later), F.lit(0)))
-    u = u.withColumn("__scaled", F.col("b") * F.expr("shiftleft(CAST(1 AS BIGINT), CAST(__later AS INT))"))
+    u = u.withColumn("__scaled", F.col("b") * F.when(F.col("b") != 0, power("__later")).otherwise(F.lit(0)))
     comp = u.groupBy(key).agg(
         F.sum("__dbl").cast("int").alias("__doublings"),
         F.sum("__scaled").alias("__offset"),
@@ -74,7 +82,7 @@ def update_rows(
     j = table.join(comp, key, "left")
     new = F.when(
         F.col("n_updates").isNotNull(),
-        old * F.expr("shiftleft(CAST(1 AS BIGINT), __doublings)") + F.col("__offset"),
+        F.when(old != 0, old * power("__doublings")).otherwise(old) + F.col("__offset"),
     ).otherwise(old)
     return j.select(
         key, old.alias("old_value"), new.alias("new_value"), F.coalesce("n_updates", F.lit(0)).alias("n_updates")

@@ -265,7 +265,7 @@ def _backward_within_colour(edges: DataFrame, colour: DataFrame) -> DataFrame:
     return back.join(colour, "node").where(F.col("label") == F.col("colour")).select("node", "colour")
 
 
-def strongly_connected_components(edges: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node on a directed cycle; ``component`` is its SCC's smallest node.
 
     Forward-backward colouring: after trimming nodes that cannot be on a
@@ -273,11 +273,13 @@ def strongly_connected_components(edges: DataFrame, max_iterations: int = 10_000
     each colour's root (the node equal to its colour) then collects, by
     backward search inside the colour, exactly its own component. Found
     components are removed and the rest is coloured again. Nodes not on any
-    cycle (singletons without a self loop) are not returned.
+    cycle (singletons without a self loop) are not returned. Every round
+    removes nodes or edges, so the search ends by itself.
     """
+    loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
     edges = _cut(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     found = None
-    for _ in range(max_iterations):
+    while True:
         edges, n = _trim(edges)
         if n == 0 or (n < 0 and edges.limit(1).count() == 0):
             break
@@ -292,12 +294,12 @@ def strongly_connected_components(edges: DataFrame, max_iterations: int = 10_000
             .where(F.col("cs") == F.col("cd"))
             .select("src", "dst")
         )
-    else:
-        raise RuntimeError("component search did not converge within max_iterations")
+    alone = loops.select("node", F.col("node").alias("component"))
     if found is None:
-        return edges.sparkSession.createDataFrame([], "node string, component string")
+        return alone
     sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("__n"))
-    return found.join(sizes.where(F.col("__n") > 1), "component", "left_semi").select("node", "component")
+    found = found.join(sizes.where(F.col("__n") > 1), "component", "left_semi").select("node", "component")
+    return found.unionByName(alone.join(found.select("node"), "node", "left_anti"))
 
 
 def find_cycles(edges: DataFrame) -> DataFrame:
@@ -317,142 +319,22 @@ def deadlock_cycles(locks: DataFrame) -> DataFrame:
     )
 
 
-def _component_finisher():
-    """The per-component victim search, built inside a function so Spark ships it by value.
-
-    Workers then need only pandas, not this package, to run it.
-    """
-
-    def _local_components(edges: list[tuple[str, str]]) -> list[list[str]]:
-        """Strongly connected components of a small edge list (iterative Tarjan)."""
-        graph: dict[str, list[str]] = {}
-        for a, b in edges:
-            graph.setdefault(a, []).append(b)
-            graph.setdefault(b, [])
-        index: dict[str, int] = {}
-        low: dict[str, int] = {}
-        on_stack: set[str] = set()
-        stack: list[str] = []
-        out: list[list[str]] = []
-        counter = 0
-        for root in graph:
-            if root in index:
-                continue
-            work = [(root, 0)]
-            while work:
-                node, i = work.pop()
-                if i == 0:
-                    index[node] = low[node] = counter
-                    counter += 1
-                    stack.append(node)
-                    on_stack.add(node)
-                succ = graph[node]
-                if i < len(succ):
-                    work.append((node, i + 1))
-                    nxt = succ[i]
-                    if nxt not in index:
-                        work.append((nxt, 0))
-                    elif nxt in on_stack:
-                        low[node] = min(low[node], index[nxt])
-                    continue
-                if low[node] == index[node]:
-                    comp = []
-                    while True:
-                        w = stack.pop()
-                        on_stack.discard(w)
-                        comp.append(w)
-                        if w == node:
-                            break
-                    out.append(comp)
-                if work:
-                    parent = work[-1][0]
-                    low[parent] = min(low[parent], low[node])
-        return out
-
-
-    def _victims_in_component(edges: list[tuple[str, str]]) -> list[tuple[int, int]]:
-        """``(txn_id, round)`` for one deadlocked component, removing its highest transaction per cycle."""
-        victims: list[tuple[int, int]] = []
-        r = 0
-        while True:
-            r += 1
-            found = []
-            for comp in _local_components(edges):
-                txns = [int(n[2:]) for n in comp if n.startswith("t:")]
-                if len(txns) >= 2:
-                    found.append(max(txns))
-            if not found:
-                return victims
-            victims += [(t, r) for t in found]
-            gone = {f"t:{t:020d}" for t in found}
-            edges = [(a, b) for a, b in edges if a not in gone and b not in gone]
-
-    def finish(pdf):
-        import pandas as pd
-
-        found = _victims_in_component(list(zip(pdf["src"], pdf["dst"])))
-        return pd.DataFrame(found, columns=["txn_id", "round"])
-
-    return finish
-
-
-def deadlock_victims(locks: DataFrame, max_rounds: int = 10_000, local_limit: int = 100_000) -> DataFrame:
+def deadlock_victims(locks: DataFrame) -> DataFrame:
     """``(txn_id, round)``: per round, the highest transaction of each deadlocked component.
 
     Victims and all their lock rows are removed and the search repeats until
-    no cycle is left. Removing transactions never creates a cycle or joins
-    two components, so after one distributed component search every cyclic
-    component is finished on its own: components of at most ``local_limit``
-    nodes are grouped and searched in one pass (a bounded group per task),
-    larger ones keep the distributed search, restricted to their survivors.
+    no cycle is left. Removing transactions never creates a cycle, so each
+    round looks only at the transactions that the last one found on a cycle.
     """
-    spark = locks.sparkSession
     rows = _cut(locks.select("object_id", "txn_id", "mode", "granted").distinct())
-    edges = _cut(lock_graph(rows))
-    scc = _cut(strongly_connected_components(edges))
-    txn_nodes = scc.where(F.col("node").startswith("t:")).groupBy("component").agg(F.count(F.lit(1)).alias("__t"))
-    sizes = scc.groupBy("component").agg(F.count(F.lit(1)).alias("__n")).join(
-        txn_nodes.where(F.col("__t") >= 2), "component"
-    )
-    cyclic = scc.join(sizes, "component")
-    inner = (
-        edges.join(cyclic.select(F.col("node").alias("src"), F.col("component").alias("cs"), "__n"), "src")
-        .join(cyclic.select(F.col("node").alias("dst"), F.col("component").alias("cd")), "dst")
-        .where(F.col("cs") == F.col("cd"))
-        .select(F.col("cs").alias("component"), "src", "dst", "__n")
-    )
-
-    small = (
-        inner.where(F.col("__n") <= local_limit)
-        .groupBy("component")
-        .applyInPandas(_component_finisher(), "txn_id bigint, round int")
-    )
-    victims = _cut(small)
-    big = cyclic.where(F.col("__n") > local_limit)
-    if big.limit(1).count():
-        big_txns = big.where(F.col("node").startswith("t:")).select(
-            F.substring("node", 3, 20).cast("long").alias("txn_id")
-        )
-        victims = victims.unionByName(_distributed_victims(rows.join(big_txns, "txn_id", "left_semi"), max_rounds))
-    return victims
-
-
-def _distributed_victims(rows: DataFrame, max_rounds: int) -> DataFrame:
-    """The round-by-round victim search with every round on Spark (for very large components)."""
-    spark = rows.sparkSession
-    victims = None
-    for r in range(1, max_rounds + 1):
-        cyc = _cut(deadlock_cycles(rows))
-        v = _cut(cyc.groupBy("component").agg(F.max("txn_id").alias("txn_id")).select(
-            "txn_id", F.lit(r).cast("int").alias("round")
-        ))
-        if v.limit(1).count() == 0:
-            break
-        victims = v if victims is None else victims.unionByName(v)
-        survivors = cyc.select("txn_id").join(v.select("txn_id"), "txn_id", "left_anti")
+    victims, number = None, 0
+    while True:
+        number += 1
+        cyclic = _cut(deadlock_cycles(rows))
+        found = cyclic.groupBy("component").agg(F.max("txn_id").alias("txn_id")).select("txn_id", F.lit(number).cast("int").alias("round"))
+        if cyclic.isEmpty():
+            return found if victims is None else victims
+        found = _cut(found)
+        victims = found if victims is None else victims.unionByName(found)
+        survivors = cyclic.select("txn_id").join(found.select("txn_id"), "txn_id", "left_anti")
         rows = _cut(rows.join(survivors, "txn_id", "left_semi"))
-    else:
-        raise RuntimeError("deadlock search did not converge within max_rounds")
-    if victims is None:
-        return spark.createDataFrame([], "txn_id bigint, round int")
-    return victims

@@ -117,18 +117,18 @@ def anti_join(
     """Left rows with no match.
 
     ``null_aware`` gives SQL ``NOT IN``: a NULL among the right keys makes
-    every comparison UNKNOWN and empties the result, and a NULL left key never
-    qualifies. Otherwise this is ``NOT EXISTS``.
+    every comparison UNKNOWN and empties the result, and a NULL left key
+    qualifies only when there is no right row at all. Otherwise this is ``NOT EXISTS``.
     """
     right_key = right_key or left_key
     if not null_aware:
         return left.join(right, left[left_key] == right[right_key], "left_anti")
     rk = right.select(F.col(right_key).alias("__rk"))
     has_null = rk.where(F.col("__rk").isNull()).limit(1).select(F.lit(True).alias("__null"))
-    kept = left.where(F.col(left_key).isNotNull()).join(
-        rk, F.col(left_key) == F.col("__rk"), "left_anti"
-    )
-    return kept.join(has_null, how="left_anti")
+    any_row = rk.limit(1).select(F.lit(True).alias("__any"))
+    kept = left.where(F.col(left_key).isNotNull()).join(rk, F.col(left_key) == F.col("__rk"), "left_anti")
+    unknown = left.where(F.col(left_key).isNull()).join(any_row, how="left_anti")
+    return kept.join(has_null, how="left_anti").unionByName(unknown)
 
 
 def null_wildcard_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:

@@ -144,7 +144,7 @@ def _null_safe_natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return joined.drop(*[f"__r_{c}" for c in shared])
 
 
-def normalize_table(df: DataFrame, cols: Sequence[str] | None = None, max_lhs: int = 2, max_parts: int = 32) -> DataFrame:
+def normalize_table(df: DataFrame, cols: Sequence[str] | None = None, max_lhs: int = 2) -> DataFrame:
     """BCNF decomposition of the distinct rows of ``df`` on observed dependencies.
 
     Repeatedly takes the violating FD with the smallest left side (ties by
@@ -153,7 +153,8 @@ def normalize_table(df: DataFrame, cols: Sequence[str] | None = None, max_lhs: i
     parts are rejoined on their shared columns and compared with the original
     both ways. One row per final part: ``part_id``, ``columns``, ``key``
     (smallest unique column set found, may be empty), ``n_rows``, and
-    ``lossless`` (the same for every row).
+    ``lossless`` (the same for every row). Only left sides of up to ``max_lhs``
+    columns are looked at.
     """
     cols = list(cols or df.columns)
     base = df.select(*cols).distinct()
@@ -162,8 +163,6 @@ def normalize_table(df: DataFrame, cols: Sequence[str] | None = None, max_lhs: i
     final_counts: list[dict[ColSet, int]] = []
     while pending:
         part = pending.pop(0)
-        if len(final) + len(pending) >= max_parts:
-            raise RuntimeError("decomposition produced more parts than max_parts")
         pdf = base.select(*part).distinct()
         counts = distinct_counts(pdf, _lattice(part, min(max_lhs + 1, len(part))))
         fds = [

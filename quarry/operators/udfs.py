@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,16 +62,18 @@ def reduce_udaf(
         [f for f in df.select(*keys).schema.fields] + [T.StructField("__state", T.BinaryType())]
     )
 
-    def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict = {}
-        for pdf in batches:
-            for rec in pdf[keys + [value]].itertuples(index=False, name=None):
-                k, v = rec[:-1], rec[-1]
+    def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states, fields = {}, []
+        for batch in batches:  # plain Python values, so a NULL is None and integers stay integers
+            fields = list(batch.schema)[:-1]
+            for *k, v in zip(*(c.to_pylist() for c in batch.columns)):
+                k = tuple(k)
                 states[k] = update(states[k] if k in states else init(), v)
-        rows = [list(k) + [pickle.dumps(s)] for k, s in states.items()]
-        yield pd.DataFrame(rows, columns=keys + ["__state"])
+        if states:
+            rows = [pa.array([k[i] for k in states], f.type) for i, f in enumerate(fields)]
+            yield pa.RecordBatch.from_arrays([*rows, pa.array([pickle.dumps(s) for s in states.values()], pa.binary())], names=keys + ["__state"])
 
-    part = df.select(*keys, value).mapInPandas(partials, partial_schema)
+    part = df.select(*keys, value).mapInArrow(partials, partial_schema)
     out_schema = T.StructType(
         [f for f in df.select(*keys).schema.fields] + [T.StructField(name, result_type)]
     )

@@ -8,7 +8,6 @@ warehouse folder. Both are shared storage on a cluster.
 
 from __future__ import annotations
 
-import os
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -46,14 +45,15 @@ def build_session(
     return builder.getOrCreate()
 
 
-def _to_uri(path: str) -> str:
-    if "://" in path or path.startswith("file:"):
-        return path
-    return "file://" + os.path.abspath(path)
+def _to_uri(spark: SparkSession, path: str) -> str:
+    """Full URI of a path; one without a scheme lies on the cluster's default file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(found).toString()
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    return _to_uri(spark.conf.get("spark.sql.warehouse.dir"))
+    return _to_uri(spark, spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -71,14 +71,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
     if not configured:
         configured = posixpath.join(warehouse_dir(spark), "_checkpoints")
-    sc.setCheckpointDir(_to_uri(configured))
+    sc.setCheckpointDir(_to_uri(spark, configured))
     return sc.getCheckpointDir() or configured
 
 
 def store_dir(spark: SparkSession, *parts: str) -> str:
     """Root of written table versions, with optional sub-folders."""
     root = spark.conf.get("quarry.store.dir", None)
-    root = _to_uri(root) if root else posixpath.join(warehouse_dir(spark), "quarry_store")
+    root = _to_uri(spark, root) if root else posixpath.join(warehouse_dir(spark), "quarry_store")
     return posixpath.join(root, *parts) if parts else root
 
 

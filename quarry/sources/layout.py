@@ -14,28 +14,22 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_FILE = 1_000_000
-
-
 def new_version_name() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def cluster_by_key(
-    df: DataFrame, key: str, path: str, partitions: int | None = None, rows_per_file: int = DEFAULT_ROWS_PER_FILE
-) -> str:
+def cluster_by_key(df: DataFrame, key: str, path: str, partitions: int | None = None) -> str:
     """Write ``df`` range-partitioned and sorted by ``key``; each file covers a disjoint key range.
 
-    ``partitions`` defaults to the session's shuffle partition count; within
-    a partition, files are cut every ``rows_per_file`` rows, which keeps the
-    ranges disjoint because the partition is sorted.
+    ``partitions`` defaults to the session's shuffle partition count;
+    more partitions give smaller files. A partition is one file, so all rows
+    of a key stay together.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         df.repartitionByRange(n, F.col(key))
         .sortWithinPartitions(key)
         .write.mode("errorifexists")
-        .option("maxRecordsPerFile", rows_per_file)
         .parquet(path)
     )
     return path

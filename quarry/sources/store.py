@@ -1,7 +1,9 @@
 """Versioned table writes.
 
 Every write lands in a new version folder ``<root>/<name>/v<ordinal>`` and
-the session catalog's table ``<name>`` is re-pointed at it, so a job never
+the table ``<name>`` of the catalog database ``quarry_store`` is re-pointed at
+it. That database holds nothing else, so tables of other databases are never
+touched. A job never
 overwrites its own input and a rerun replaces the current version instead of
 adding to it. Nothing here deletes a version; retention is left to the
 operator of the storage.
@@ -42,6 +44,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+#: Catalog database whose tables point at the newest versions.
+DATABASE = "quarry_store"
+
+
 class TableStore:
     """Named, versioned Parquet tables under one shared folder."""
 
@@ -106,9 +112,10 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     def register(self, name: str, path: str) -> None:
-        """Point the catalog table ``name`` at ``path`` (an external Parquet table)."""
-        self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        self.spark.catalog.createTable(name, path=path, source="parquet")
+        """Point the store's catalog table ``name`` at ``path`` (an external Parquet table)."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {DATABASE}.`{name}`")
+        self.spark.catalog.createTable(f"{DATABASE}.`{name}`", path=path, source="parquet")
 
 
 def create_table_as(spark: SparkSession, df: DataFrame, name: str, mode: str = "replace") -> DataFrame:
@@ -118,8 +125,8 @@ def create_table_as(spark: SparkSession, df: DataFrame, name: str, mode: str = "
     ``if_not_exists`` keeps an existing table and writes only when absent.
     """
     store = TableStore(spark)
-    if mode == "if_not_exists" and spark.catalog.tableExists(name):
-        return spark.table(name)
+    if mode == "if_not_exists" and store.latest_path(name):
+        return store.read_latest(name)
     if mode not in ("replace", "if_not_exists"):
         raise ValueError(f"unknown mode {mode!r}")
     return store.write_version(df, name)

@@ -18,7 +18,7 @@ from quarry.functions.scalar import split_single_space
 # The month is an English abbreviation, status three digits, size digits or '-'.
 ACCESS_LOG_PATTERN = (
     r"^(\S+) (\S+) (\S+) \[(\d{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4})"
-    r":(\d{2}:\d{2}:\d{2}) ([+-]\d{4})\] \"(\S+) (\S+) (\S+)\" (\d{3}) (\d+|-)$"
+    r":(\d{2}:\d{2}:\d{2}) ([+-]\d{4})\] \"(\S+) (\S+) (\S+)\" (\d{3}) (\d+|-)\z"
 )
 
 ACCESS_LOG_COLUMNS = [
@@ -26,8 +26,8 @@ ACCESS_LOG_COLUMNS = [
 ]
 
 # A rating line starts with a user id and a product id, e.g. "user12 product8 4 1342700025".
-USER_ID_PATTERN = r"^user\d+$"
-PRODUCT_ID_PATTERN = r"^product\d+$"
+USER_ID_PATTERN = r"^user\d+\z"
+PRODUCT_ID_PATTERN = r"^product\d+\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,72 +1,145 @@
 """Operators on small hand-built tables, including empty, NULL, duplicate and tied inputs."""
 
 import datetime as dt
+import json
+import random
+import statistics
+from collections import Counter
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions import projections
+from quarry.functions import projections, scalar
 from quarry.operators import aggregates as agg
 from quarry.operators import changes, changelog, coursework, ingest, joins, quality, relational, text, udfs
+from quarry.sources.store import create_table_as
+from quarry.sources.text import ACCESS_LOG_PATTERN
+
+
+def table(seed, rows, *tops):
+    """Random small numbers, one in six NULL, in columns below the given tops."""
+    rnd = random.Random(seed)
+    return [tuple(None if rnd.random() < 1 / 6 else rnd.randrange(t) for t in tops) for _ in range(rows)]
+
+
+LEFT, RIGHT = table(1, 14, 6, 50), table(2, 11, 8, 50)
 
 
 @pytest.fixture(scope="module")
-def r1(spark):
-    return spark.createDataFrame([("alpha", 10), ("beta", 20), ("gamma", 20), ("rho", 30)], "A string, B int")
+def left(spark):
+    return spark.createDataFrame(LEFT, "k int, x int")
 
 
 @pytest.fixture(scope="module")
-def r2(spark):
-    return spark.createDataFrame([(10, "one"), (20, "two"), (40, "three")], "B int, C string")
-
-
-def test_join_kinds_row_counts(r1, r2):
-    assert joins.cross_join(r1, r2, "r1", "r2").count() == 12
-    assert r1.join(r2, "B").count() == 3
-    assert joins.theta_join(r1.alias("x"), r2.alias("y"), F.col("x.B") < F.col("y.B")).count() == 5
-    assert joins.theta_join(r1.alias("x"), r2.alias("y"), F.col("x.B") + F.col("y.B") == 40).count() == 3
-    assert joins.left_outer_join(r1, r2, "B").count() == 4
-    assert joins.right_outer_join(r1, r2, "B").count() == 4
-    assert joins.full_outer_join(r1, r2, "B").count() == 5
-    assert joins.semi_join(r1, r2, "B").count() == 3
-    assert joins.anti_join(r1, r2, "B").count() == 1
-    assert joins.natural_join(r1, r2).count() == 3
-    for strategy in ["hash", "merge", "broadcast"]:
-        assert joins.equi_join(r1, r2, ["B"], ["B"], strategy=strategy).count() == 3
-    assert joins.nested_loop_join(r1, r2, "B", "B").count() == 3
+def right(spark):
+    return spark.createDataFrame(RIGHT, "k int, y int")
 
 
-def test_semi_and_anti_partition_the_input(r1, r2):
-    semi = joins.semi_join(r1, r2, "B")
-    anti = joins.anti_join(r1, r2, "B")
-    assert sorted(semi.union(anti).collect()) == sorted(r1.collect())
+def rows_of(df):
+    return Counter(map(tuple, df.collect()))
 
 
-@pytest.fixture(scope="module")
-def nulls(spark):
-    r = spark.createDataFrame([(10, 10), (10, 20), (10, None), (None, 20), (None, 30), (20, None)], "i int, j int")
-    s = spark.createDataFrame([(None, None), (10, None)], "i int, j int")
-    return r, s
-
-
-def test_null_logic(nulls):
-    r, s = nulls
-    one = agg.global_aggregate(r, [("count", "*", "n"), ("count", "i", "ni"), ("sum", "i", "si"), ("avg", "i", "ai")]).first()
-    assert (one.n, one.ni, one.si, one.ai) == (6, 4, 50, 12.5)
-    by_i = {row.i: row.total for row in agg.null_aware_aggregate(r, ["i"], "j").collect()}
-    assert by_i == {10: 30, None: 50, 20: None}
-    assert r.join(s, "i").count() == 3
-    assert r.join(s, r["i"].eqNullSafe(s["i"])).count() == 5
-    assert joins.null_wildcard_join(r, s, "i", "i").count() == 11
-    assert joins.anti_join(r, s, "i").count() == 3
-    assert joins.anti_join(r, s, "i", null_aware=True).count() == 0
-    truth = relational.three_valued_logic(r, F.col("i") == F.col("j"))
-    assert sorted(x.truth for x in truth.collect()).count("UNKNOWN") == 4
-    assert relational.filter_columns(r, "i", "==", "j").count() == 1
-    assert relational.filter_null(r, "i").count() == 2
-    assert relational.filter_null(r, "i", negate=True).count() == 4
+def test_joins_equal_nested_loops(left, right):
+    pairs = [(a, b) for a in LEFT for b in RIGHT if a[0] is not None and a[0] == b[0]]
+    inner = Counter((*a, b[1]) for a, b in pairs)
+    lonely = Counter((*a, None) for a in LEFT if a not in [p[0] for p in pairs])
+    strangers = Counter((b[0], None, b[1]) for b in RIGHT if b not in [p[1] for p in pairs])
+    assert rows_of(joins.natural_join(left, right)) == inner
+    assert rows_of(joins.left_outer_join(left, right, "k").select("k", "x", "y")) == inner + lonely
+    assert rows_of(joins.right_outer_join(left, right, "k").select("k", "x", "y")) == inner + strangers
+    assert rows_of(joins.full_outer_join(left, right, "k").select("k", "x", "y")) == inner + lonely + strangers
+    assert joins.cross_join(left, right, "l", "r").count() == len(LEFT) * len(RIGHT)
+    for strategy in ["hash", "merge", "broadcast"]:
+        assert joins.equi_join(left, right, ["k"], ["k"], strategy=strategy).count() == len(pairs)
+    assert joins.nested_loop_join(left, right, "k", "k").count() == len(pairs)
+    below = sum(a[1] < b[1] for a in LEFT for b in RIGHT if None not in (a[1], b[1]))
+    assert joins.theta_join(left.alias("l"), right.alias("r"), F.col("l.x") < F.col("r.y")).count() == below
+    either = sum(a[0] == b[0] or None in (a[0], b[0]) for a in LEFT for b in RIGHT)
+    assert joins.null_wildcard_join(left, right, "k", "k").count() == either
+    semi, anti = joins.semi_join(left, right, "k"), joins.anti_join(left, right, "k")
+    assert rows_of(semi) + rows_of(anti) == Counter(LEFT) and rows_of(semi) == Counter(a for a in LEFT if a in [p[0] for p in pairs])
+
+
+def test_not_in_with_nulls_and_empty_sets(left, right):
+    not_in = lambda r: rows_of(joins.anti_join(left, r, "k", null_aware=True))
+    keys = {k for k, _ in RIGHT}
+    assert not_in(right) == Counter()
+    assert not_in(right.where("k is not null")) == Counter(a for a in LEFT if a[0] is not None and a[0] not in keys)
+    assert not_in(right.limit(0)) == Counter(LEFT)
+
+
+def test_aggregates_equal_plain_python(left):
+    xs = [x for _, x in LEFT if x is not None]
+    one = agg.global_aggregate(left, [("count", "*", "n"), ("count", "x", "nx"), ("sum", "x", "sx"), ("avg", "x", "ax")]).first()
+    assert (one.n, one.nx, one.sx) == (len(LEFT), len(xs), sum(xs)) and one.ax == pytest.approx(sum(xs) / len(xs))
+    assert agg.average(left, "x").first()[0] == pytest.approx(statistics.mean(xs))
+    assert agg.median(left, "x").first()[0] == statistics.median(xs)
+    assert agg.mode(left, "x").first()[0] == min(statistics.multimode(xs))
+    groups = {k: [x for g, x in LEFT if g == k and x is not None] for k, _ in LEFT}
+    assert {r.k: r.total for r in agg.null_aware_aggregate(left, ["k"], "x").collect()} == {k: sum(v) if v else None for k, v in groups.items()}
+    assert {r.k: r["median"] for r in agg.median(left, "x", ["k"]).collect()} == {k: statistics.median(v) if v else None for k, v in groups.items()}
+
+
+def test_group_of_nulls_has_a_null_median_and_mode(spark):
+    df = spark.createDataFrame([("a", None), ("a", None), ("b", 4)], "k string, v int")
+    assert rows_of(agg.median(df, "v", ["k"])) == Counter([("a", None), ("b", 4.0)])
+    assert rows_of(agg.mode(df, "v", ["k"])) == Counter([("a", None), ("b", 4)])
+
+
+def test_truth_and_null_filters(left):
+    truth = Counter("UNKNOWN" if None in r else str(r[0] == r[1]).upper() for r in LEFT)
+    assert Counter(r.truth for r in relational.three_valued_logic(left, F.col("k") == F.col("x")).collect()) == truth
+    assert relational.filter_columns(left, "k", "<", "x").count() == sum(None not in r and r[0] < r[1] for r in LEFT)
+    assert relational.filter_null(left, "k").count() == sum(k is None for k, _ in LEFT)
+    assert relational.filter_null(left, "k", negate=True).count() == sum(k is not None for k, _ in LEFT)
+
+
+def test_set_operations_equal_counters(spark):
+    a, b = table(5, 20, 3, 3), table(6, 20, 3, 4)
+    x, y = (spark.createDataFrame(t, "p int, q int") for t in (a, b))
+    assert rows_of(relational.union_distinct(x, y)) == Counter(set(a) | set(b))
+    assert rows_of(relational.intersect(x, y)) == Counter(set(a) & set(b))
+    assert rows_of(relational.except_distinct(x, y)) == Counter(set(a) - set(b))
+    assert rows_of(relational.except_all(x, y)) == Counter(a) - Counter(b)
+    assert relational.project_distinct(x, ["p"]).count() == len({p for p, _ in a})
+
+
+def test_floor_division_is_exact(spark):
+    cases = [(9007199254740993, 1), (7, 2), (-7, 2), (7, -2), (-7, -2), (6, -3), (5, 0), (None, 2)]
+    got = spark.createDataFrame(cases, "a long, b long").select("a", "b", scalar.floor_div("a", "b").alias("q")).collect()
+    assert all(r.q == (None if r.a is None or not r.b else r.a // r.b) for r in got)
+
+
+def test_updates_beyond_64_bits_and_unknown_ones_fail(spark):
+    kv = spark.createDataFrame([("a", "3")], "id string, a string")
+    for ops in (["double"] * 64, ["halve"]):
+        updates = spark.createDataFrame([("a", op, 1, i) for i, op in enumerate(ops)], "id string, op string, amount long, seq int")
+        with pytest.raises(Exception, match="64 bits|unknown update"):
+            changes.update_rows(kv, updates).collect()
+
+
+def test_user_aggregate_sees_none_for_null(spark):
+    df = spark.createDataFrame([("a", 2**60 + 1), ("a", None), ("b", None)], "k string, v long")
+    add = lambda s, v: s if v is None else s + v
+    got = udfs.reduce_udaf(df, ["k"], "v", lambda: 0, add, lambda a, b: a + b, lambda s: s, T.LongType(), "total")
+    assert rows_of(got) == Counter([("a", 2**60 + 1), ("b", 0)])
+
+
+def test_a_users_table_survives_a_store_table_of_its_name(spark):
+    spark.sql("CREATE TABLE IF NOT EXISTS counts_of_mine USING parquet AS SELECT 7 AS kept")
+    create_table_as(spark, spark.range(3), "counts_of_mine")
+    assert spark.table("counts_of_mine").first().kept == 7
+    assert spark.table("quarry_store.counts_of_mine").count() == 3
+
+
+def test_lines_and_bodies_with_trailing_text_do_not_parse(spark):
+    good = 'h - - [01/Mar/2016:00:00:00 +0000] "GET /a HTTP/1.0" 200 -'
+    assert [r.ok for r in spark.createDataFrame([(good,), (good + "\r",)], "s string").select(F.col("s").rlike(ACCESS_LOG_PATTERN).alias("ok")).collect()] == [True, False]
+    bodies = ['{"a": 1}', '{"a": 1} x', '{"a": 1, "a": 2}', '{"a": 1}, {"b": 2}', '{"a"', ""]
+    msgs = spark.createDataFrame([(i, dt.datetime(2015, 1, 1), b) for i, b in enumerate(bodies)], "msg_id long, received_at timestamp, body string")
+    assert [r.corrupt for r in ingest.parse_messages(msgs).orderBy("msg_id").collect()] == [False, True, False, True, True, True]
 
 
 def test_empty_input_aggregates(spark):
@@ -76,41 +149,6 @@ def test_empty_input_aggregates(spark):
     assert agg.median(empty, "v").first()[0] is None
 
 
-def test_relational_algebra(spark):
-    r = spark.createDataFrame([(1, 2, 3), (2, 2, 3), (2, 2, 4)], "A int, B int, C int")
-    s = spark.createDataFrame([(3, 4), (3, 5), (5, 5)], "C int, D int")
-    ru1 = spark.createDataFrame([(1, 2, 3), (2, 2, 3)], "A int, B int, C int")
-    ru2 = spark.createDataFrame([(1, 2, 3), (2, 3, 3)], "A int, B int, C int")
-    assert relational.project_distinct(r, ["A", "B"]).count() == 2
-    assert r.crossJoin(s.withColumnRenamed("C", "C2")).count() == 9
-    assert r.join(s, "C").count() == 4
-    assert relational.union_distinct(ru1, ru2).count() == 3
-    assert [tuple(x) for x in relational.except_distinct(ru1, ru2).collect()] == [(2, 2, 3)]
-    assert [tuple(x) for x in relational.intersect(ru1, ru2).collect()] == [(1, 2, 3)]
-    dup = ru1.union(ru1)
-    assert relational.union_distinct(dup, ru2).count() == 3
-    assert relational.except_distinct(dup, ru2).count() == 1
-
-
-def test_operator_goldens(spark):
-    rr = spark.createDataFrame([(i, i + 3) for i in range(10)], "A int, B int")
-    r2 = spark.createDataFrame([(a, b) for a, b in [(2, 5), (3, 6), (5, 8), (7, 10), (8, 11)] for _ in range(3)], "A int, B int")
-    s = spark.createDataFrame(
-        [(1, 1, 5), (2, 2, 0), (3, 2, 1), (4, 1, 5), (5, 2, 1), (6, 0, 5), (7, 3, 3), (8, 1, 2), (9, 1, 5), (10, 3, 2), (11, 4, 1)],
-        "B int, C int, D int",
-    )
-    assert abs(agg.average(s, "C").first()[0] - 1.81818181818) < 1e-9
-    assert agg.median(s, "C").first()[0] == 2.0
-    assert agg.mode(s, "C").first()[0] == 1
-    assert sorted(map(tuple, relational.except_all(r2, rr).collect())) == sorted(
-        [(a, b) for a, b in [(2, 5), (3, 6), (5, 8), (7, 10), (8, 11)] for _ in range(2)]
-    )
-    assert relational.except_distinct(r2, rr).count() == 0
-    full = joins.full_outer_join(rr, s, "B")
-    assert full.count() == 12
-    assert full.where(F.col("A").isNull()).count() == 2 and full.where(F.col("C").isNull()).count() == 1
-
-
 def test_median_even_count_and_mode_ties(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", 7), ("b", 7), ("b", 9), ("b", 9)], "k string, v int")
     med = {r.k: r.median for r in agg.median(df, "v", ["k"]).collect()}
@@ -202,35 +240,19 @@ def test_fd_check_on_fixture(spark):
     assert quality.fd_violations(df, ["A"], ["B", "C"]).count() == 0
 
 
-def test_json_ingestion_fixture(spark):
-    # Messages, customers and airlines made up for the test.
-    customers = spark.createDataFrame(
-        [("cust651", "A", None, "AA"), ("cust652", "B", None, "SW"), ("cust653", "C", None, None)],
-        "customerid string, name string, birthdate date, frequentflieron string",
-    )
-    airlines = spark.createDataFrame([("AA", "American Airlines   "), ("SW", "Southwest Airlines  ")], "airlineid string, name string")
-    flewon = spark.createDataFrame([], "flightid string, customerid string, flightdate date")
-    bodies = [
-        '{"newcustomer": {"customerid": "cust1002", "name": "Jo", "birthdate": "1990-01-02", "frequentflieron": "American Airlines"}}',
-        '{"flightinfo": {"flightid": "SW109", "flightdate": "2015-10-25", "customers": [{"customer_id": "cust652"}, '
-        '{"customer_id": "cust653"}, {"customer_id": "cust1003", "name": "Al", "birthdate": "02/17/1992", "frequentflieron": "SW"}]}}',
-        '{"newcustomer": {"customerid": "cust651", "name": "Dup", "birthdate": "1990-01-02", "frequentflieron": "American Airlines"}}',
-        '{"newcustomer": {"customerid": "cust2000", "name": "X", "birthdate": "1990-01-02", "frequentflieron": "american airlines"}}',
-        '{"newcustomer":{"cu',
-        '{"heartbeat": {"seq": 1}}',
-    ]
-    msgs = spark.createDataFrame([(i, dt.datetime(2015, 1, 1), b) for i, b in enumerate(bodies)], "msg_id long, received_at timestamp, body string")
-    outcomes, added_c, added_t = ingest.ingest(msgs, customers, airlines, flewon)
-    assert {r.msg_id: (r.outcome, r.reason) for r in outcomes.collect()} == {
-        0: ("accepted", None), 1: ("accepted", None), 2: ("rejected", "duplicate_id"),
-        3: ("rejected", "unknown_airline"), 4: ("invalid", None), 5: ("invalid", None),
-    }
-    assert {r.customerid: (r.frequentflieron, r.birthdate) for r in added_c.collect()} == {
-        "cust1002": ("AA", dt.date(1990, 1, 2)), "cust1003": ("SW", None),
-    }
-    assert added_t.count() == 3
-    read = {r.msg_id: (r.kind, r.corrupt, r.n_passengers) for r in ingest.read_messages(msgs).collect()}
-    assert read[1] == ("flightinfo", False, 3) and read[4] == (None, True, None) and read[5] == ("other", False, None)
+def test_messages_add_customers_and_trips(spark):
+    # Airlines, people and messages made up for the test.
+    customers = spark.createDataFrame([("p1", "Ada", None, "QX"), ("p2", "Bo", None, None)], "customerid string, name string, birthdate date, frequentflieron string")
+    airlines = spark.createDataFrame([("QX", "Quill Air   "), ("ZT", "Zenith Trips")], "airlineid string, name string")
+    person = lambda i, airline: json.dumps({"newcustomer": {"customerid": i, "name": "N " + i, "birthdate": "1971-03-04", "frequentflieron": airline}})
+    manifest = {"flightinfo": {"flightid": "ZT900", "flightdate": "2016-07-08", "customers": [{"customer_id": "p2"}, {"customer_id": "p8", "name": "Cy", "birthdate": "03/04/1971", "frequentflieron": "ZT"}]}}
+    bodies = [person("p7", "Zenith Trips"), json.dumps(manifest), person("p1", "Quill Air"), person("p9", "ZENITH TRIPS"), '{"newcustomer"', '{"ping": 1}']
+    msgs = spark.createDataFrame([(i, dt.datetime(2016, 1, 1), b) for i, b in enumerate(bodies)], "msg_id long, received_at timestamp, body string")
+    outcomes, people, trips = ingest.ingest(msgs, customers, airlines, spark.createDataFrame([], "flightid string, customerid string, flightdate date"))
+    reasons = ["accepted", "accepted", "duplicate_id", "unknown_airline", "invalid", "invalid"]
+    assert [r.reason or r.outcome for r in outcomes.orderBy("msg_id").collect()] == reasons
+    assert {(r.customerid, r.frequentflieron, r.birthdate) for r in people.collect()} == {("p7", "ZT", dt.date(1971, 3, 4)), ("p8", "ZT", None)}
+    assert {(r.flightid, r.customerid, r.flightdate) for r in trips.collect()} == {("ZT900", p, dt.date(2016, 7, 8)) for p in ("p2", "p8")}
 
 
 def test_change_log_fixture(spark):

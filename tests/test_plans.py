@@ -75,7 +75,7 @@ def test_table_versions_replace_without_overwriting(spark):
     first = s.write_version(spark.range(3), "versions_demo")
     second = s.write_version(spark.range(5), "versions_demo")
     assert first.count() == 3 and second.count() == 5
-    assert spark.table("versions_demo").count() == 5
+    assert spark.table("quarry_store.versions_demo").count() == 5
     assert len(s.versions("versions_demo")) == 2
     again = s.write_version(spark.range(7), "keyed_demo", key=1)
     retried = s.write_version(spark.range(9), "keyed_demo", key=1)
