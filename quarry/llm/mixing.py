@@ -125,7 +125,9 @@ def mix(docs: DataFrame, size: Column, source: str = "source", id_col: str = "do
     weight; by default sources in code point order, null last, weigh 1, 2, 3,
     1, 2, 3 and so on. A source without words gives none. Returns every row as
     ``doc`` with ``size``, ``source_size``, ``target`` and ``copies``. The
-    driver sees one row per source, as many as the recipe has weights.
+    driver sees one row per source, as many as the recipe has weights. The
+    numbers of copies are hashed on their side of the join, so the documents
+    are never sorted.
     """
     numbered = number_rows(docs, id=F.col(id_col).cast("string"), source=F.col(source), size=size)
     sizes = {r[0]: r[1] for r in numbered.groupBy("source").agg(F.sum("size")).collect()}
@@ -136,7 +138,7 @@ def mix(docs: DataFrame, size: Column, source: str = "source", id_col: str = "do
     recipe = docs.sparkSession.createDataFrame(table, "name string, stratum int, source_size long, target double, rate double")
     units = numbered.select("row_no", "id", "source", "size").join(recipe, F.col("source").eqNullSafe(F.col("name")))
     copies = balanced_copies(units)
-    return numbered.select("doc", "row_no", "size", "source").join(copies, "row_no").join(
+    return numbered.select("doc", "row_no", "size", "source").join(copies.hint("shuffle_hash"), "row_no").join(
         recipe, F.col("source").eqNullSafe(F.col("name"))
     ).select("doc", "size", "source_size", "target", "copies")
 

@@ -228,7 +228,8 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """The documents without near copies, columns unchanged.
 
     Of each group the row with the least id stays (null ids last; of rows that
-    share the id, one). Texts without words form one group.
+    share the id, one). Texts without words form one group. The list of kept
+    rows is hashed on its side of the join, so the texts are never sorted.
     """
     numbered = number_rows(docs)
     rows = numbered.select("row_no", F.col("doc")[id_col].alias("id"), F.col("doc")[text_col].alias("text"))
@@ -236,7 +237,8 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     first = F.min(F.struct(F.col("at.id").isNull().alias("none"), F.col("at.id"), F.col("at.row_no"))).alias("first")
     per_print = marked.groupBy("print").agg(first)
     kept = per_print.join(near_groups(per_print), "print").groupBy("group").agg(F.min("first").alias("first"))
-    return numbered.join(kept.select(F.col("first.row_no").alias("row_no")), "row_no", "left_semi").select("doc.*")
+    kept = kept.select(F.col("first.row_no").alias("row_no")).hint("shuffle_hash")
+    return numbered.join(kept, "row_no", "left_semi").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
