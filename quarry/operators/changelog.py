@@ -65,19 +65,25 @@ def in_flight(log: DataFrame) -> DataFrame:
     return transaction_status(log).where(F.col("status") == "in_flight").select("txn_id")
 
 
-def _first_inflight_old(log: DataFrame, relation: str | None) -> DataFrame:
+def _first_inflight_old(log: DataFrame, relation: str | None, chosen: DataFrame | None = None) -> DataFrame:
     """Per cell written by an in-flight transaction: the old value of its earliest UPDATE."""
     upd = log.where(F.col("kind") == "UPDATE")
     if relation is not None:
         upd = upd.where(F.col("relation") == relation)
     upd = upd.join(in_flight(log), "txn_id", "left_semi")
+    if chosen is not None:
+        upd = upd.join(chosen, "txn_id", "left_semi")
     return upd.groupBy("row_id").agg(F.min_by(F.struct(F.col("old_value").alias("v")), "lsn").alias("undo"))
 
 
 def rollback_transactions(snapshot: DataFrame, log: DataFrame, key: str = "id", value: str = "a",
-                          relation: str | None = None) -> DataFrame:
-    """Undo every in-flight transaction's writes on a stored image; other cells are kept."""
-    undo = _first_inflight_old(log, relation)
+                          relation: str | None = None, chosen: DataFrame | None = None) -> DataFrame:
+    """Undo in-flight transactions' writes on a stored image; other cells are kept.
+
+    ``chosen`` (``txn_id``) names the transactions to roll back; without it all
+    in-flight ones are. Finished transactions are never undone.
+    """
+    undo = _first_inflight_old(log, relation, chosen)
     j = snapshot.join(undo, snapshot[key] == undo["row_id"], "left")
     return j.select(
         F.col(key),
@@ -124,13 +130,10 @@ def compensation_records(log: DataFrame, relation: str | None = None) -> DataFra
         upd = upd.where(F.col("relation") == relation)
     clrs = upd.select(
         "txn_id", F.lit("CLR").alias("kind"), "row_id", F.col("old_value").alias("restored"),
-        F.col("lsn").alias("__order"),
-    )
-    aborts = live.select(
-        "txn_id", F.lit("ABORT").alias("kind"), F.lit(None).cast("string").alias("row_id"),
-        F.lit(None).cast("string").alias("restored"), F.lit(None).cast("long").alias("__order"),
+        "relation", "attribute", F.col("lsn").alias("__order"),
     )
-    recs = clrs.unionByName(aborts)
+    aborts = live.select("txn_id", F.lit("ABORT").alias("kind"))
+    recs = clrs.unionByName(aborts, allowMissingColumns=True)
     per_txn = recs.groupBy("txn_id").agg(F.count(F.lit(1)).alias("__n"))
     offsets = per_txn.select(
         "txn_id",
@@ -141,18 +144,18 @@ def compensation_records(log: DataFrame, relation: str | None = None) -> DataFra
     within = Window.partitionBy("txn_id").orderBy(F.desc_nulls_last("__order"))
     numbered = recs.withColumn("__rn", F.row_number().over(within)).join(offsets, "txn_id")
     body = numbered.select(
-        (F.col("__off") + F.col("__rn")).cast("long").alias("seq"), "txn_id", "kind", "row_id", "restored"
+        (F.col("__off") + F.col("__rn")).cast("long").alias("seq"), "txn_id", "kind", "row_id", "restored",
+        "relation", "attribute",
     )
     total = per_txn.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("__t"))
     checkpoint = total.select(
         (F.col("__t") + 1).cast("long").alias("seq"), F.lit(-1).cast("long").alias("txn_id"),
-        F.lit("CHECKPOINT").alias("kind"), F.lit(None).cast("string").alias("row_id"),
-        F.lit(None).cast("string").alias("restored"),
+        F.lit("CHECKPOINT").alias("kind"),
     )
-    return body.unionByName(checkpoint)
+    return body.unionByName(checkpoint, allowMissingColumns=True)
 
 
-def compensation_as_log_records(comp: DataFrame, next_lsn, relation: str = "accounts", attribute: str = "A") -> DataFrame:
+def compensation_as_log_records(comp: DataFrame, next_lsn) -> DataFrame:
     """Closing records rendered as JSON-array log lines, numbered from ``next_lsn``."""
     def tail(*cols):
         # '["CLR","accounts",...]' without its opening bracket, to follow the numeric txn id.
@@ -160,7 +163,7 @@ def compensation_as_log_records(comp: DataFrame, next_lsn, relation: str = "acco
 
     txn = F.col("txn_id").cast("string")
     clr = F.concat(F.lit("["), txn, F.lit(","),
-                   tail(F.lit("CLR"), F.lit(relation), F.col("row_id"), F.lit(attribute), F.col("restored")))
+                   tail(F.lit("CLR"), F.col("relation"), F.col("row_id"), F.col("attribute"), F.col("restored")))
     body = (
         F.when(F.col("kind") == "CLR", clr)
         .when(F.col("kind") == "ABORT", F.concat(F.lit("["), txn, F.lit(',"ABORT"]')))

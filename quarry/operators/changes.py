@@ -134,9 +134,11 @@ def presence_deltas(
     """Per changed key: ``delta`` = present after (+1) minus present before (1 or 0).
 
     ``before`` optionally carries the previously known last change per key
-    (``prev``); without it presence before is membership in ``current``.
+    (``prev``); without it presence before is membership in ``current``, of
+    which only the changed keys are looked at.
     """
-    flagged = last.join(current.select(*key).distinct().withColumn("__in", F.lit(True)), list(key), "left")
+    present = current.select(*key).join(last.select(*key), list(key), "left_semi").distinct()
+    flagged = last.join(present.withColumn("__in", F.lit(True)), list(key), "left")
     if before is not None:
         flagged = flagged.join(before.select(*key, F.col("last").alias("prev")), list(key), "left")
         was = F.when(F.col("prev").isNotNull(), F.col("prev.op") == "insert").otherwise(

@@ -102,16 +102,20 @@ def assemble_submissions(answers: DataFrame) -> DataFrame:
 
 
 def score_submissions(submissions: DataFrame, questions: DataFrame) -> DataFrame:
-    """Score = answers equal, by position, to the lower-cased answer key of that question."""
-    pos = submissions.select(
-        F.col("id").alias("submission_id"), "assignment_id", "student_id",
-        F.posexplode(F.split(F.col("answers"), " ", -1)).alias("__p", "answer"),
-    ).withColumn("question_no", F.col("__p") + 1)
-    keys = questions.select("assignment_id", "question_no", F.lower(F.col("trueorfalse").cast("string")).alias("__key"))
-    j = pos.join(keys, ["assignment_id", "question_no"], "left")
-    scored = j.groupBy("submission_id", "assignment_id", "student_id").agg(
-        F.count_if(F.col("answer") == F.col("__key")).cast("int").alias("score"),
-        F.count(F.col("__key")).alias("n_questions"),
-    )
-    return scored
+    """Score = answers equal, by position, to the lower-cased answer key of that question.
 
+    ``n_questions`` counts the questions with a key among the positions that
+    were handed in. The key of an assignment travels as one array, so answers
+    are compared in place.
+    """
+    key = F.struct("question_no", F.lower(F.col("trueorfalse").cast("string")).alias("key"))
+    keys = questions.where("trueorfalse is not null").groupBy("assignment_id").agg(F.collect_list(key).alias("__keys"))
+    sheets = submissions.select(
+        F.col("id").alias("submission_id"), "assignment_id", "student_id", F.split("answers", " ", -1).alias("__answers")
+    ).join(keys, "assignment_id", "left")
+    asked = F.filter("__keys", lambda k: k["question_no"].between(1, F.size("__answers")))
+    right = F.filter("__keys", lambda k: F.get("__answers", k["question_no"] - 1) == k["key"])
+    n = lambda found: F.when(F.col("__keys").isNull() | F.col("__answers").isNull(), 0).otherwise(F.size(found))
+    return sheets.select(
+        "submission_id", "assignment_id", "student_id", n(right).cast("int").alias("score"), n(asked).cast("long").alias("n_questions")
+    )

@@ -6,7 +6,8 @@ on ``X`` are equal on ``A``, which is the case exactly when ``X`` and
 NULL throughout, because combinations are compared as structs.
 
 All distinct counts of one search level are computed in a single aggregation
-job; the driver only sees one number per column set.
+job, and sets that hold a known key are not counted at all; the driver only
+sees one number per column set.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.scalar import rtrim_blanks
+from quarry.session import materialize
 
 ColSet = tuple[str, ...]
 
@@ -26,16 +28,28 @@ ColSet = tuple[str, ...]
 def distinct_counts(df: DataFrame, sets: Iterable[ColSet]) -> dict[ColSet, int]:
     """Number of distinct value combinations of each column set, plus ``()`` for the row count.
 
-    One pass: every row is exploded into one ``(set id, values)`` entry per
-    column set, values cast to strings (NULL stays NULL, so it is a value of
-    its own); the distinct entries are then counted per set. The job has two
-    shuffles whatever the number of sets, and the driver receives one count
-    per set.
+    Sets are counted by size, smallest first. One that contains a set already
+    found unique is unique too, so its count is the row count.
     """
-    sets = sorted({tuple(sorted(s)) for s in sets if s})
-    out: dict[ColSet, int] = {(): int(df.count())}
-    if not sets:
-        return out
+    rows = int(df.count())
+    out: dict[ColSet, int] = {(): rows}
+    keys: list[ColSet] = []
+    for _, level in itertools.groupby(sorted({tuple(sorted(s)) for s in sets if s}, key=len), key=len):
+        level = list(level)
+        open_sets = [s for s in level if not any(set(k) <= set(s) for k in keys)]
+        out |= dict.fromkeys(level, rows) | (_count_sets(df, open_sets) if open_sets else {})
+        keys += [s for s in open_sets if out[s] == rows]
+    return out
+
+
+def _count_sets(df: DataFrame, sets: list[ColSet]) -> dict[ColSet, int]:
+    """Distinct value combinations of each set, in one job.
+
+    Every row is exploded into one ``(set id, values)`` entry per column set,
+    values cast to strings (NULL stays NULL, so it is a value of its own); the
+    distinct entries are then counted per set.
+    """
+    out: dict[ColSet, int] = {}
     entries = F.array(
         *[
             F.struct(F.lit(i).alias("sid"), F.array(*[F.col(c).cast("string") for c in s]).alias("vals"))
@@ -64,6 +78,16 @@ def fd_violations(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str], count_n
     return g.where(F.col(count_name) > 1)
 
 
+def fd_witnesses(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str]) -> DataFrame:
+    """For each group that breaks ``lhs -> rhs``, two ``rhs`` combinations that disagree.
+
+    They are the least and the greatest of the group, as the structs ``one``
+    and ``other``.
+    """
+    g = df.groupBy(*lhs).agg(F.min(F.struct(*rhs)).alias("one"), F.max(F.struct(*rhs)).alias("other"))
+    return g.where(~F.col("one").eqNullSafe(F.col("other")))
+
+
 def fd_holds(counts: dict[ColSet, int], lhs: ColSet, rhs: str) -> bool:
     x = tuple(sorted(lhs))
     xa = tuple(sorted(set(lhs) | {rhs}))
@@ -144,7 +168,7 @@ def _null_safe_natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return joined.drop(*[f"__r_{c}" for c in shared])
 
 
-def normalize_table(df: DataFrame, cols: Sequence[str] | None = None, max_lhs: int = 2) -> DataFrame:
+def normalize_table(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """BCNF decomposition of the distinct rows of ``df`` on observed dependencies.
 
     Repeatedly takes the violating FD with the smallest left side (ties by
@@ -152,9 +176,8 @@ def normalize_table(df: DataFrame, cols: Sequence[str] | None = None, max_lhs: i
     determines there) and ``part - Y``, and re-checks both parts. Finally the
     parts are rejoined on their shared columns and compared with the original
     both ways. One row per final part: ``part_id``, ``columns``, ``key``
-    (smallest unique column set found, may be empty), ``n_rows``, and
-    ``lossless`` (the same for every row). Only left sides of up to ``max_lhs``
-    columns are looked at.
+    (smallest unique column set), ``n_rows``, and ``lossless`` (the same for
+    every row). Left sides of every size are looked at, so each part is in BCNF.
     """
     cols = list(cols or df.columns)
     base = df.select(*cols).distinct()
@@ -163,11 +186,11 @@ def normalize_table(df: DataFrame, cols: Sequence[str] | None = None, max_lhs: i
     final_counts: list[dict[ColSet, int]] = []
     while pending:
         part = pending.pop(0)
-        pdf = base.select(*part).distinct()
-        counts = distinct_counts(pdf, _lattice(part, min(max_lhs + 1, len(part))))
+        pdf = materialize(base.select(*part).distinct(), "part")
+        counts = distinct_counts(pdf, _lattice(part, len(part)))
         fds = [
             (x, a)
-            for x, a in discover_fds_from_counts(part, counts, min(max_lhs, len(part) - 1))
+            for x, a in discover_fds_from_counts(part, counts, len(part) - 1)
             if counts[x] < counts[()]
         ]
         if not fds:
@@ -189,8 +212,7 @@ def normalize_table(df: DataFrame, cols: Sequence[str] | None = None, max_lhs: i
     lossless = lost == 0 and extra == 0
     rows = []
     for i, (p, counts) in enumerate(zip(final, final_counts), start=1):
-        keys = [s for s in _lattice(p, min(max_lhs + 1, len(p))) if counts[s] == counts[()]]
-        key = list(min(keys, key=lambda s: (len(s), s))) if keys else list(p)
+        key = list(next(s for s in _lattice(p, len(p)) if counts[s] == counts[()]))
         rows.append((i, list(p), key, counts[()], lossless))
     schema = T.StructType(
         [
@@ -232,19 +254,32 @@ def foreign_key_violations(
     )
 
 
+def check_violations(df: DataFrame, table: str, key: str, name: str, condition: Column) -> DataFrame:
+    """Rows for which ``condition`` is FALSE, by their key; NULL passes, as for CHECK in SQL.
+
+    With ``isNotNull()`` as the condition this is NOT NULL on any column.
+    """
+    counts = df.where(~condition).groupBy(rtrim_blanks(key).alias("row_key")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"), "row_key", "n_rows")
+
+
 def constraint_violations(
     tables: dict[str, DataFrame],
     primary_keys: dict[str, str],
     foreign_keys: Sequence[tuple[str, str, str, str]],
+    checks: Sequence[tuple[str, str, Column]] = (),
 ) -> DataFrame:
-    """Every row group breaking a PRIMARY KEY, NOT NULL (on key columns) or FOREIGN KEY.
+    """Every row group breaking a PRIMARY KEY, NOT NULL, FOREIGN KEY or CHECK.
 
-    ``foreign_keys`` holds ``(child_table, column, parent_table, parent_key)``.
+    ``foreign_keys`` holds ``(child_table, column, parent_table, parent_key)``,
+    ``checks`` holds ``(table, constraint name, condition)`` for tables with a
+    primary key. Key columns are checked for NULL without being named.
     """
     parts = [primary_key_violations(tables[t], t, k) for t, k in primary_keys.items()]
     parts += [
         foreign_key_violations(tables[c], c, col, tables[p], pk) for c, col, p, pk in foreign_keys
     ]
+    parts += [check_violations(tables[t], t, primary_keys[t], name, condition) for t, name, condition in checks]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -278,7 +313,3 @@ def delete_with_references(
     else:
         raise ValueError(f"unknown referential action {action!r}")
     return kept, new_child
-
-
-def session_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

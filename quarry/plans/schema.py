@@ -127,4 +127,4 @@ def bcnf_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_table(spark: SparkSession, root: str) -> DataFrame:
     """BCNF decomposition of the route view, with a lossless-rejoin check."""
-    return quality.normalize_table(route_view(spark, root), ROUTE_COLUMNS, max_lhs=2)
+    return quality.normalize_table(route_view(spark, root), ROUTE_COLUMNS)

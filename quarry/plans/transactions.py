@@ -9,6 +9,7 @@ from quarry.operators import changelog, graph
 from quarry.sources.store import TableStore
 from quarry.sources.tables import Tables
 
+#: The relation whose stored image is ``kv_rows``; the log may name others.
 RELATION = "accounts"
 
 
@@ -87,9 +88,9 @@ def restart_recovery(spark: SparkSession, root: str) -> DataFrame:
     recovered = changelog.replay_change_log(t.kv_rows, log, "id", "a", RELATION)
     store = TableStore(spark)
     out = store.write_version(recovered, "kv_rows_recovered")
-    comp = changelog.compensation_records(log, RELATION)
+    comp = changelog.compensation_records(log)
     next_lsn = t.txn_log.agg(F.coalesce(F.max("lsn"), F.lit(0)) + 1).scalar()
-    closing = changelog.compensation_as_log_records(comp, next_lsn, RELATION, "A")
+    closing = changelog.compensation_as_log_records(comp, next_lsn)
     store.write_version(t.txn_log.select("lsn", "record").unionByName(closing), "txn_log_closed")
     return out
 
@@ -110,14 +111,14 @@ FROM ids LEFT JOIN kv_rows k ON k.id = ids.id LEFT JOIN w ON w.row_id = ids.id L
 
 def compensation_records(spark: SparkSession, root: str) -> DataFrame:
     """Undo records and aborts for in-flight transactions, then a final checkpoint."""
-    return changelog.compensation_records(_log(spark, root), RELATION)
+    return changelog.compensation_records(_log(spark, root)).drop("relation", "attribute")
 
 
 COMPENSATION_RECORDS_SQL = (
     "WITH " + _PARSED_SQL + """,
 r AS (
   SELECT txn_id, 'CLR' AS kind, row_id, old_value AS restored, lsn AS o FROM log
-  WHERE kind = 'UPDATE' AND relation = 'accounts' AND txn_id IN (SELECT txn_id FROM live)
+  WHERE kind = 'UPDATE' AND txn_id IN (SELECT txn_id FROM live)
   UNION ALL
   SELECT txn_id, 'ABORT', NULL, NULL, NULL FROM live),
 n AS (SELECT row_number() OVER (ORDER BY txn_id, o DESC NULLS LAST) AS seq, txn_id, kind, row_id, restored FROM r)

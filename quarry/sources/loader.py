@@ -29,6 +29,17 @@ def clean(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def split_customers(customers: DataFrame, airlines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customers to load, and those whose non-NULL airline code names no airline.
+
+    Each row is judged by itself, so one that shares its id with a bad row still loads.
+    """
+    codes = airlines.select(F.col("airlineid").alias("__code")).distinct()
+    flagged = customers.join(codes, F.col("frequentflieron") == F.col("__code"), "left")
+    known = F.col("frequentflieron").isNull() | F.col("__code").isNotNull()
+    return flagged.where(known).select(*customers.columns), flagged.where(~known).select(*customers.columns)
+
+
 def load_flight_tables(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Read, clean, de-duplicate and validate the five tables, then write clean and quarantined rows.
 
@@ -41,13 +52,7 @@ def load_flight_tables(spark: SparkSession, root: str, store: TableStore | None
     raw = {name: read_table(spark, root, name) for name in FLIGHT_TABLES}
     distinct = {name: clean(df, name).distinct() for name, df in raw.items()}
 
-    airline_ids = distinct["airlines"].select("airlineid").distinct()
-    cust = distinct["customers"]
-    bad_cust = cust.where(F.col("frequentflieron").isNotNull()).join(
-        airline_ids.withColumnRenamed("airlineid", "frequentflieron"), "frequentflieron", "left_anti"
-    )
-    good_cust = cust.join(bad_cust.select("customerid").distinct(), "customerid", "left_anti").select(*cust.columns)
-    # Equal ids are copies, so excluding by id keeps exactly the good rows.
+    good_cust, bad_cust = split_customers(distinct["customers"], distinct["airlines"])
     good_cust = store.write_version(good_cust, "clean_customers")
 
     trips = distinct["flewon"]
