@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ordered import running_max
+
 LOG_COLUMNS = [
     "lsn", "txn_id", "kind", "relation", "row_id", "attribute", "old_value", "new_value", "active_txns",
 ]
@@ -116,23 +118,32 @@ def replay_change_log(snapshot: DataFrame, log: DataFrame, key: str = "id", valu
 
 
 def compensation_records(log: DataFrame, relation: str | None = None) -> DataFrame:
-    """Records that close the log: per in-flight transaction (ascending id), a CLR per UPDATE
-    newest first restoring its old value, then ABORT; finally one empty CHECKPOINT.
+    """Records that close the log: those of ``abort_records`` for every in-flight
+    transaction, then one empty CHECKPOINT."""
+    body = abort_records(log, in_flight(log), relation)
+    checkpoint = body.agg((F.count(F.lit(1)) + 1).alias("seq")).select(
+        "seq", F.lit(-1).cast("long").alias("txn_id"), F.lit("CHECKPOINT").alias("kind"),
+    )
+    return body.unionByName(checkpoint, allowMissingColumns=True)
+
+
+def abort_records(log: DataFrame, txns: DataFrame, relation: str | None = None) -> DataFrame:
+    """Records that abort ``txns`` (``txn_id``): per transaction (ascending id), a CLR per UPDATE
+    newest first restoring its old value, then ABORT.
 
     ``seq`` numbers the records 1, 2, ... The global numbering is built from
-    per-transaction offsets (a window over the in-flight transactions only)
+    per-transaction offsets (a window over these transactions only)
     plus a row number inside each transaction, so no single task orders all
     records.
     """
-    live = in_flight(log)
-    upd = log.where(F.col("kind") == "UPDATE").join(live, "txn_id", "left_semi")
+    upd = log.where(F.col("kind") == "UPDATE").join(txns, "txn_id", "left_semi")
     if relation is not None:
         upd = upd.where(F.col("relation") == relation)
     clrs = upd.select(
         "txn_id", F.lit("CLR").alias("kind"), "row_id", F.col("old_value").alias("restored"),
         "relation", "attribute", F.col("lsn").alias("__order"),
     )
-    aborts = live.select("txn_id", F.lit("ABORT").alias("kind"))
+    aborts = txns.select("txn_id", F.lit("ABORT").alias("kind"))
     recs = clrs.unionByName(aborts, allowMissingColumns=True)
     per_txn = recs.groupBy("txn_id").agg(F.count(F.lit(1)).alias("__n"))
     offsets = per_txn.select(
@@ -143,16 +154,69 @@ def compensation_records(log: DataFrame, relation: str | None = None) -> DataFra
     )
     within = Window.partitionBy("txn_id").orderBy(F.desc_nulls_last("__order"))
     numbered = recs.withColumn("__rn", F.row_number().over(within)).join(offsets, "txn_id")
-    body = numbered.select(
+    return numbered.select(
         (F.col("__off") + F.col("__rn")).cast("long").alias("seq"), "txn_id", "kind", "row_id", "restored",
         "relation", "attribute",
     )
-    total = per_txn.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("__t"))
-    checkpoint = total.select(
-        (F.col("__t") + 1).cast("long").alias("seq"), F.lit(-1).cast("long").alias("txn_id"),
-        F.lit("CHECKPOINT").alias("kind"),
+
+
+def long_open(log: DataFrame, max_age: int) -> DataFrame:
+    """In-flight transactions whose first record is followed by more than ``max_age`` others in the log."""
+    newest = log.select("lsn").orderBy(F.desc("lsn")).limit(max_age + 1)
+    bound = newest.agg(F.when(F.count(F.lit(1)) > max_age, F.min("lsn"))).scalar()
+    open_txns = transaction_status(log).where(F.col("status") == "in_flight")
+    return open_txns.where(F.col("first_lsn") < bound).select("txn_id")
+
+
+CELL = ["relation", "row_id", "attribute"]
+
+
+def committed_versions(log: DataFrame) -> DataFrame:
+    """Every committed value of every updated cell with the span of the log in which it held.
+
+    The value before the log comes first, with ``txn_id`` -1 and no ``from_lsn``.
+    A transaction's own version is the last value it wrote to the cell.
+    """
+    writes = log.where(F.col("kind").isin("UPDATE", "CLR"))
+    is_update = F.col("kind") == "UPDATE"
+    last = writes.groupBy(*CELL, "txn_id").agg(
+        F.max_by(F.struct("new_value"), "lsn").alias("last"), F.bool_or(is_update).alias("updated")
+    ).where("updated")
+    commits = log.where(F.col("kind") == "COMMIT").groupBy("txn_id").agg(F.min("lsn").alias("from_lsn"))
+    versions = last.join(commits, "txn_id").select(*CELL, "txn_id", F.col("last.new_value").alias("value"), "from_lsn")
+    first = writes.where(is_update).groupBy(*CELL).agg(F.min_by(F.struct("old_value"), "lsn").alias("first")).select(
+        *CELL, F.lit(-1).cast("long").alias("txn_id"), F.col("first.old_value").alias("value"),
+        F.lit(None).cast("long").alias("from_lsn"),
+    )
+    # Counting backwards, the next version is the greatest of those before; the first one comes last.
+    back = F.coalesce(-F.col("from_lsn"), F.lit(1 << 52))
+    ordered = running_max(versions.unionByName(first).withColumn("back", back), "next", F.col("back"), ["back"], CELL)
+    return ordered.select(*CELL, "txn_id", "value", "from_lsn", (-F.col("next")).alias("to_lsn"))
+
+
+def conflicting_writes(log: DataFrame) -> DataFrame:
+    """UPDATE records on a cell that another transaction had updated and not yet closed."""
+    closed = log.where(F.col("kind").isin("COMMIT", "ABORT")).groupBy("txn_id").agg(F.min("lsn").alias("closed"))
+    upd = log.where(F.col("kind") == "UPDATE").select("lsn", "txn_id", *CELL).join(closed, "txn_id", "left")
+    # The earlier writer that stays open longest, and the longest among all others beside it.
+    stay = F.struct(F.coalesce("closed", F.lit((1 << 63) - 1)).alias("until"), F.col("txn_id").alias("txn"))
+    upd = running_max(upd.withColumn("stay", stay), "longest", F.col("stay"), ["lsn"], CELL)
+    beaten = F.when(F.col("longest.txn") != F.col("txn_id"), F.least("stay", "longest"))
+    upd = running_max(upd, "second", beaten, ["lsn"], CELL)
+    other = F.when(F.col("longest.txn") != F.col("txn_id"), F.col("longest.until")).otherwise(F.col("second.until"))
+    return upd.where(other > F.col("lsn")).select("lsn", "txn_id", *CELL)
+
+
+def restart_check(log: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """One row: the highest transaction id, whether recovery is needed, and what it has to face."""
+    last = F.max_by(F.struct("kind", "active_txns"), "lsn")
+    clean = (F.col("last.kind") == "CHECKPOINT") & (F.size("last.active_txns") == 0)
+    return log.agg(F.greatest(F.max("txn_id"), F.lit(0)).alias("last_txn_id"), last.alias("last")).select(
+        "last_txn_id",
+        (F.col("last").isNotNull() & ~F.coalesce(clean, F.lit(False))).alias("needs_recovery"),
+        in_flight(log).agg(F.count(F.lit(1))).scalar().alias("in_flight"),
+        conflicts.agg(F.count(F.lit(1))).scalar().alias("conflicting_writes"),
     )
-    return body.unionByName(checkpoint, allowMissingColumns=True)
 
 
 def compensation_as_log_records(comp: DataFrame, next_lsn) -> DataFrame:

@@ -18,6 +18,7 @@ an object it holds itself is not a deadlock).
 from __future__ import annotations
 
 import posixpath
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,9 +68,12 @@ def greedy_matching(
     product: str = "product_id",
     state_path: str | None = None,
     max_rounds: int | None = None,
+    start: DataFrame | None = None,
 ) -> DataFrame:
     """Repeat matching rounds over the still-free users and products until a round adds nothing.
 
+    ``start`` holds pairs matched earlier; all are kept, as round 0.
+
     Returns ``(user, product, round)``. With ``state_path`` each round's new
     edges are written to ``<state_path>/round=<r>`` before the next starts; a
     run stopped part way (or limited by ``max_rounds``) resumes from the last
@@ -93,6 +97,9 @@ def greedy_matching(
             user, product, F.col("round").cast("int")
         )
     schema_empty = edges.limit(0).select(user, product, F.lit(0).alias("round"))
+    if start is not None:
+        stored = start.select(user, product, F.lit(0).alias("round"))
+        matched = stored if matched is None else stored.unionByName(matched)
     acc = matched if matched is not None else schema_empty
     remaining = edges
     if matched is not None:
@@ -128,6 +135,32 @@ def greedy_matching(
     return acc.select(user, product, F.col("round").cast("int"))
 
 
+def frequent_pairs(edges: DataFrame, user: str = "user_id", product: str = "product_id",
+                   min_share: str = "0.01") -> DataFrame:
+    """Pairs of products that at least ``min_share`` (a decimal) of all users are linked to.
+
+    Only products that reach the share by themselves can be in such a pair. At
+    most (mean products per user / ``min_share``) do, which bounds the list of
+    any user, however active, and the pairs counted before the shuffle.
+    """
+    least = edges.agg((F.count_distinct(user) * F.lit(Decimal(min_share))).alias("least")).scalar()
+    total = edges.agg(F.count_distinct(user)).scalar()
+    counts = edges.groupBy(product).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    lists = edges.join(counts.select(product), product).groupBy(user).agg(F.array_sort(F.collect_set(product)).alias("all"))
+    first = lists.select("all", F.posexplode("all").alias("at", "product_a"))
+    later = F.slice("all", F.col("at") + 2, F.size("all"))
+    pairs = first.select("product_a", F.explode(later).alias("product_b"))
+    found = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_users")).where(F.col("n_users") >= least)
+    a = counts.select(F.col(product).alias("product_a"), F.col("n").alias("n_a"))
+    b = counts.select(F.col(product).alias("product_b"), F.col("n").alias("n_b"))
+    return found.join(a, "product_a").join(b, "product_b").select(
+        "product_a", "product_b", "n_users",
+        (F.col("n_users") / F.col("n_a")).alias("a_to_b"),
+        (F.col("n_users") / F.col("n_b")).alias("b_to_a"),
+        (F.col("n_users").cast("double") * total / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
+    )
+
+
 # ---------------------------------------------------------------- lock tables
 
 

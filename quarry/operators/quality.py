@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -286,6 +287,31 @@ def constraint_violations(
     return out
 
 
+def value_violations(
+    tables: dict[str, DataFrame], primary_keys: dict[str, str], rules: Sequence[tuple[str, str, str, Column]]
+) -> DataFrame:
+    """Rows whose values break a rule, counted per table, column, rule and row key.
+
+    ``rules`` holds ``(table, column, rule name, condition)``. A row breaks a
+    rule when the condition is false; NULL passes. Each table is read once for
+    all its rules.
+    """
+    parts = []
+    for table in dict.fromkeys(r[0] for r in rules):
+        broken = [
+            F.when(~condition, F.struct(F.lit(column).alias("column_name"), F.lit(name).alias("rule")))
+            for t, column, name, condition in rules if t == table
+        ]
+        rows = tables[table].select(
+            F.lit(table).alias("table_name"), F.col(primary_keys[table]).alias("row_key"),
+            F.explode(F.array_compact(F.array(*broken))).alias("broken"),
+        )
+        parts.append(rows.groupBy("table_name", "broken.column_name", "broken.rule", "row_key").agg(
+            F.count(F.lit(1)).alias("n_rows")
+        ))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def delete_with_references(
     parent: DataFrame,
     child: DataFrame,

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalar import is_recent, rtrim_blanks
 from quarry.operators import changes, ingest, travel
+from quarry.operators.ordered import late_changes
 from quarry.operators.quality import delete_with_references
 from quarry.session import materialize
 from quarry.sources.store import TableStore
-from quarry.sources.tables import Tables
+from quarry.sources.tables import Tables, table_path
 
 RECENT_AS_OF = dt.datetime(2015, 6, 30, tzinfo=dt.timezone.utc)
 RECENT_DAYS = 7
@@ -110,19 +111,17 @@ def _ingest(spark: SparkSession, root: str, once: bool = False):
 def ingest_messages(spark: SparkSession, root: str) -> DataFrame:
     """Apply the message feed to customers and trips and record each message's outcome.
 
-    Writes new versions of the customer and trip tables with the added rows
-    appended, and the rejected and invalid messages with their reasons. The
-    inputs are read from ``root`` and never modified, so a rerun writes the
-    same versions again instead of adding rows twice.
+    Writes the added customers and trips and publishes them together with the
+    stored ones, and the rejected and invalid messages with their reasons. The
+    inputs are read from ``root`` and never modified, so a rerun publishes the
+    same rows again instead of adding them twice.
     """
     t = Tables(spark, root)
     outcomes, added_customers, added_trips = _ingest(spark, root, once=True)
     store = TableStore(spark)
     written = store.write_version(outcomes, "message_outcomes")
-    store.write_version(
-        t.customers.unionByName(added_customers.drop("source_msg_id")), "customers_ingested"
-    )
-    store.write_version(t.flewon.unionByName(added_trips.drop("source_msg_id")), "flewon_ingested")
+    store.append(table_path(root, "customers"), added_customers.drop("source_msg_id"), "customers_ingested")
+    store.append(table_path(root, "flewon"), added_trips.drop("source_msg_id"), "flewon_ingested")
     store.write_version(
         t.messages.join(written.where(F.col("outcome") != "accepted"), "msg_id"), "message_rejects"
     )
@@ -264,3 +263,41 @@ def stream_ingest_messages(spark: SparkSession, root: str, run_id: str | None =
     )
     query.awaitTermination()
     return stream.outcomes(spark, f"{base}/tables")
+
+
+def customer_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids that the customer table and the message feed give different names for."""
+    t = Tables(spark, root)
+    return ingest.name_conflicts(t.customers, t.messages)
+
+
+CUSTOMER_NAME_CONFLICTS_SQL = (
+    "WITH " + _MSG_SQL + """,
+p AS (SELECT msg_id, unnest(CAST(json_extract(body, '$.flightinfo.customers') AS JSON[])) AS c FROM k WHERE ok),
+told AS (
+  SELECT customerid, name, NULL AS msg_id FROM customers
+  UNION ALL SELECT json_extract_string(body, '$.newcustomer.customerid'), json_extract_string(body, '$.newcustomer.name'), msg_id
+            FROM k WHERE ok
+  UNION ALL SELECT json_extract_string(c, '$.customer_id'), json_extract_string(c, '$.name'), msg_id FROM p),
+n AS (SELECT customerid, rtrim(name) AS name, min(msg_id) AS msg FROM told
+      WHERE customerid IS NOT NULL AND name IS NOT NULL GROUP BY 1, 2)
+SELECT a.customerid, a.name AS name_a, b.name AS name_b, a.msg AS msg_a, b.msg AS msg_b
+FROM n a JOIN n b ON a.customerid = b.customerid AND a.name < b.name
+"""
+)
+
+
+def late_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the trip changes that arrived after a change with a later time, and how late they were."""
+    return late_changes(Tables(spark, root).flewon_changes)
+
+
+LATE_CHANGE_REPORT_SQL = """
+WITH c AS (SELECT DISTINCT change_id, changed_at FROM flewon_changes),
+s AS (SELECT changed_at, max(changed_at) OVER (ORDER BY change_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+      FROM c),
+d AS (SELECT CAST(changed_at AS DATE) AS change_date,
+             CASE WHEN latest > changed_at THEN (epoch_us(latest) - epoch_us(changed_at)) / 1e6 END AS delay FROM s)
+SELECT change_date, count(*) AS n_changes, count(delay) AS n_late, avg(delay) AS mean_delay_s, max(delay) AS max_delay_s
+FROM d GROUP BY change_date
+"""

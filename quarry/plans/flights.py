@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import travel
+from quarry.operators import itineraries, travel
 from quarry.sources.tables import Tables
 
 LOYALTY_AIRLINE = "QV"
@@ -554,3 +554,8 @@ e AS (SELECT source AS airportid, flightdate, 1 AS dep, 0 AS arr FROM t
 SELECT airportid, flightdate, CAST(sum(dep) AS BIGINT) AS departing, CAST(sum(arr) AS BIGINT) AS arriving
 FROM e GROUP BY airportid, flightdate
 """
+
+
+def fastest_itineraries(spark: SparkSession, root: str) -> DataFrame:
+    """The fastest same-day journey between any two airports, with as many connections as it takes."""
+    return itineraries.fastest_itineraries(Tables(spark, root).flights)

@@ -91,6 +91,37 @@ SELECT t, c, k, count(*) FROM fk GROUP BY t, c, k
 """
 
 
+#: Longest text each column may hold, trailing blanks aside.
+MAX_LENGTHS = [("airports", "city", 20), ("airports", "name", 100), ("airlines", "name", 20), ("customers", "name", 30)]
+#: Columns other than keys that need a value.
+REQUIRED = [("airports", "total2011"), ("airports", "total2012"), ("customers", "name"), ("customers", "birthdate")]
+
+
+def value_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose values are missing, too long, or land before they depart."""
+    t = Tables(spark, root)
+    rules = [(table, c, "not_null", F.col(c).isNotNull()) for table, c in REQUIRED]
+    rules += [(table, c, "max_length", F.char_length(rtrim_blanks(c)) <= n) for table, c, n in MAX_LENGTHS]
+    rules.append(("flights", "local_arrival_time", "check", F.col("local_arrival_time") > F.col("local_departing_time")))
+    return quality.value_violations({name: getattr(t, name) for name in PRIMARY_KEYS}, PRIMARY_KEYS, rules)
+
+
+VALUE_VIOLATIONS_SQL = """
+WITH v AS (
+  SELECT 'airports' AS table_name, 'total2011' AS column_name, 'not_null' AS rule, airportid AS row_key
+  FROM airports WHERE total2011 IS NULL UNION ALL
+  SELECT 'airports', 'total2012', 'not_null', airportid FROM airports WHERE total2012 IS NULL UNION ALL
+  SELECT 'customers', 'name', 'not_null', customerid FROM customers WHERE name IS NULL UNION ALL
+  SELECT 'customers', 'birthdate', 'not_null', customerid FROM customers WHERE birthdate IS NULL UNION ALL
+  SELECT 'airports', 'city', 'max_length', airportid FROM airports WHERE length(rtrim(city)) > 20 UNION ALL
+  SELECT 'airports', 'name', 'max_length', airportid FROM airports WHERE length(rtrim(name)) > 100 UNION ALL
+  SELECT 'airlines', 'name', 'max_length', airlineid FROM airlines WHERE length(rtrim(name)) > 20 UNION ALL
+  SELECT 'customers', 'name', 'max_length', customerid FROM customers WHERE length(rtrim(name)) > 30 UNION ALL
+  SELECT 'flights', 'local_arrival_time', 'check', flightid FROM flights WHERE local_arrival_time <= local_departing_time)
+SELECT *, count(*) AS n_rows FROM v GROUP BY ALL
+"""
+
+
 def cluster_flewon_by_customer(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the trip table range-partitioned and sorted by customer id; returns the written rows."""
     t = Tables(spark, root)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import changelog, graph
+from quarry.session import materialize
 from quarry.sources.store import TableStore
-from quarry.sources.tables import Tables
+from quarry.sources.tables import Tables, table_path
 
 #: The relation whose stored image is ``kv_rows``; the log may name others.
 RELATION = "accounts"
@@ -80,21 +81,24 @@ FROM kv_rows k LEFT JOIN undo u ON u.row_id = k.id
 def restart_recovery(spark: SparkSession, root: str) -> DataFrame:
     """Consistent table after a crash: redo every write, undo in-flight ones, close the log.
 
-    Writes the recovered table as a new version and a new log version with
-    the compensation records and a final checkpoint appended.
+    Writes the recovered table as a new version and publishes the log with the
+    compensation records and a final checkpoint appended.
     """
     t = Tables(spark, root)
     log = _log(spark, root)
     recovered = changelog.replay_change_log(t.kv_rows, log, "id", "a", RELATION)
     store = TableStore(spark)
     out = store.write_version(recovered, "kv_rows_recovered")
-    comp = changelog.compensation_records(log)
-    next_lsn = t.txn_log.agg(F.coalesce(F.max("lsn"), F.lit(0)) + 1).scalar()
-    closing = changelog.compensation_as_log_records(comp, next_lsn)
-    store.write_version(t.txn_log.select("lsn", "record").unionByName(closing), "txn_log_closed")
+    store.append(table_path(root, "txn_log"), _as_log(t, changelog.compensation_records(log)), "txn_log_closed")
     return out
 
 
+def _as_log(t: Tables, records: DataFrame) -> DataFrame:
+    """Numbered records as log lines that follow the stored log."""
+    next_lsn = t.txn_log.agg(F.coalesce(F.max("lsn"), F.lit(0)) + 1).scalar()
+    return changelog.compensation_as_log_records(records, next_lsn)
+
+
 RESTART_RECOVERY_SQL = (
     "WITH " + _PARSED_SQL + """,
 w AS (SELECT row_id, arg_max(new_value, lsn) AS v FROM log
@@ -129,6 +133,86 @@ SELECT (SELECT count(*) FROM r) + 1, -1, 'CHECKPOINT', NULL, NULL
 )
 
 
+#: Records of the log that may follow a transaction's first one before it counts as open too long.
+MAX_AGE = 20
+
+
+def abort_long_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Log records that abort the transactions open too long, leaving other open ones running.
+
+    Writes the stored image with their writes undone and publishes the log with
+    the records appended.
+    """
+    t = Tables(spark, root)
+    log = _log(spark, root)
+    store = TableStore(spark)
+    doomed = materialize(changelog.long_open(log, MAX_AGE), "long_open")
+    records = store.write_version(changelog.abort_records(log, doomed), "long_transaction_aborts")
+    image = changelog.rollback_transactions(t.kv_rows, log, "id", "a", RELATION, doomed)
+    store.write_version(image, "kv_rows_long_aborted")
+    store.append(table_path(root, "txn_log"), _as_log(t, records), "txn_log_long_aborted")
+    return records.select("seq", "txn_id", "kind", "relation", "row_id", "attribute", "restored")
+
+
+ABORT_LONG_TRANSACTIONS_SQL = (
+    "WITH " + _PARSED_SQL + """,
+begun AS (SELECT txn_id, min(lsn) AS first_lsn FROM log WHERE txn_id IN (SELECT txn_id FROM live) GROUP BY txn_id),
+old AS (SELECT txn_id FROM begun WHERE (SELECT count(*) FROM log WHERE lsn > first_lsn) > 20),
+r AS (
+  SELECT txn_id, 'CLR' AS kind, relation, row_id, attribute, old_value AS restored, lsn AS o FROM log
+  WHERE kind = 'UPDATE' AND txn_id IN (SELECT txn_id FROM old)
+  UNION ALL SELECT txn_id, 'ABORT', NULL, NULL, NULL, NULL, NULL FROM old)
+SELECT row_number() OVER (ORDER BY txn_id, o DESC NULLS LAST) AS seq, txn_id, kind, relation, row_id, attribute, restored
+FROM r
+"""
+)
+
+
+def committed_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every committed version of every stored value with the span of the log in which it held."""
+    return changelog.committed_versions(_log(spark, root))
+
+
+COMMITTED_VALUE_HISTORY_SQL = (
+    "WITH " + _PARSED_SQL + """,
+w AS (SELECT relation, row_id, attribute, txn_id, arg_max(struct_pack(v := new_value), lsn).v AS value
+      FROM log WHERE kind IN ('UPDATE', 'CLR') GROUP BY ALL HAVING bool_or(kind = 'UPDATE')),
+v AS (
+  SELECT w.*, c.lsn AS from_lsn FROM w JOIN log c ON c.txn_id = w.txn_id AND c.kind = 'COMMIT'
+  UNION ALL
+  SELECT relation, row_id, attribute, -1, arg_min(struct_pack(v := old_value), lsn).v, NULL
+  FROM log WHERE kind = 'UPDATE' GROUP BY relation, row_id, attribute)
+SELECT *, lead(from_lsn) OVER (PARTITION BY relation, row_id, attribute ORDER BY from_lsn NULLS FIRST) AS to_lsn FROM v
+"""
+)
+
+
+def log_restart_check(spark: SparkSession, root: str) -> DataFrame:
+    """One row: whether the log calls for recovery, the highest transaction id, and writes recovery can't trust.
+
+    The conflicting writes themselves are written to a table.
+    """
+    log = _log(spark, root)
+    conflicts = TableStore(spark).write_version(changelog.conflicting_writes(log), "conflicting_writes")
+    return changelog.restart_check(log, conflicts)
+
+
+LOG_RESTART_CHECK_SQL = (
+    "WITH " + _PARSED_SQL + """,
+ends AS (SELECT txn_id, min(lsn) AS closed FROM log WHERE kind IN ('COMMIT', 'ABORT') GROUP BY txn_id),
+u AS (SELECT log.*, closed FROM log LEFT JOIN ends USING (txn_id) WHERE kind = 'UPDATE')
+SELECT greatest(coalesce((SELECT max(txn_id) FROM log), 0), 0) AS last_txn_id,
+       coalesce((SELECT NOT (kind = 'CHECKPOINT' AND len(active_txns) = 0) FROM log ORDER BY lsn DESC LIMIT 1), false)
+         AS needs_recovery,
+       (SELECT count(*) FROM live) AS in_flight,
+       (SELECT count(*) FROM u WHERE EXISTS (
+          SELECT 1 FROM u o WHERE o.relation IS NOT DISTINCT FROM u.relation AND o.row_id IS NOT DISTINCT FROM u.row_id
+            AND o.attribute IS NOT DISTINCT FROM u.attribute AND o.txn_id <> u.txn_id AND o.lsn < u.lsn
+            AND (o.closed IS NULL OR o.closed > u.lsn))) AS conflicting_writes
+"""
+)
+
+
 def lock_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Waiting requests paired with other transactions' granted locks on the object."""
     return graph.lock_conflicts(Tables(spark, root).locks)

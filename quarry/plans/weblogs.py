@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import graph, text
+from quarry.operators import graph, ordered, text
+from quarry.session import materialize
 from quarry.sources import text as parsers
 from quarry.sources.store import TableStore
 from quarry.sources.tables import Tables
@@ -214,3 +215,54 @@ def greedy_matching(spark: SparkSession, root: str, run_id: str | None = None) -
 
     state = state_dir(spark, "greedy_matching", run_id) if run_id else None
     return graph.greedy_matching(parsers.rating_edges(Tables(spark, root).ratings), state_path=state)
+
+
+#: Ratings older than this many unix seconds belong to the stored matching.
+STORED_BEFORE = 1_350_000_000
+
+
+def extend_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Store the matching of the older ratings, then extend it over all ratings, keeping every stored pair."""
+    edges = materialize(parsers.timed_rating_edges(Tables(spark, root).ratings, STORED_BEFORE), "rating_edges")
+    stored = TableStore(spark).write_version(graph.greedy_matching(edges.where("old")), "matching")
+    return graph.greedy_matching(edges, start=stored)
+
+
+def frequent_product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that at least one user in a hundred rated both of."""
+    return graph.frequent_pairs(parsers.rating_edges(Tables(spark, root).ratings))
+
+
+FREQUENT_PRODUCT_PAIRS_SQL = (
+    "WITH " + _EDGES_SQL + """,
+n AS (SELECT count(DISTINCT user_id) AS n FROM e),
+f AS (SELECT product_id, count(*) AS c FROM e GROUP BY product_id HAVING c * 100 >= (SELECT n FROM n)),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_users
+      FROM e a JOIN e b ON a.user_id = b.user_id AND a.product_id < b.product_id
+      WHERE a.product_id IN (SELECT product_id FROM f) AND b.product_id IN (SELECT product_id FROM f)
+      GROUP BY 1, 2 HAVING n_users * 100 >= (SELECT n FROM n))
+SELECT product_a, product_b, n_users, n_users / a.c AS a_to_b, n_users / b.c AS b_to_a,
+       n_users * (SELECT n FROM n) / (a.c * b.c) AS lift
+FROM p JOIN f a ON a.product_id = product_a JOIN f b ON b.product_id = product_b
+"""
+)
+
+
+def web_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each host's requests grouped into visits, a pause of over thirty minutes starting a new one."""
+    return ordered.web_sessions(_parsed_ok(spark, root))
+
+
+WEB_SESSIONS_SQL = (
+    "WITH " + _PARSED_LOG_SQL + """,
+r AS (SELECT line_id, m.host, m.path, CASE WHEN m.size = '-' THEN 0 ELSE TRY_CAST(m.size AS BIGINT) END AS size,
+             try_strptime(m.d || ':' || m.t || ' ' || m.z, '%d/%b/%Y:%H:%M:%S %z') AS ts
+      FROM parsed WHERE m.host <> ''),
+o AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY host ORDER BY ts, line_id) > INTERVAL 30 MINUTE, true) AS opens
+      FROM r WHERE ts IS NOT NULL),
+s AS (SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY host ORDER BY ts, line_id) AS visit FROM o)
+SELECT host, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_requests, count(DISTINCT path) AS n_paths,
+       CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes, arg_min(path, (ts, line_id)) AS entry_path
+FROM s GROUP BY host, visit
+"""
+)

@@ -111,6 +111,24 @@ class TableStore:
         self.register(name, path)
         return self.spark.read.parquet(path)
 
+    def append(self, stored_path: str, added: DataFrame, name: str) -> None:
+        """Publish the Parquet rows at ``stored_path`` together with ``added`` as the view ``name``.
+
+        Only the added rows are written; the stored ones are read where they
+        lie. A rerun adds to the same stored rows, so nothing is added twice.
+        """
+        fs, stored = _fs_and_path(self.spark, stored_path)
+        self.write_version(added, f"{name}_added")
+        columns = ", ".join(f"`{c}`" for c in added.columns)
+        scans = [
+            f"SELECT {columns} FROM parquet.`{path}`"
+            for path in (fs.makeQualified(stored).toString(), self.latest_path(f"{name}_added"))
+        ]
+        full = f"{DATABASE}.`{name}`"
+        if self.spark.catalog.tableExists(full) and self.spark.catalog.getTable(full).tableType != "VIEW":
+            self.spark.sql(f"DROP TABLE {full}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {full} AS {' UNION ALL '.join(scans)}")
+
     def register(self, name: str, path: str) -> None:
         """Point the store's catalog table ``name`` at ``path`` (an external Parquet table)."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")

@@ -107,3 +107,21 @@ def rating_edges(ratings: DataFrame, line_col: str = "line") -> DataFrame:
     """
     e = read_edges(ratings, line_col, "user_id", "product_id")
     return e.where(F.col("user_id").rlike(USER_ID_PATTERN) & F.col("product_id").rlike(PRODUCT_ID_PATTERN))
+
+
+def timed_rating_edges(ratings: DataFrame, before: int, line_col: str = "line") -> DataFrame:
+    """``(user_id, product_id, old)`` from rating lines of four fields: user, product, stars and unix seconds.
+
+    An edge is old when one of its lines is older than ``before``.
+    """
+    parts = split_single_space(line_col)
+    return (
+        ratings.where(F.size(parts) == 4)
+        .select(F.get(parts, 0).alias("user_id"), F.get(parts, 1).alias("product_id"), F.get(parts, 3).alias("seconds"))
+        .where(
+            F.col("user_id").rlike(USER_ID_PATTERN) & F.col("product_id").rlike(PRODUCT_ID_PATTERN)
+            & F.col("seconds").rlike(r"^\d+\z")
+        )
+        .groupBy("user_id", "product_id")
+        .agg(F.coalesce(F.bool_or(F.col("seconds").try_cast("long") < before), F.lit(False)).alias("old"))
+    )
