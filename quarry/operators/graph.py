@@ -17,7 +17,6 @@ an object it holds itself is not a deadlock).
 
 from __future__ import annotations
 
-import posixpath
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -75,64 +74,41 @@ def greedy_matching(
     ``start`` holds pairs matched earlier; all are kept, as round 0.
 
     Returns ``(user, product, round)``. With ``state_path`` each round's new
-    edges are written to ``<state_path>/round=<r>`` before the next starts; a
-    run stopped part way (or limited by ``max_rounds``) resumes from the last
-    written round. Without it, rounds are checkpointed only.
+    pairs are written there before the next round starts; a run stopped part way
+    (or limited by ``max_rounds``) resumes after the last round written in full.
+    Without it, rounds are checkpointed only.
     """
-    from quarry.sources.store import list_dirs, path_exists
+    from quarry.sources.store import TableStore
 
     spark = edges.sparkSession
     edges = edges.select(user, product).distinct()
-    done_rounds: list[int] = []
-    if state_path:
-        done_rounds = sorted(
-            int(d.split("=")[1])
-            for d in list_dirs(spark, state_path)
-            if d.startswith("round=") and path_exists(spark, posixpath.join(state_path, d, "_SUCCESS"))
-        )
-    matched = None
-    if done_rounds:
-        paths = [posixpath.join(state_path, f"round={r}") for r in done_rounds]
-        matched = spark.read.option("basePath", state_path).parquet(*paths).select(
-            user, product, F.col("round").cast("int")
-        )
-    schema_empty = edges.limit(0).select(user, product, F.lit(0).alias("round"))
+    store = TableStore(spark, state_path) if state_path else None
+    done = store.paths_before("rounds", 1 << 62) if store else []
+    # The last round of a finished run is the one that added nothing.
+    finished = bool(done) and spark.read.parquet(done[-1]).isEmpty()
+
+    acc = edges.limit(0).select(user, product, F.lit(0).alias("round"))
     if start is not None:
-        stored = start.select(user, product, F.lit(0).alias("round"))
-        matched = stored if matched is None else stored.unionByName(matched)
-    acc = matched if matched is not None else schema_empty
-    remaining = edges
-    if matched is not None:
-        remaining = remaining.join(matched.select(user), user, "left_anti").join(
-            matched.select(product), product, "left_anti"
-        )
-    remaining = _cut(remaining)
-    finished = state_path is not None and path_exists(spark, posixpath.join(state_path, "_FINISHED"))
-    r = (done_rounds[-1] if done_rounds else 0) + 1
-    rounds_run = 0
-    while not finished:
-        if max_rounds is not None and rounds_run >= max_rounds:
-            break
-        new = matching_round(remaining, user, product).withColumn("round", F.lit(r).cast("int"))
-        if state_path:
-            path = posixpath.join(state_path, f"round={r}")
-            new.write.mode("errorifexists").parquet(path)
-            new = spark.read.parquet(path).select(user, product, F.lit(r).cast("int").alias("round"))
-        else:
-            new = _cut(new)
-        if new.limit(1).count() == 0:
-            if state_path:
-                spark.createDataFrame([(r,)], "last_round int").write.mode("errorifexists").parquet(
-                    posixpath.join(state_path, "_FINISHED")
-                )
-            break
-        acc = acc.unionByName(new)
-        remaining = _cut(
-            remaining.join(new.select(user), user, "left_anti").join(new.select(product), product, "left_anti")
-        )
+        acc = acc.unionByName(start.select(user, product, F.lit(0).alias("round")))
+    if done:
+        acc = acc.unionByName(spark.read.parquet(*done))
+    remaining = _cut(_free_edges(edges, acc, user, product))
+    r = len(done) + 1
+    last = r + max_rounds if max_rounds is not None else None
+    while not finished and r != last:
+        new = matching_round(remaining, user, product).select(user, product, F.lit(r).alias("round"))
+        new = store.write_version(new, "rounds", key=r) if store else _cut(new)
+        finished = new.isEmpty()
+        if not finished:
+            acc = acc.unionByName(new)
+            remaining = _cut(_free_edges(remaining, new, user, product))
         r += 1
-        rounds_run += 1
-    return acc.select(user, product, F.col("round").cast("int"))
+    return acc
+
+
+def _free_edges(edges: DataFrame, matched: DataFrame, user: str, product: str) -> DataFrame:
+    """Edges between users and products that are both unmatched."""
+    return edges.join(matched.select(user), user, "left_anti").join(matched.select(product), product, "left_anti")
 
 
 def frequent_pairs(edges: DataFrame, user: str = "user_id", product: str = "product_id",

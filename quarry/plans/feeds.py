@@ -12,8 +12,11 @@ from quarry.operators import changes, ingest, travel
 from quarry.operators.ordered import late_changes
 from quarry.operators.quality import delete_with_references
 from quarry.session import materialize
-from quarry.sources.store import TableStore
+from quarry.sources.store import TableStore, create_table_as, inputs_key, resumable_run
 from quarry.sources.tables import Tables, table_path
+from quarry.streaming import flights_taken as counting
+from quarry.streaming import ingest as ingesting
+from quarry.streaming.sources import read_table_stream
 
 RECENT_AS_OF = dt.datetime(2015, 6, 30, tzinfo=dt.timezone.utc)
 RECENT_DAYS = 7
@@ -177,20 +180,26 @@ def _names(customers: DataFrame) -> DataFrame:
     return travel.customers_once(customers).select("customerid", rtrim_blanks("name").alias("customername"))
 
 
+def _stored_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Trip counts before the change feed, counted once for each state of the two tables behind them."""
+    t = Tables(spark, root)
+    key = inputs_key(spark, [table_path(root, "customers"), table_path(root, "flewon")])
+    counts = travel.per_customer_flights_taken(t.customers, t.flewon)
+    return create_table_as(spark, counts, f"{FLIGHTS_TAKEN}_{key}", mode="if_not_exists")
+
+
 def maintain_flights_taken(spark: SparkSession, root: str) -> DataFrame:
     """Bring the stored trip counts up to date with the change feed.
 
-    The stored table is (re)built from the trip table the feed applies to,
-    then only the customers touched by changes are adjusted, and the result
-    replaces the stored version.
+    Only the customers touched by changes are adjusted, and the result is
+    published as the current counts. The stored counts are built anew only when
+    the customer or trip table has changed.
     """
     t = Tables(spark, root)
-    store = TableStore(spark)
-    stored = store.write_version(travel.per_customer_flights_taken(t.customers, t.flewon), FLIGHTS_TAKEN)
     last = changes.last_changes(t.flewon_changes)
     deltas = changes.presence_deltas(t.flewon, last)
-    updated = changes.maintain_counts(stored, deltas, _names(t.customers))
-    return store.write_version(updated, FLIGHTS_TAKEN)
+    updated = changes.maintain_counts(_stored_counts(spark, root), deltas, _names(t.customers))
+    return TableStore(spark).write_version(updated, FLIGHTS_TAKEN)
 
 
 MAINTAIN_FLIGHTS_TAKEN_SQL = (
@@ -222,47 +231,42 @@ WHERE customerid NOT IN (SELECT customerid FROM customers WHERE frequentflieron
 # ---------------------------------------------------------------- streams
 
 
-def stream_flights_taken(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+def stream_flights_taken(spark: SparkSession, root: str) -> DataFrame:
     """Keep trip counts current while the change feed is read as a stream; publish the counts.
 
-    ``run_id`` names the run's state and checkpoint folders: reusing it
-    resumes a stopped run where it left off.
+    A run that was stopped goes on where it left off at the next call.
     """
-    import uuid
-
-    from quarry.session import state_dir
-    from quarry.streaming import flights_taken as stream
-    from quarry.streaming.sources import read_table_stream
-
-    base = state_dir(spark, "stream_flights_taken", run_id or uuid.uuid4().hex)
     t = Tables(spark, root)
-    query = stream.run(
-        spark, read_table_stream(spark, root, "flewon_changes"), t.customers, t.flewon,
-        f"{base}/tables", f"{base}/checkpoint",
-    )
-    query.awaitTermination()
-    return TableStore(spark).write_version(stream.current_counts(spark, f"{base}/tables"), FLIGHTS_TAKEN)
+    with resumable_run(spark, "stream_flights_taken", [table_path(root, n) for n in ("customers", "flewon")]) as state:
+        counting.run(
+            spark, read_table_stream(spark, root, "flewon_changes"), t.customers, t.flewon,
+            f"{state}/tables", f"{state}/checkpoint", stored_counts=_stored_counts(spark, root),
+        ).awaitTermination()
+        return TableStore(spark).write_version(counting.current_counts(spark, f"{state}/tables"), FLIGHTS_TAKEN)
 
 
 STREAM_FLIGHTS_TAKEN_SQL = MAINTAIN_FLIGHTS_TAKEN_SQL
 
 
-def stream_ingest_messages(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """Ingest the message feed as a stream; returns every message's outcome."""
-    import uuid
-
-    from quarry.session import state_dir
-    from quarry.streaming import ingest as stream
-    from quarry.streaming.sources import read_table_stream
+def stream_ingest_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the message feed as a stream; returns every message's outcome.
 
-    base = state_dir(spark, "stream_ingest_messages", run_id or uuid.uuid4().hex)
+    The customers and trips it added are published together with the stored
+    ones. A run that was stopped goes on where it left off at the next call.
+    """
     t = Tables(spark, root)
-    query = stream.run(
-        spark, read_table_stream(spark, root, "messages"), t.customers, t.airlines, t.flewon,
-        f"{base}/tables", f"{base}/checkpoint",
-    )
-    query.awaitTermination()
-    return stream.outcomes(spark, f"{base}/tables")
+    bases = [table_path(root, n) for n in ("customers", "airlines", "flewon")]
+    with resumable_run(spark, "stream_ingest_messages", bases) as state:
+        tables = f"{state}/tables"
+        ingesting.run(
+            spark, read_table_stream(spark, root, "messages"), t.customers, t.airlines, t.flewon,
+            tables, f"{state}/checkpoint",
+        ).awaitTermination()
+        for name, added in (("customers", "added_customers"), ("flewon", "added_trips")):
+            rows = ingesting.rows(spark, tables, added)
+            if rows is not None:
+                TableStore(spark).append(table_path(root, name), rows.drop("source_msg_id"), f"{name}_streamed")
+        return ingesting.outcomes(spark, tables)
 
 
 def customer_name_conflicts(spark: SparkSession, root: str) -> DataFrame:

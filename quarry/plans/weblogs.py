@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from quarry.operators import graph, ordered, text
 from quarry.session import materialize
 from quarry.sources import text as parsers
-from quarry.sources.store import TableStore
-from quarry.sources.tables import Tables
+from quarry.sources.store import TableStore, resumable_run
+from quarry.sources.tables import Tables, table_path
 
 DIVISION_DATES = [dt.date(2016, 3, 1), dt.date(2016, 3, 2), dt.date(2016, 3, 3)]
 DAY1, DAY2 = dt.date(2016, 3, 1), dt.date(2016, 3, 2)
@@ -209,12 +209,10 @@ SELECT min(user_id) AS user_id, product_id FROM pick GROUP BY product_id
 )
 
 
-def greedy_matching(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
-    """Matching rounds until none adds an edge; each round is persisted so a stopped run resumes."""
-    from quarry.session import state_dir
-
-    state = state_dir(spark, "greedy_matching", run_id) if run_id else None
-    return graph.greedy_matching(parsers.rating_edges(Tables(spark, root).ratings), state_path=state)
+def greedy_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Matching rounds until none adds an edge; each round is stored, so a stopped run resumes at the next call."""
+    with resumable_run(spark, "greedy_matching", [table_path(root, "ratings")]) as state:
+        return graph.greedy_matching(parsers.rating_edges(Tables(spark, root).ratings), state_path=state)
 
 
 #: Ratings older than this many unix seconds belong to the stored matching.

@@ -11,13 +11,16 @@ operator of the storage.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.session import store_dir
+from quarry.session import state_dir, store_dir
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -44,6 +47,33 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def inputs_key(spark: SparkSession, paths: list[str]) -> str:
+    """A name for the present state of some inputs: it changes when files are added, removed or rewritten."""
+    marks = []
+    for path in paths:
+        fs, p = _fs_and_path(spark, path)
+        size = fs.getContentSummary(p)
+        marks.append((fs.makeQualified(p).toString(), size.getLength(), size.getFileCount(),
+                      fs.getFileStatus(p).getModificationTime()))
+    return hashlib.sha256(repr(marks).encode()).hexdigest()[:16]
+
+
+@contextmanager
+def resumable_run(spark: SparkSession, job: str, inputs: list[str]) -> Iterator[str]:
+    """State folder for one run of ``job``.
+
+    It is that of the newest run cut off on the same unchanged inputs, else a
+    new one. A run that ends well is marked finished and never picked up again.
+    Runs of one job on the same inputs must not overlap.
+    """
+    home = state_dir(spark, job, inputs_key(spark, inputs))
+    cut_off = [r for r in list_dirs(spark, home) if not path_exists(spark, posixpath.join(home, r, "_FINISHED"))]
+    run = posixpath.join(home, cut_off[-1] if cut_off else f"{time.time_ns():020d}")
+    yield run
+    fs, marker = _fs_and_path(spark, posixpath.join(run, "_FINISHED"))
+    fs.create(marker).close()
+
+
 #: Catalog database whose tables point at the newest versions.
 DATABASE = "quarry_store"
 

@@ -43,9 +43,12 @@ def run(
     state_root: str,
     checkpoint: str,
     trigger_once: bool = True,
+    stored_counts: DataFrame | None = None,
 ):
     """Start (or resume) the stream; returns the ``StreamingQuery``.
 
+    The counts start from ``stored_counts``, or are counted from ``flewon``.
+
     ``state_root`` holds the versioned state and count tables, ``checkpoint``
     the stream's own progress. With ``trigger_once`` the query processes all
     available input and stops.
@@ -53,7 +56,9 @@ def run(
     store = TableStore(spark, state_root)
     names = travel.customers_once(customers).select("customerid", rtrim_blanks("name").alias("customername"))
     if store.read_before("counts", 1) is None:
-        store.write_version(travel.per_customer_flights_taken(customers, flewon), "counts", key=0)
+        if stored_counts is None:
+            stored_counts = travel.per_customer_flights_taken(customers, flewon)
+        store.write_version(stored_counts, "counts", key=0)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         key = batch_id + 1

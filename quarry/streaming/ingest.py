@@ -57,10 +57,15 @@ def run(
     return writer.start()
 
 
+def rows(spark: SparkSession, state_root: str, name: str) -> DataFrame | None:
+    """All rows written so far under ``name`` (``outcomes``, ``added_customers``, ``added_trips``, ``rejects``)."""
+    paths = TableStore(spark, state_root).paths_before(name, 1 << 62)
+    return spark.read.parquet(*paths) if paths else None
+
+
 def outcomes(spark: SparkSession, state_root: str) -> DataFrame:
     """Every message's outcome so far: ``msg_id, outcome, reason``."""
-    store = TableStore(spark, state_root)
-    paths = [p for p in store.paths_before("outcomes", 1 << 62)]
-    if not paths:
+    found = rows(spark, state_root, "outcomes")
+    if found is None:
         return spark.createDataFrame([], "msg_id bigint, outcome string, reason string")
-    return spark.read.parquet(*paths).select("msg_id", "outcome", "reason")
+    return found.select("msg_id", "outcome", "reason")
