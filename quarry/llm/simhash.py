@@ -118,11 +118,13 @@ def _linker(n_keys: int, max_bits: int, bucket: int):
 
     A pair is first held to its chain: the keyed segment within its own budget
     of half the bits, then both segments within the whole. Runs longer than
-    ``bucket`` are passed on as rows marked ``crowded``.
+    ``bucket`` are passed on as rows marked ``crowded``, all of them, however
+    many batches a run spans.
     """
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
+        overflowed: np.ndarray | None = None  # key of a crowded run that may go on in the next batch
 
         def output(a, b, side, key, crowded) -> pa.RecordBatch:
             n = len(a)
@@ -132,11 +134,14 @@ def _linker(n_keys: int, max_bits: int, bucket: int):
             )
 
         def runs(table: np.ndarray, final: bool) -> Iterator[pa.RecordBatch]:
-            nonlocal held
+            nonlocal held, overflowed
             same = (table[1:, :n_keys] == table[:-1, :n_keys]).all(1)
-            if not final and len(table) and len(table) - 1 - int(np.flatnonzero(~same)[-1] if (~same).any() else -1) <= bucket:
+            if not final and len(table):
                 cut = int(np.flatnonzero(~same)[-1]) + 1 if (~same).any() else 0
-                held, table, same = [table[cut:]], table[:cut], same[: max(cut - 1, 0)]
+                if len(table) - cut > bucket:
+                    overflowed = table[-1, :n_keys]
+                else:
+                    held, table, same = [table[cut:]], table[:cut], same[: max(cut - 1, 0)]
             pair = same.copy()
             pair[1:] &= ~same[:-1]
             pair[:-1] &= ~same[1:]
@@ -157,6 +162,14 @@ def _linker(n_keys: int, max_bits: int, bucket: int):
 
         for batch in batches:
             rows = np.column_stack([c.to_numpy().astype(np.int64) for c in batch.columns])
+            if overflowed is not None and len(rows):
+                more = int((rows[:, :n_keys] == overflowed).all(1).sum())
+                if more:
+                    members = np.unique(rows[:more, -1]).view(np.uint64)
+                    yield output(members, members, rows[0, 0], rows[0, 1], True)
+                if more == len(rows):
+                    continue
+                rows, overflowed = rows[more:], None
             table, held = np.concatenate([*held, rows]), []
             yield from runs(table, final=False)
         if held:

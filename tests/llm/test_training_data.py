@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -141,6 +142,17 @@ def test_near_links_join_what_all_pairs_join(spark, bucket):
     assert partition(lambda p: got.get(p, p)) == partition(lambda p: expect[p & (1 << 64) - 1])
 
 
+def test_a_crowded_key_stays_crowded_over_all_its_batches():
+    rows = [(0, 7, i) for i in range(45)] + [(0, 8, 1 << 20), (0, 8, 1 << 21), (0, 8, 1 << 22)]
+    batches = [
+        pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[at : at + 10], strict=True), (pa.int8(), pa.int64(), pa.int64()), strict=True)], names=["side", "key", "print"])
+        for at in range(0, len(rows), 10)
+    ]
+    got = [r for b in simhash._linker(2, 4, 12)(iter(batches)) for r in b.to_pylist()]
+    assert sorted((r["key"], r["a"]) for r in got if r["crowded"]) == [(7, i) for i in range(45)]
+    assert {r["a"] for r in got if not r["crowded"]} | {r["b"] for r in got if not r["crowded"]} == {1 << 20, 1 << 21, 1 << 22}
+
+
 def test_fingerprints_and_survivors(spark, odd_docs):
     rows = odd_docs.select("doc_id", "text").collect()
     for r in rows:
