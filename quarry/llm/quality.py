@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.common import WORD, read_table
 
+#: Languages whose function words ``STOP_WORDS`` holds.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 #: Frequent function words of English, German, French and Spanish.
 STOP_WORDS = (
     "the of to and a in is it that was for on are as with his they be at this from or had by "
@@ -15,6 +17,9 @@ STOP_WORDS = (
     "el los las y en del se por con para como más su al lo no"
 ).split()
 
+#: Runs of anything but letters and marks of scripts other than Latin.
+NOT_OTHER_SCRIPT = r"[\x00-\x{24F}\x{1E00}-\x{1EFF}[^\p{L}\p{M}]]+"
+
 #: Measure, least and greatest value that a clean text may have (None: open).
 THRESHOLDS = (
     ("n_words", 10, None),
@@ -26,7 +31,15 @@ THRESHOLDS = (
 )
 
 
-def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def in_listed_language(docs: DataFrame, lang_col: str) -> Column:
+    """Whether a row's language code, such as ``en`` or ``en-GB``, has stop words; true if it has no code."""
+    if lang_col not in docs.columns:
+        return F.lit(True)
+    code = F.lower(F.regexp_extract(F.col("doc")[lang_col].cast("string"), "^[A-Za-z]*", 0))
+    return F.coalesce(code.isin("", "und", *STOP_WORD_LANGUAGES), F.lit(True))
+
+
+def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Counts behind the quality rules, added to each row as the struct ``measures``.
 
     ``n_repeat_words`` counts the words that lie in a window of five words
@@ -34,7 +47,10 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
     each is packed with its position into one long, the longs are sorted, and
     equal neighbours are repeats, so the cost is n log n in the words of a
     text; texts whose windows are all distinct skip the sort. ``n_dup_lines`` counts lines holding a word that equal an earlier
-    line. A null text counts as empty.
+    line. ``has_stop_words`` tells whether stop words can be expected: not in a
+    text whose ``lang_col``, if there is one, names a language without a list,
+    nor in one written mostly in another script than Latin. A null text counts
+    as empty.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     row = docs.select(F.struct("*").alias("doc"), text.alias("text"))
@@ -44,6 +60,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "words",
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
+        F.length(F.regexp_replace("text", NOT_OTHER_SCRIPT, "")).alias("n_other_script"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
@@ -52,6 +69,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.size("words").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",
+        (in_listed_language(docs, lang_col) & (2 * F.col("n_other_script") <= F.col("word_chars"))).alias("has_stop_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
@@ -77,14 +95,15 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         """aggregate(starts, named_struct('n', 0L, 'until', 0L),
            (a, p) -> named_struct('n', a.n + p + 5 - greatest(a.until, p), 'until', p + 5), a -> a.n)"""
     )
-    names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words")
+    names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "has_stop_words")
     return row.select("doc", F.struct(*names, repeated.alias("n_repeat_words")).alias("measures"))
 
 
 def rules(thresholds=THRESHOLDS) -> Column:
     """The threshold table as one boolean expression over ``measures``.
 
-    A ratio with an empty denominator is zero, so it never divides by zero.
+    A ratio with an empty denominator is zero, so it never divides by zero. The
+    share of stop words is null, and passes, where none can be expected.
     """
     m = F.col("measures")
     ratio = lambda a, b: F.coalesce(F.try_divide(m[a].cast("double"), m[b]), F.lit(0.0))
@@ -92,16 +111,16 @@ def rules(thresholds=THRESHOLDS) -> Column:
         "n_words": m["n_words"],
         "mean_word_length": ratio("word_chars", "n_words"),
         "symbol_ratio": ratio("n_symbols", "word_chars"),
-        "stop_word_ratio": ratio("n_stop_words", "n_words"),
+        "stop_word_ratio": F.when(m["has_stop_words"], ratio("n_stop_words", "n_words")),
         "dup_line_ratio": ratio("n_dup_lines", "n_lines"),
         "repeat_word_ratio": ratio("n_repeat_words", "n_words"),
     }
     passed = F.lit(True)
     for name, least, most in thresholds:
         if least is not None:
-            passed = passed & (values[name] >= least)
+            passed = passed & F.coalesce(values[name] >= least, F.lit(True))
         if most is not None:
-            passed = passed & (values[name] <= most)
+            passed = passed & F.coalesce(values[name] <= most, F.lit(True))
     return passed
 
 
@@ -119,7 +138,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of every document; null and empty texts fail."""
     m = F.col("measures")
     failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     return measure(docs).select(
         "doc.doc_id",
         *[m[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],

@@ -260,6 +260,20 @@ def test_quality_counts_equal_plain_python(spark, odd_docs):
         assert (m.n_symbols, m.n_dup_lines, m.n_repeat_words) == (sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(covered))
 
 
+def test_clean_text_passes_in_languages_without_stop_words(spark):
+    russian = "Утром старый рыбак вышел к реке, проверил сети и медленно поплыл домой через густой туман"
+    greek = "Το πρωί ο γέρος ψαράς κατέβηκε στο ποτάμι, κοίταξε τα δίχτυα του και γύρισε αργά στο σπίτι"
+    finnish = "Vanha kalastaja lähti aamulla joelle, tarkisti verkkonsa ja souti hitaasti kotiin sakean sumun läpi"
+    english = "In the morning the old fisherman went to the river and looked at his nets before rowing home"
+    junk = "buy cheap shoes boots sandals sneakers heels loafers slippers clogs wedges pumps"
+    numbers = " ".join(str(n) for n in range(1000, 1030))
+    kept = [(russian, "ru"), (russian, None), (russian, "en"), (greek, "el"), (finnish, "fi"), (english, "en"), (english, None)]
+    gone = [(junk, "en"), (junk, "en-GB"), (junk, None), (numbers, None), (numbers, "de"), (" ".join(russian.split()[:5]), "ru")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(kept + gone)], "doc_id int, text string, lang string")
+    assert {r.doc_id for r in quality.keep_clean(docs).collect()} == set(range(len(kept)))
+    assert {r.text for r in quality.keep_clean(docs.select("text")).collect()} == {russian, greek, english}
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rng = random.Random(11)
     rows = [(i, 5 if i % 3 else rng.randint(1, 400), "same" if i % 3 else str(i)) for i in range(6000)] + [(None, 5, "same")] * 500
