@@ -41,11 +41,12 @@ def flight(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator, land:
 
     Three open units at a time move along the direction in which neither the
     sum of probabilities nor the expected size changes, as far as one of them
-    reaches 0 or 1; which end is drawn so that each keeps its probability. Up
-    to two units stay open. With ``land`` they are settled too: first against
+    reaches 0 or 1; which end is drawn so that each keeps its probability.
+    Probabilities within ``NEAR`` of 0 or 1 are settled there at once. Up to
+    two units stay open. With ``land`` they are settled too: first against
     each other at a constant count, then the last one by a draw.
     """
-    p, x = chance.tolist(), size.tolist()
+    p, x = np.where(chance <= NEAR, 0.0, np.where(chance >= 1 - NEAR, 1.0, chance)).tolist(), size.tolist()
     draws = iter(rng.random(len(p) + 3).tolist())
     held: list[int] = []
 
@@ -65,7 +66,7 @@ def flight(chance: np.ndarray, size: np.ndarray, rng: np.random.Generator, land:
         return still
 
     for i in range(len(p)):
-        if NEAR < p[i] < 1 - NEAR:
+        if 0 < p[i] < 1:
             held.append(i)
         if len(held) == 3:
             a, b, c = (x[j] for j in held)

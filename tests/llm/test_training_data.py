@@ -55,6 +55,14 @@ def test_source_targets_share_what_small_sources_cannot_give():
     assert mixing.source_targets({"a": 0}, {"a": 1}) == {"a": 0}
 
 
+def test_mix_keeps_sources_whose_rate_is_a_rounding_error_above_one(spark):
+    sizes = next(s for s in ({"a": a, "b": b, "c": 31} for a in range(1, 99) for b in range(1, 99)) if mixing.source_targets(s, {k: n / sum(s.values()) for k, n in s.items()})["a"] / s["a"] == 1.0000000000000002)
+    docs = spark.createDataFrame([(f"{k}{i}", k, 1) for k, n in sizes.items() for i in range(n)], "doc_id string, source string, size long")
+    weights = {k: n / sum(sizes.values()) for k, n in sizes.items()}
+    got = mixing.mix(docs, F.col("size"), weights=weights).select("doc.source", "copies").collect()
+    assert Counter(r.source for r in got) == sizes and {r.copies for r in got} == {1}
+
+
 def test_flight_keeps_totals_and_probabilities():
     rng = np.random.default_rng(5)
     p, x = rng.random(400), rng.integers(0, 90, 400)
