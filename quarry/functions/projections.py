@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +37,21 @@ def date_parts(df: DataFrame, column: str) -> DataFrame:
 
 
 def parse_dates(df: DataFrame, column: str, fmt: str = "yyyy-MM-dd", name: str | None = None) -> DataFrame:
-    """Text to date; text not in the format, or an impossible date, gives NULL.
+    """Text to date, or to timestamp if the format has a time of day.
+
+    Text not in the format, or an impossible date or time, gives NULL. The new
+    column is named ``<column>_date`` by default, for timestamps too.
 
     Month is ``MM`` and minute ``mm``: a pattern written ``yyyy-mm-dd`` would
     read minutes and silently give January.
     """
     name = name or f"{column}_date"
-    parsed = strict_iso_date(column) if fmt == "yyyy-MM-dd" else F.try_to_date(F.col(column), fmt)
+    if fmt == "yyyy-MM-dd":
+        parsed = strict_iso_date(column)
+    elif re.search("[ahHkKmsS]", re.sub("'[^']*'", "", fmt)):
+        parsed = F.try_to_timestamp(F.col(column), F.lit(fmt))
+    else:
+        parsed = F.try_to_date(F.col(column), fmt)
     return df.withColumn(name, parsed)
 
 

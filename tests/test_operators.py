@@ -394,3 +394,11 @@ def test_apply_transfers_conserves_the_total(spark):
     out = {r.id: (r.old_balance, r.new_balance) for r in changes.apply_transfers(balances, transfers).collect()}
     assert out == {"a": (10, 7), "b": (5, 6), "c": (0, 0), "z": (0, 2)}
     assert sum(v[0] for v in out.values()) == sum(v[1] for v in out.values())
+
+
+def test_formats_with_a_time_give_timestamps(spark):
+    d = spark.createDataFrame([("2015-02-28 13:45:10",), ("2015-02-30 13:45:10",), ("2015-02-28",), (None,)], "d string")
+    got = projections.parse_dates(d, "d", "yyyy-MM-dd HH:mm:ss")
+    assert dict(got.dtypes)["d_date"] == "timestamp"
+    assert [r.t for r in got.selectExpr("string(d_date) AS t").collect()] == ["2015-02-28 13:45:10", None, None, None]
+    assert dict(projections.parse_dates(d, "d", "'Heard' dd/MM/yyyy").dtypes)["d_date"] == "date"
