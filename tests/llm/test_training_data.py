@@ -230,6 +230,13 @@ def test_url_rules_and_shrinkage(spark):
     assert got[5].verdict == got[500].verdict == "block" and got[1].verdict == "allow"
 
 
+def test_host_without_rules_is_blocked_through_its_domain(spark):
+    urls = [f"http://h{i}.bad.com/de/x" for i in range(20) for _ in range(20)] + [f"http://h{i}.fine.org/x" for i in range(20) for _ in range(20)]
+    pages = spark.createDataFrame([(u,) for u in [*urls, "http://new.bad.com/x", "http://new.other.net/x"]], "url string")
+    got = {r.host: (r.rule, r.verdict) for r in reputation.judge_urls(pages).where("host like 'new.%'").collect()}
+    assert got == {"new.bad.com": (None, "block"), "new.other.net": (None, "allow")}
+
+
 def test_reputation_shrinks_towards_domain_and_suffix(spark):
     rows = [(f"h{i}.a.net", i < 9) for i in range(10) for _ in range(50)] + [("new.a.net", None), ("new.b.net", None), ("one.a.net", False)]
     got = {r.host: r.mean for r in reputation.host_reputation(spark.createDataFrame(rows, "host string, good boolean")).collect()}
