@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 from collections.abc import Callable, Iterator
@@ -11,10 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.bpe import byte_characters
 from quarry.llm.common import as_bytes, read_table
 from quarry.session import materialize
 
+#: How a byte-level vocabulary splits text before it merges bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text that are aligned together; each such chunk lists its token pairs once.
 CHUNK_BYTES = 4 << 20
 #: A text is common if it makes up a thousandth of all rows, so at most a thousand texts are.
@@ -23,19 +25,17 @@ SPREAD = 256
 
 
 class Aligner:
-    """Tokens of a byte-level BPE file and of a sentence-piece model over the same bytes."""
+    """Tokens of a byte-level BPE vocabulary and of a sentence-piece model over the same bytes."""
 
-    def __init__(self, byte_vocabulary: str, piece_model: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+    def __init__(self, byte_ranks: str, piece_model: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.byte_level = Tokenizer.from_file(byte_vocabulary)
-        self.byte_level.encode_special_tokens = True
+        with open(byte_ranks, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.byte_level = Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.pieces = SentencePieceProcessor(model_file=piece_model)
-        byte_of = {c: b for b, c in enumerate(byte_characters())}
-        size = self.byte_level.get_vocab_size()
-        self.a_bytes = [bytes([byte_of[c] for c in self.byte_level.id_to_token(i)]) for i in range(size)]
+        self.a_bytes = sorted(ranks, key=ranks.get)
         names = [(i, self.pieces.id_to_piece(i)) for i in range(self.pieces.vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in names]
         self.a_length, self.b_length = (np.array([len(t) for t in names]) for names in (self.a_bytes, self.b_bytes))
@@ -51,7 +51,7 @@ class Aligner:
         ids, counts = ([], []), ([], [])
         for text in texts:
             plain = text.decode()
-            a = self.byte_level.encode_batch_fast([" " + plain], add_special_tokens=False)[0].ids if text else []
+            a = self.byte_level.encode_ordinary(" " + plain) if text else []
             b = self.pieces.encode(plain) if text else []
             spelled = b" " + text
             if b"".join([self.a_bytes[i] for i in a]) != spelled or b"".join([self.b_bytes[i] for i in b]) != spelled:
@@ -103,14 +103,14 @@ MEASURES = "n_a long, n_b long, n_groups long, n_links long, groups string"
 ROWS = f"kind string, chunk long, text_key binary, copies long, {MEASURES}, links binary, times binary, pairs array<long>, pair_copies array<long>"
 
 
-def _aligned(byte_vocabulary: str, piece_model: str, show: Callable[[bytes], str]):
+def _aligned(byte_ranks: str, piece_model: str, show: Callable[[bytes], str]):
     """Function from (key, text, copies) to a row for each text and one for each chunk's token pairs."""
     texts_of = ["n_a", "n_b", "n_groups", "n_links"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        aligner, chunk = Aligner(byte_vocabulary, piece_model), TaskContext.get().partitionId() << 32
+        aligner, chunk = Aligner(byte_ranks, piece_model), TaskContext.get().partitionId() << 32
         for batch in batches:
             keys, texts, copies = batch.column(0).to_pylist(), as_bytes(batch.column(1)), batch.column(2).to_numpy()
             place = np.cumsum([0, *[len(t) for t in texts]]) // CHUNK_BYTES
@@ -159,13 +159,13 @@ def _rated(texts: pa.Table, pairs: pa.Table) -> pa.Table:
 
 
 def align_texts(
-    docs: DataFrame, byte_vocabulary: str, piece_model: str, show: Callable[[bytes], str] = bytes.decode, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, byte_ranks: str, piece_model: str, show: Callable[[bytes], str] = bytes.decode, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Alignment of each text's byte-level BPE tokens with its sentence pieces.
 
     Equal texts are brought together by a shuffle on the whole text, encoded and
-    aligned once, and counted as often as they occur. ``byte_vocabulary`` and
-    ``piece_model`` are files that every worker can read.
+    aligned once, and counted as often as they occur. ``byte_ranks``, a
+    file of tokens and ranks, and ``piece_model`` must be readable by every worker.
 
     Returns the id; ``n_a`` and ``n_b`` tokens; ``n_groups``, the stretches
     between offsets where tokens of both sides end; ``n_links``, the pairs of
@@ -180,7 +180,7 @@ def align_texts(
     key = F.unhex(F.sha2("text", 256))
     texts = read.where("text <> ''").groupBy("text").agg(F.count("*").alias("copies")).select(key.alias("text_key"), "text", "copies")
     shown = lambda groups: show(groups) if groups else ""
-    aligned = materialize(texts.mapInArrow(_aligned(byte_vocabulary, piece_model, shown), ROWS), "aligned", partition_by="kind", compression="zstd")
+    aligned = materialize(texts.mapInArrow(_aligned(byte_ranks, piece_model, shown), ROWS), "aligned", partition_by="kind", compression="zstd")
 
     rows = aligned.where("kind = 'text'")
     listed = aligned.where("kind = 'pairs'").select(F.col("chunk").alias("of"), F.explode("pairs").alias("pair")).join(pair_counts(aligned), "pair")
@@ -202,9 +202,9 @@ def align_texts(
 def document_alignments(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Measures of every document's alignment, its groups as a SHA-256 digest.
 
-    ``folder`` holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; by default ``TOKENIZER_DIR`` names it.
+    ``folder`` holds ``byte_bpe_50k.tiktoken`` and ``piece_bpe_32k.model``; by default ``TOKENIZER_DIR`` names it.
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
     digest = lambda groups: hashlib.sha256(groups).hexdigest()
-    files = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    files = os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model")
     return align_texts(read_table(spark, root, "documents"), *files, digest).withColumnRenamed("groups", "groups_sha256")

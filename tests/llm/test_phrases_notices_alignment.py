@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import alignment, licenses, phrases
+from quarry.llm.bpe import byte_characters
 
 DOCS = "doc_id long, text string, lang string"
 ODD = [None, "", " \n\t ", ".;!", "A a\x0ba A", "日本語。 ñandú É é 🎉", "x" * 70_000, "same text", "same text", "same text"]
@@ -107,16 +108,17 @@ def test_notices_in_very_long_texts_keep_their_place(monkeypatch):
 
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
-FILES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
+VOCABULARY = os.path.join(FOLDER, "byte_bpe_50k.json")
+FILES = os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), os.path.join(FOLDER, "piece_bpe_32k.model")
 
 
 def plain_alignment(texts):
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
 
-    left, right = Tokenizer.from_file(FILES[0]), SentencePieceProcessor(model_file=FILES[1])
+    left, right = Tokenizer.from_file(VOCABULARY), SentencePieceProcessor(model_file=FILES[1])
     left.encode_special_tokens = True
-    byte_of = {c: b for b, c in enumerate(alignment.byte_characters())}
+    byte_of = {c: b for b, c in enumerate(byte_characters())}
     rows, counts = [], Counter()
     for text in texts:
         a = [(i, bytes(byte_of[c] for c in left.id_to_token(i))) for i in left.encode(" " + text, add_special_tokens=False).ids] if text else []
