@@ -73,11 +73,34 @@ def theta_join(left: DataFrame, right: DataFrame, condition: Column, how: str =
     """Join on an arbitrary condition such as ``a < b`` or ``a + b = 40``.
 
     With no equality in the condition Spark must compare all pairs; keep the
-    smaller side small (Spark broadcasts it when its size allows).
+    smaller side small (Spark broadcasts it when its size allows), or use
+    :func:`interval_join` where the condition asks what lies within a span.
     """
     return left.join(right, condition, how)
 
 
+def interval_join(points: DataFrame, spans: DataFrame, point: str, start: str, end: str) -> DataFrame:
+    """Rows of ``points`` with the rows of ``spans`` whose ``start <= point < end``; whole numbers.
+
+    Such a condition holds no equality, so Spark would compare all pairs. Here
+    spans of similar length share a level, on which time is cut into bins as
+    wide as the longest of them: a span touches two bins at most, a point lies
+    in one, and they meet by an equality on level and bin. A NULL or empty span
+    holds no point. Column names of both sides must differ.
+    """
+    length = F.col(end) - F.col(start)
+    level = F.length(F.bin(length - 1))  # the least power of two that is no shorter than the span
+    bin_of = lambda value, level: F.call_function("shiftright", value.cast("long"), level)
+    placed = spans.where(length > 0).withColumn("__level", level)
+    levels = F.array_sort(F.collect_set("__level"))  # at most 64, as lengths are 64-bit numbers
+    used = placed.agg(levels).scalar()
+    first, last = bin_of(F.col(start), F.col("__level")), bin_of(F.col(end) - 1, F.col("__level"))
+    binned = placed.withColumn("__bin", F.explode(F.array_distinct(F.array(first, last))))
+    asked = points.withColumn("__level", F.explode(used)).withColumn("__bin", bin_of(F.col(point), F.col("__level")))
+    within = (F.col(start) <= F.col(point)) & (F.col(point) < F.col(end))
+    return asked.join(binned, ["__level", "__bin"]).where(within).drop("__level", "__bin")
+
+
 def cross_join(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
     """All pairs, columns qualified by relation name (quadratic by definition)."""
     return qualify(left, left_name).crossJoin(qualify(right, right_name))

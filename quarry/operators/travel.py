@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalar import hms_seconds, rtrim_blanks, same_day_of_year, truth_value
 from quarry.operators import aggregates as agg
+from quarry.operators.joins import interval_join
 
 TRIP_KEY = ["flightid", "customerid", "flightdate"]
 
@@ -180,7 +181,12 @@ def _all_dates(flewon: DataFrame):
 
 
 def empty_flights(flights: DataFrame, flewon: DataFrame) -> DataFrame:
-    """Every (flight, date) over the trip dates on which the flight carried nobody.
+    """Every (flight, date) over the trip dates on which the flight carried nobody, in that order."""
+    return _empty_days(flights, flewon).orderBy("flightid", "flightdate")
+
+
+def _empty_days(flights: DataFrame, flewon: DataFrame) -> DataFrame:
+    """The rows of :func:`empty_flights` in any order.
 
     Per flight, the set of dates it was flown (bounded by the calendar) is
     subtracted from the set of all dates; no flight-by-date product is built
@@ -189,20 +195,51 @@ def empty_flights(flights: DataFrame, flewon: DataFrame) -> DataFrame:
     flown = flewon.groupBy("flightid").agg(F.collect_set("flightdate").alias("__flown"))
     per_flight = flights.select("flightid").join(flown, "flightid", "left")
     missing = F.array_except(_all_dates(flewon), F.coalesce(F.col("__flown"), F.array().cast("array<date>")))
-    return (
-        per_flight.select("flightid", F.explode(missing).alias("flightdate"))
-        .orderBy("flightid", "flightdate")
-    )
+    return per_flight.select("flightid", F.explode(missing).alias("flightdate"))
 
 
 def route_daily_load(flights: DataFrame, flewon: DataFrame) -> DataFrame:
     """Distinct passengers per flight and date, zero rows included, over the trip dates."""
     known = flewon.join(flights.select("flightid"), "flightid", "left_semi")
     loads = known.groupBy("flightid", "flightdate").agg(F.count_distinct("customerid").alias("passengers"))
-    zeros = empty_flights(flights, flewon).select("flightid", "flightdate", F.lit(0).cast("long").alias("passengers"))
+    zeros = _empty_days(flights, flewon).select("flightid", "flightdate", F.lit(0).cast("long").alias("passengers"))
     return loads.unionByName(zeros)
 
 
+def passengers_in_air(flights: DataFrame, flewon: DataFrame) -> DataFrame:
+    """For every departure, the other flights in the air at that moment and their passengers.
+
+    Which flights are up is the same every day and comes from one interval join.
+    Passengers change by day: they are a running total over the day's departures
+    and landings, so no pair of flights is repeated for each date.
+    """
+    times = flights.select("flightid", hms_seconds("local_departing_time").alias("leaves"), hms_seconds("local_arrival_time").alias("lands"))
+    others = times.select(F.col("flightid").alias("other"), F.col("leaves").alias("from"), F.col("lands").alias("until"))
+    up = interval_join(times.select("flightid", "leaves"), others, "leaves", "from", "until").where("flightid <> other")
+    n_up = up.groupBy("flightid").agg(F.count("*").alias("flights_in_air"))
+
+    loads = route_daily_load(flights, flewon).join(times, "flightid")
+    own = F.when(F.col("leaves") < F.col("lands"), F.col("passengers")).otherwise(0)
+    events = loads.select("flightid", "flightdate", F.inline(F.array(
+        F.struct(F.col("leaves").alias("at"), own.alias("change"), F.lit(True).alias("departs")),
+        F.struct(F.col("lands").alias("at"), (-own).alias("change"), F.lit(False).alias("departs")),
+    )))
+    total = F.sum("change").over(Window.partitionBy("flightdate").orderBy("at"))  # all events of the same second included
+    on_board = events.withColumn("total", total).where("departs")
+    return on_board.join(n_up, "flightid", "left").select(
+        "flightid", "flightdate", F.coalesce("flights_in_air", F.lit(0)).alias("flights_in_air"), (F.col("total") - F.col("change")).alias("passengers_in_air")
+    )
+
+
+def fellow_travelers(trips_of: DataFrame, trips_on: DataFrame) -> DataFrame:
+    """Everyone who shared a flight with the customers of ``trips_of``, by ``trips_on``, all trips of those days."""
+    flight = ["flightid", "flightdate"]
+    both = trips_of.distinct().join(trips_on.distinct().withColumnRenamed("customerid", "fellow_id"), flight)
+    return both.where("customerid <> fellow_id").groupBy("customerid", "fellow_id").agg(
+        F.count("*").alias("n_shared"), F.min("flightdate").alias("first_shared"), F.max("flightdate").alias("last_shared")
+    )
+
+
 def loyalty_mismatch(customers: DataFrame, flewon: DataFrame, flights: DataFrame, airline: str) -> DataFrame:
     """Customers whose top airline by trips (ties count) is ``airline`` but who belong to another."""
     per = (

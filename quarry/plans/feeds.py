@@ -242,7 +242,7 @@ def stream_flights_taken(spark: SparkSession, root: str) -> DataFrame:
             spark, read_table_stream(spark, root, "flewon_changes"), t.customers, t.flewon,
             f"{state}/tables", f"{state}/checkpoint", stored_counts=_stored_counts(spark, root),
         ).awaitTermination()
-        return TableStore(spark).write_version(counting.current_counts(spark, f"{state}/tables"), FLIGHTS_TAKEN)
+        return TableStore(spark).write_version(counting.current_counts(spark, f"{state}/tables", t.customers), FLIGHTS_TAKEN)
 
 
 STREAM_FLIGHTS_TAKEN_SQL = MAINTAIN_FLIGHTS_TAKEN_SQL

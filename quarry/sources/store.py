@@ -52,9 +52,11 @@ def inputs_key(spark: SparkSession, paths: list[str]) -> str:
     marks = []
     for path in paths:
         fs, p = _fs_and_path(spark, path)
-        size = fs.getContentSummary(p)
-        marks.append((fs.makeQualified(p).toString(), size.getLength(), size.getFileCount(),
-                      fs.getFileStatus(p).getModificationTime()))
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            marks.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    marks.sort()
     return hashlib.sha256(repr(marks).encode()).hexdigest()[:16]
 
 

@@ -1,18 +1,17 @@
 """Per-customer trip counts kept current while the trip change feed streams in.
 
-State lives in versioned tables, one version per micro-batch:
+State lives in two logs to which a micro-batch adds only what it changes:
 
-* ``trip_state``: the last change seen per changed trip (``struct(changed_at,
+* ``trips``: the last change seen per changed trip (``struct(changed_at,
   change_id, op)``). Taking the larger of the stored and the incoming last
   change is commutative and idempotent, so late rows and rows delivered twice
   need no watermark and no de-duplication state.
-* ``counts``: the per-customer trip counts, seeded from the stored table
-  built from the trip table before the feed.
+* ``customers``: by how much each customer's number of trips changed.
 
-Batch ``b`` reads the versions written before key ``b + 1`` and writes key
-``b + 1``; a batch that is retried after a failure finds its version already
-complete and skips the write, and Spark's checkpoint makes a restarted query
-resume at the first uncommitted batch.
+The counts are the stored table built before the feed plus those changes. Batch
+``b`` reads the logs up to batch ``b - 1``; a batch that is retried after a
+failure skips what it had already written, and Spark's checkpoint makes a
+restarted query resume at the first uncommitted batch.
 """
 
 from __future__ import annotations
@@ -22,17 +21,24 @@ from pyspark.sql import functions as F
 
 from quarry.operators import changes, travel
 from quarry.functions.scalar import rtrim_blanks
+from quarry.session import materialize
+from quarry.sources.keyed_log import KeyedLog
 from quarry.sources.store import TableStore
 
 TRIP_KEY = changes.TRIP_KEY
 
 
-def _empty_state(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [],
-        "flightid string, customerid string, flightdate date, "
-        "last struct<changed_at: timestamp, change_id: bigint, op: string>",
-    )
+def trip_log(spark: SparkSession, state_root: str, **sizes: int) -> KeyedLog:
+    """The last change of every changed trip."""
+    schema = "flightid string, customerid string, flightdate date, last struct<changed_at: timestamp, change_id: bigint, op: string>"
+    merge = lambda rows: rows.groupBy(*TRIP_KEY).agg(F.max("last").alias("last"))
+    return KeyedLog(spark, f"{state_root}/trips", schema, TRIP_KEY, merge, **sizes)
+
+
+def customer_log(spark: SparkSession, state_root: str, **sizes: int) -> KeyedLog:
+    """Changes of each customer's number of trips."""
+    merge = lambda rows: rows.groupBy("customerid").agg(F.sum("delta").alias("delta"))
+    return KeyedLog(spark, f"{state_root}/customers", "customerid string, delta bigint", ["customerid"], merge, **sizes)
 
 
 def run(
@@ -49,35 +55,33 @@ def run(
 
     The counts start from ``stored_counts``, or are counted from ``flewon``.
 
-    ``state_root`` holds the versioned state and count tables, ``checkpoint``
-    the stream's own progress. With ``trigger_once`` the query processes all
+    ``state_root`` holds the logs and the first counts, ``checkpoint`` the
+    stream's own progress. With ``trigger_once`` the query processes all
     available input and stops.
     """
     store = TableStore(spark, state_root)
-    names = travel.customers_once(customers).select("customerid", rtrim_blanks("name").alias("customername"))
     if store.read_before("counts", 1) is None:
         if stored_counts is None:
             stored_counts = travel.per_customer_flights_taken(customers, flewon)
         store.write_version(stored_counts, "counts", key=0)
+    trips, counts = trip_log(spark, state_root), customer_log(spark, state_root)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        key = batch_id + 1
-        prev_counts = store.read_before("counts", key)
-        prev_state = store.read_before("trip_state", key)
-        if prev_state is None:
-            prev_state = _empty_state(spark)
         last = changes.last_changes(batch)
-        deltas = changes.presence_deltas(flewon, last, before=prev_state)
-        kept = prev_state.join(last.select(*TRIP_KEY), TRIP_KEY, "left_anti")
-        state = kept.unionByName(deltas.select(*TRIP_KEY, "last"))
-        store.write_version(state, "trip_state", key=key)
-        store.write_version(changes.maintain_counts(prev_counts, deltas, names), "counts", key=key)
+        before = trips.merge(trips.before(batch_id).join(last.select(*TRIP_KEY), TRIP_KEY, "left_semi"))
+        deltas = materialize(changes.presence_deltas(flewon, last, before=before), "trip_changes")
+        trips.append(batch_id, deltas.select(*TRIP_KEY, "last"))
+        moved = deltas.where("delta <> 0").groupBy("customerid").agg(F.sum("delta").alias("delta"))
+        counts.append(batch_id, moved)
 
     writer = changes_stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def current_counts(spark: SparkSession, state_root: str) -> DataFrame:
-    """The newest published counts: ``customerid, customername, numflights``."""
-    return TableStore(spark, state_root).read_latest("counts").select("customerid", "customername", "numflights")
+def current_counts(spark: SparkSession, state_root: str, customers: DataFrame) -> DataFrame:
+    """The counts after all finished batches: ``customerid, customername, numflights``."""
+    names = travel.customers_once(customers).select("customerid", rtrim_blanks("name").alias("customername"))
+    first, log = TableStore(spark, state_root).read_latest("counts"), customer_log(spark, state_root)
+    counts = changes.maintain_counts(first, log.before(log.next_batch()), names)
+    return counts.select("customerid", "customername", "numflights")

@@ -1,9 +1,10 @@
 """Continuous ingestion of the message feed into customers and trips.
 
 Each micro-batch is ingested with the same set-based rules as the batch job,
-against the customer and trip tables as they stood after the previous batch:
-the base tables plus every row added by earlier batches. Added rows and the
-batch's outcomes are written as versions keyed by the batch id, so a retried
+against the customers and trips known after the previous batch. Those are kept
+in two logs, seeded once from the tables and split into buckets by customer id;
+a batch opens only the buckets of the ids that its messages name. Added rows and
+the batch's outcomes are written as versions keyed by the batch id, so a retried
 batch skips its finished writes and a restarted query, resuming from its
 checkpoint, neither loses nor repeats a message. Files are expected to land
 in ``msg_id`` order, as the feed is numbered on arrival.
@@ -12,16 +13,31 @@ in ``msg_id`` order, as the feed is numbered on arrival.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import ingest as rules
 from quarry.session import materialize
+from quarry.sources.keyed_log import KeyedLog
 from quarry.sources.store import TableStore
 
 
-def _union(spark: SparkSession, base: DataFrame, paths: list[str], cols: list[str]) -> DataFrame:
-    if not paths:
-        return base.select(*cols)
-    return base.select(*cols).unionByName(spark.read.parquet(*paths).select(*cols))
+def known_customers(spark: SparkSession, state_root: str) -> KeyedLog:
+    """Ids of all customers so far."""
+    return KeyedLog(spark, f"{state_root}/known_customers", "customerid string", ["customerid"], DataFrame.distinct)
+
+
+def known_trips(spark: SparkSession, state_root: str) -> KeyedLog:
+    """Keys of all trips so far, in the buckets of their customers."""
+    schema = "flightid string, customerid string, flightdate date"
+    return KeyedLog(spark, f"{state_root}/known_trips", schema, ["customerid"], DataFrame.distinct)
+
+
+def named_buckets(parsed: DataFrame, log: KeyedLog) -> list[int]:
+    """Buckets of all customer ids that a batch of parsed messages names."""
+    passengers = F.transform("msg.flightinfo.customers", lambda p: p["customer_id"])
+    ids = F.concat(F.array("msg.newcustomer.customerid"), F.coalesce(passengers, F.array().cast("array<string>")))
+    found = parsed.select(F.explode(ids).alias("id")).where("id is not null").select(log.bucket("id").alias("bucket")).distinct()
+    return sorted(r.bucket for r in found.collect())
 
 
 def run(
@@ -36,18 +52,20 @@ def run(
 ):
     """Start (or resume) the ingestion stream; returns the ``StreamingQuery``."""
     store = TableStore(spark, state_root)
-    cust_cols = ["customerid", "name", "birthdate", "frequentflieron"]
-    trip_cols = ["flightid", "customerid", "flightdate"]
+    ids, trips = known_customers(spark, state_root), known_trips(spark, state_root)
+    ids.append(0, customers.select("customerid").distinct())
+    trips.append(0, flewon.select("flightid", "customerid", "flightdate").distinct())
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         key = batch_id + 1
-        known_customers = _union(spark, customers, store.paths_before("added_customers", key), cust_cols)
-        known_trips = _union(spark, flewon, store.paths_before("added_trips", key), trip_cols)
         parsed = materialize(rules.parse_messages(batch), "message_batch")
-        outcomes, added_c, added_t = rules.ingest_parsed(parsed, known_customers, airlines, known_trips)
-        store.write_version(added_c, "added_customers", key=key)
-        store.write_version(added_t, "added_trips", key=key)
-        store.write_version(outcomes, "outcomes", key=key)
+        buckets = named_buckets(parsed, ids)
+        outcomes, added_c, added_t = rules.ingest_parsed(parsed, ids.before(key, buckets), airlines, trips.before(key, buckets))
+        added_c = store.write_version(added_c, "added_customers", key=key)
+        added_t = store.write_version(added_t, "added_trips", key=key)
+        outcomes = store.write_version(outcomes, "outcomes", key=key)
+        ids.append(key, added_c.select("customerid"))
+        trips.append(key, added_t.select("flightid", "customerid", "flightdate"))
         store.write_version(
             batch.join(outcomes.where("outcome <> 'accepted'"), "msg_id"), "rejects", key=key
         )

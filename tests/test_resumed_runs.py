@@ -4,6 +4,7 @@ import pytest
 
 from quarry.operators import graph
 from quarry.plans import feeds, weblogs
+from quarry.sources.keyed_log import KeyedLog
 from quarry.sources.store import TableStore
 from tests.oracle import assert_same, duckdb_connection, normalize
 
@@ -36,10 +37,23 @@ def test_matching_resumes_after_a_half_written_round(spark, sf001, monkeypatch):
     assert len(rounds) - resumed == resumed + 1
 
 
-@pytest.mark.parametrize("job,table", [("stream_flights_taken", "counts"), ("stream_ingest_messages", "added_trips")])
+def _stop_at_run(monkeypatch, name):
+    """Make the first run added to the log ``name`` fail, leaving half of its files behind."""
+
+    def write(self, rows, first, length):
+        if self.root.endswith(name):
+            rows.write.parquet(f"{self.root}/from-{first}-length-{length}/half/part")
+            raise RuntimeError("stopped")
+        return real(self, rows, first, length)
+
+    real = KeyedLog._write
+    monkeypatch.setattr(KeyedLog, "_write", write)
+
+
+@pytest.mark.parametrize("job,table", [("stream_flights_taken", "/customers"), ("stream_ingest_messages", "added_trips")])
 def test_streams_resume_after_a_half_written_batch(spark, sf001, monkeypatch, job, table):
     with monkeypatch.context() as m:
-        _stop_at_write(m, table, 2 if table == "counts" else 1)
+        _stop_at_run(m, table) if table == "/customers" else _stop_at_write(m, table, 1)
         with pytest.raises(Exception, match="stopped"):
             getattr(feeds, job)(spark, sf001)
     got = getattr(feeds, job)(spark, sf001)

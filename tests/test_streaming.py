@@ -45,7 +45,7 @@ def test_stream_counts_equal_batch_across_restart(spark, sf001, tmp_path):
         os.link(p, live / os.path.basename(p))
     pq.write_table(pq.read_table(parts[0]), str(live / "part-900-redelivered.parquet"))
     run()
-    got = flights_taken.current_counts(spark, state)
+    got = flights_taken.current_counts(spark, state, t.customers)
     expected = feeds.maintain_flights_taken(spark, sf001)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
