@@ -5,15 +5,13 @@ on ``X`` are equal on ``A``, which is the case exactly when ``X`` and
 ``X ∪ {A}`` have the same number of distinct value combinations. NULL equals
 NULL throughout, because combinations are compared as structs.
 
-All distinct counts of one search level are computed in a single aggregation
-job, and sets that hold a known key are not counted at all; the driver only
-sees one number per column set.
+The search itself, in ``quarry.operators.dependencies``, groups all rows only by
+the few column sets that a sample of rows can't rule out.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,48 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.scalar import rtrim_blanks
-from quarry.session import materialize
-
-ColSet = tuple[str, ...]
-
-
-def distinct_counts(df: DataFrame, sets: Iterable[ColSet]) -> dict[ColSet, int]:
-    """Number of distinct value combinations of each column set, plus ``()`` for the row count.
-
-    Sets are counted by size, smallest first. One that contains a set already
-    found unique is unique too, so its count is the row count.
-    """
-    rows = int(df.count())
-    out: dict[ColSet, int] = {(): rows}
-    keys: list[ColSet] = []
-    for _, level in itertools.groupby(sorted({tuple(sorted(s)) for s in sets if s}, key=len), key=len):
-        level = list(level)
-        open_sets = [s for s in level if not any(set(k) <= set(s) for k in keys)]
-        out |= dict.fromkeys(level, rows) | (_count_sets(df, open_sets) if open_sets else {})
-        keys += [s for s in open_sets if out[s] == rows]
-    return out
-
-
-def _count_sets(df: DataFrame, sets: list[ColSet]) -> dict[ColSet, int]:
-    """Distinct value combinations of each set, in one job.
-
-    Every row is exploded into one ``(set id, values)`` entry per column set,
-    values cast to strings (NULL stays NULL, so it is a value of its own); the
-    distinct entries are then counted per set.
-    """
-    out: dict[ColSet, int] = {}
-    entries = F.array(
-        *[
-            F.struct(F.lit(i).alias("sid"), F.array(*[F.col(c).cast("string") for c in s]).alias("vals"))
-            for i, s in enumerate(sets)
-        ]
-    )
-    e = df.select(F.explode(entries).alias("e")).select("e.sid", "e.vals")
-    counts = e.distinct().groupBy("sid").agg(F.count(F.lit(1)).alias("n")).collect()
-    by_id = {row["sid"]: int(row["n"]) for row in counts}
-    for i, s in enumerate(sets):
-        out[s] = by_id.get(i, 0)
-    return out
+from quarry.operators.dependencies import DependencySearch, all_dependencies
 
 
 def fd_violations(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str], count_name: str = "n_rhs") -> DataFrame:
@@ -89,76 +46,24 @@ def fd_witnesses(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str]) -> DataF
     return g.where(~F.col("one").eqNullSafe(F.col("other")))
 
 
-def fd_holds(counts: dict[ColSet, int], lhs: ColSet, rhs: str) -> bool:
-    x = tuple(sorted(lhs))
-    xa = tuple(sorted(set(lhs) | {rhs}))
-    if not x:
-        # The empty set determines A when A has at most one value.
-        return counts[(rhs,)] <= 1
-    return counts[x] == counts[xa]
-
-
-def discover_fds_from_counts(cols: Sequence[str], counts: dict[ColSet, int], max_lhs: int) -> list[tuple[ColSet, str]]:
-    found: list[tuple[ColSet, str]] = []
-    for a in cols:
-        others = [c for c in cols if c != a]
-        holding: list[ColSet] = []
-        if fd_holds(counts, (), a):
-            continue
-        for size in range(1, max_lhs + 1):
-            for x in itertools.combinations(sorted(others), size):
-                if any(set(h) <= set(x) for h in holding):
-                    continue
-                if fd_holds(counts, x, a):
-                    holding.append(x)
-                    found.append((x, a))
-    return found
-
-
-def _lattice(cols: Sequence[str], max_size: int) -> list[ColSet]:
-    cols = sorted(cols)
-    return [s for k in range(1, max_size + 1) for s in itertools.combinations(cols, k)]
-
-
 def discover_fds(df: DataFrame, cols: Sequence[str] | None = None, max_lhs: int = 2) -> DataFrame:
     """Minimal non-trivial FDs ``X -> A`` with ``1 <= |X| <= max_lhs`` that hold on ``df``."""
-    cols = list(cols or df.columns)
-    counts = distinct_counts(df.select(*cols), _lattice(cols, max_lhs + 1))
-    fds = discover_fds_from_counts(cols, counts, max_lhs)
-    schema = T.StructType([T.StructField("lhs", T.ArrayType(T.StringType())), T.StructField("rhs", T.StringType())])
-    return df.sparkSession.createDataFrame([(list(x), a) for x, a in fds], schema)
+    found = all_dependencies(DependencySearch(df, cols or df.columns), max_lhs)
+    return df.sparkSession.createDataFrame([(list(x), a) for x, a in found], "lhs array<string>, rhs string")
 
 
 def discover_keys(df: DataFrame, cols: Sequence[str] | None = None, max_size: int = 3) -> DataFrame:
     """Column sets of up to ``max_size`` columns whose combinations are all distinct."""
-    cols = list(cols or df.columns)
-    counts = distinct_counts(df.select(*cols), _lattice(cols, max_size))
-    unique = [s for s in _lattice(cols, max_size) if counts[s] == counts[()]]
-    rows = [
-        (list(s), not any(set(u) < set(s) for u in unique))
-        for s in unique
-    ]
-    schema = T.StructType([T.StructField("cols", T.ArrayType(T.StringType())), T.StructField("minimal", T.BooleanType())])
-    return df.sparkSession.createDataFrame(rows, schema)
+    found = DependencySearch(df, cols or df.columns).keys(max_size)
+    return df.sparkSession.createDataFrame([(list(s), minimal) for s, minimal in found], "cols array<string>, minimal boolean")
 
 
 def bcnf_violations(df: DataFrame, cols: Sequence[str] | None = None, max_lhs: int = 2) -> DataFrame:
     """Holding minimal FDs whose left side is not unique, with ``rows - distinct(X)`` redundant rows."""
-    cols = list(cols or df.columns)
-    counts = distinct_counts(df.select(*cols), _lattice(cols, max_lhs + 1))
-    rows = [
-        (list(x), a, counts[()] - counts[x])
-        for x, a in discover_fds_from_counts(cols, counts, max_lhs)
-        if counts[x] < counts[()]
-    ]
-    schema = T.StructType(
-        [
-            T.StructField("lhs", T.ArrayType(T.StringType())),
-            T.StructField("rhs", T.StringType()),
-            T.StructField("redundant_rows", T.LongType()),
-        ]
-    )
-    return df.sparkSession.createDataFrame(rows, schema)
+    search = DependencySearch(df, cols or df.columns)
+    n_rows = search.rows.count()
+    rows = [(list(x), a, n_rows - search.facts[x].n_values) for x, a in all_dependencies(search, max_lhs) if not search.facts[x].unique]
+    return df.sparkSession.createDataFrame(rows, "lhs array<string>, rhs string, redundant_rows long")
 
 
 def _null_safe_natural_join(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -184,22 +89,18 @@ def normalize_table(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     base = df.select(*cols).distinct()
     pending: list[list[str]] = [cols]
     final: list[list[str]] = []
-    final_counts: list[dict[ColSet, int]] = []
+    described: list[tuple[list[str], int]] = []
     while pending:
         part = pending.pop(0)
-        pdf = materialize(base.select(*part).distinct(), "part")
-        counts = distinct_counts(pdf, _lattice(part, len(part)))
-        fds = [
-            (x, a)
-            for x, a in discover_fds_from_counts(part, counts, len(part) - 1)
-            if counts[x] < counts[()]
-        ]
-        if not fds:
+        search = DependencySearch(base.select(*part).distinct(), part)
+        levels = ([x for x, _ in sorted(found) if not search.facts[x].unique] for found in search.dependencies(len(part) - 1))
+        x = next((found[0] for found in levels if found), None)
+        if x is None:
+            key = next(s for s, _ in search.keys(len(part)))
             final.append(part)
-            final_counts.append(counts)
+            described.append((list(key), search.rows.count()))
             continue
-        x, _ = min(fds, key=lambda fd: (len(fd[0]), fd[0], fd[1]))
-        ys = [a for a in part if a not in x and fd_holds(counts, x, a)]
+        ys = search.facts[x].determined - set(x) - search.facts[()].determined
         left = [c for c in part if c in x or c in ys]
         right = [c for c in part if c not in ys]
         pending.extend([left, right])
@@ -211,10 +112,7 @@ def normalize_table(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     lost = base.exceptAll(rejoined).limit(1).count()
     extra = rejoined.exceptAll(base).limit(1).count()
     lossless = lost == 0 and extra == 0
-    rows = []
-    for i, (p, counts) in enumerate(zip(final, final_counts), start=1):
-        key = list(next(s for s in _lattice(p, len(p)) if counts[s] == counts[()]))
-        rows.append((i, list(p), key, counts[()], lossless))
+    rows = [(i, list(p), key, n, lossless) for i, (p, (key, n)) in enumerate(zip(final, described), start=1)]
     schema = T.StructType(
         [
             T.StructField("part_id", T.IntegerType()),
