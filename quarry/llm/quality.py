@@ -20,9 +20,14 @@ STOP_WORDS = (
 #: Runs of anything but letters and marks of scripts other than Latin.
 NOT_OTHER_SCRIPT = r"[\x00-\x{24F}\x{1E00}-\x{1EFF}[^\p{L}\p{M}]]+"
 
+#: Runs of anything but scripts that put no spaces between words.
+SPACED = r"[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]+"
+#: Characters of such a script that count as one word.
+CHARACTERS_PER_WORD = 2
+
 #: Measure, least and greatest value that a clean text may have (None: open).
 THRESHOLDS = (
-    ("n_words", 10, None),
+    ("length_in_words", 10, None),
     ("mean_word_length", 2.0, 16.0),
     ("symbol_ratio", None, 0.1),
     ("stop_word_ratio", 0.02, None),
@@ -49,7 +54,8 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     text; texts whose windows are all distinct skip the sort. ``n_dup_lines`` counts lines holding a word that equal an earlier
     line. ``has_stop_words`` tells whether stop words can be expected: not in a
     text whose ``lang_col``, if there is one, names a language without a list,
-    nor in one written mostly in another script than Latin. A null text counts
+    nor in one written mostly in another script than Latin. ``n_unspaced`` counts
+    the letters of scripts without spaces between words. A null text counts
     as empty.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -60,7 +66,7 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
         "words",
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        F.length(F.regexp_replace("text", NOT_OTHER_SCRIPT, "")).alias("n_other_script"),
+        F.regexp_replace("text", NOT_OTHER_SCRIPT, "").alias("other_script"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
     )
@@ -69,7 +75,8 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
         F.size("words").cast("long").alias("n_words"),
         "word_chars",
         "n_symbols",
-        (in_listed_language(docs, lang_col) & (2 * F.col("n_other_script") <= F.col("word_chars"))).alias("has_stop_words"),
+        (in_listed_language(docs, lang_col) & (2 * F.length("other_script") <= F.col("word_chars"))).alias("has_stop_words"),
+        F.length(F.regexp_replace("other_script", SPACED, "")).cast("long").alias("n_unspaced"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
@@ -95,7 +102,7 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
         """aggregate(starts, named_struct('n', 0L, 'until', 0L),
            (a, p) -> named_struct('n', a.n + p + 5 - greatest(a.until, p), 'until', p + 5), a -> a.n)"""
     )
-    names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "has_stop_words")
+    names = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "has_stop_words", "n_unspaced")
     return row.select("doc", F.struct(*names, repeated.alias("n_repeat_words")).alias("measures"))
 
 
@@ -103,13 +110,16 @@ def rules(thresholds=THRESHOLDS) -> Column:
     """The threshold table as one boolean expression over ``measures``.
 
     A ratio with an empty denominator is zero, so it never divides by zero. The
-    share of stop words is null, and passes, where none can be expected.
+    share of stop words is null, and passes, where none can be expected. A text
+    mostly in a script without spaces is measured by its characters, and the
+    length of its words is not judged.
     """
     m = F.col("measures")
     ratio = lambda a, b: F.coalesce(F.try_divide(m[a].cast("double"), m[b]), F.lit(0.0))
+    unspaced = 2 * m["n_unspaced"] > m["word_chars"]
     values = {
-        "n_words": m["n_words"],
-        "mean_word_length": ratio("word_chars", "n_words"),
+        "length_in_words": F.when(unspaced, m["n_unspaced"] / CHARACTERS_PER_WORD).otherwise(m["n_words"]),
+        "mean_word_length": F.when(~unspaced, ratio("word_chars", "n_words")),
         "symbol_ratio": ratio("n_symbols", "word_chars"),
         "stop_word_ratio": F.when(m["has_stop_words"], ratio("n_stop_words", "n_words")),
         "dup_line_ratio": ratio("n_dup_lines", "n_lines"),

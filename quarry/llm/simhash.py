@@ -15,6 +15,8 @@ from quarry.session import materialize
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
+#: Segments of 16 bits in the ring of a fingerprint.
+SEGMENTS = 4
 #: Fingerprints of one key that a task compares directly.
 BUCKET = 20_000
 
@@ -49,8 +51,28 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view(np.int64)[0])
 
 
-def bits_apart(a: np.ndarray, b) -> np.ndarray:
-    return np.bitwise_count(a ^ b)
+def chain_holds(differing: np.ndarray, max_bits: int) -> np.ndarray:
+    """Whether differing bits, as 64-bit numbers, leave a chain within its budgets.
+
+    The bits form a ring of four segments. If at most ``max_bits`` differ in all,
+    then from some segment on every chain of one, two or three consecutive
+    segments holds no more than its share of them. Pairs without such a start
+    are too far apart, whatever their whole difference is.
+    """
+    segments = np.bitwise_count(np.ascontiguousarray(differing).view(np.uint16)).reshape(-1, SEGMENTS)
+    chain, within = segments.copy(), SEGMENTS * segments <= max_bits
+    for length in range(2, SEGMENTS):
+        chain += np.roll(segments, 1 - length, axis=1)
+        within &= SEGMENTS * chain <= length * max_bits
+    return within.any(1)
+
+
+def near(a: np.ndarray, b, max_bits: int) -> np.ndarray:
+    """Whether fingerprints are at most ``max_bits`` apart: first by their chains, then by all bits."""
+    differing = a ^ b
+    out = chain_holds(differing, max_bits)
+    out[out] = np.bitwise_count(differing[out]) <= max_bits
+    return out
 
 
 def spanning_links(prints: np.ndarray, max_bits: int = MAX_BITS) -> tuple[np.ndarray, np.ndarray]:
@@ -64,11 +86,11 @@ def spanning_links(prints: np.ndarray, max_bits: int = MAX_BITS) -> tuple[np.nda
         queue, left = [left[0]], left[1:]
         while queue and len(left):
             at = queue.pop()
-            near = bits_apart(left, at) <= max_bits
-            if near.any():
-                found.append((np.full(near.sum(), at), left[near]))
-                queue.extend(left[near])
-                left = left[~near]
+            close = near(left, at, max_bits)
+            if close.any():
+                found.append((np.full(close.sum(), at), left[close]))
+                queue.extend(left[close])
+                left = left[~close]
     if not found:
         return np.array([], np.uint64), np.array([], np.uint64)
     return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
@@ -77,10 +99,10 @@ def spanning_links(prints: np.ndarray, max_bits: int = MAX_BITS) -> tuple[np.nda
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keys under which near fingerprints meet.
 
-    The ring has two segments of 32 bits with a budget of two differing bits
-    each. Among fingerprints at most four bits apart one segment keeps within
-    its budget, and two values at most two bits apart share a value at most one
-    bit from either. So each segment is keyed by its 33 nearest values.
+    Keys are taken from halves of 32 bits. Among fingerprints at most four bits
+    apart one half differs in two bits at most, and two such values share a
+    value at most one bit from either. So each half is keyed by its 33 nearest
+    values.
     """
     for batch in batches:
         prints = batch.column(0).to_numpy().view(np.uint64)
@@ -116,8 +138,8 @@ def _rekeyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _linker(n_keys: int, max_bits: int, bucket: int):
     """Function over rows sorted by their first ``n_keys`` columns that links each run.
 
-    A pair is first held to its chain: the keyed segment within its own budget
-    of half the bits, then both segments within the whole. Runs longer than
+    Pairs under a key are candidates: they are first held to their chains of
+    segments, and only those that pass are compared whole. Runs longer than
     ``bucket`` are passed on as rows marked ``crowded``, all of them, however
     many batches a run spans.
     """
@@ -147,9 +169,9 @@ def _linker(n_keys: int, max_bits: int, bucket: int):
             pair[:-1] &= ~same[1:]
             first = np.flatnonzero(pair)  # runs of two, by far the most, in one go
             a, b = table[first, -1].view(np.uint64), table[first + 1, -1].view(np.uint64)
-            near = bits_apart(a, b) <= max_bits
-            if near.any():
-                yield output(a[near], b[near], 0, 0, False)
+            close = near(a, b, max_bits)
+            if close.any():
+                yield output(a[close], b[close], 0, 0, False)
             edges = np.flatnonzero(np.diff(np.concatenate([[False], same & ~pair, [False]]).astype(np.int8)))
             for start, end in zip(edges[::2], edges[1::2] + 1, strict=True):
                 members = np.unique(table[start:end, -1]).view(np.uint64)

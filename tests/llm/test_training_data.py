@@ -133,6 +133,17 @@ def groups_by_pairs(prints, bits=4):
     return {p: find(p) for p in prints}
 
 
+def test_chains_reject_far_pairs_and_no_near_one():
+    rng = random.Random(12)
+    near = [sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4))) for _ in range(5000)]
+    assert simhash.chain_holds(np.array(near, np.uint64), 4).all()
+    spread, bunched = 0x0003_0003_0003_0003, 0x0001_0001_0001_FFFF
+    assert simhash.chain_holds(np.array([spread, bunched], np.uint64), 4).tolist() == [False, True]
+    far = np.array([rng.getrandbits(64) for _ in range(5000)], np.uint64)
+    assert simhash.chain_holds(far, 4).mean() < 0.01
+    assert simhash.near(np.array([*near, bunched], np.uint64), np.uint64(0), 4).tolist() == [True] * 5000 + [False]
+
+
 @pytest.mark.parametrize("bucket", [20_000, 8])
 def test_near_links_join_what_all_pairs_join(spark, bucket):
     rng, prints = random.Random(4), set()
@@ -289,6 +300,17 @@ def test_clean_text_passes_in_languages_without_stop_words(spark):
     assert {r.text for r in quality.keep_clean(docs.select("text")).collect()} == {russian, greek, english}
 
 
+def test_clean_text_passes_in_scripts_without_spaces(spark):
+    chinese = "清晨，老渔夫来到河边，检查了渔网，然后在浓雾中慢慢划船回家。他的孙子在门口等着他。"
+    japanese = "朝早く、年老いた漁師は川へ行き、網を調べてから、深い霧の中をゆっくりと家へ帰りました。"
+    thai = "ตอนเช้าชาวประมงชราเดินไปที่แม่น้ำตรวจดูอวนแล้วค่อยๆพายเรือกลับบ้านท่ามกลางหมอกหนา"
+    kept = [(chinese, "zh"), (japanese, "ja"), (thai, "th"), (chinese, None), (chinese, "en")]
+    gone = [("短い文です。", "ja"), ("清晨河边\n" * 9, "zh"), ("清晨河边渔夫回家雾" * 3 + "####$$$$&&&&", "zh"), ("x" * 60, "zh"), (chinese[:12] + "x" * 40, "zh")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(kept + gone)], "doc_id int, text string, lang string")
+    assert {r.doc_id for r in quality.keep_clean(docs).collect()} == set(range(len(kept)))
+    assert all(r.measures.n_words < 10 for r in quality.measure(docs.where("doc_id < 5")).collect())
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rng = random.Random(11)
     rows = [(i, 5 if i % 3 else rng.randint(1, 400), "same" if i % 3 else str(i)) for i in range(6000)] + [(None, 5, "same")] * 500
