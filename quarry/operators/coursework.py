@@ -119,3 +119,25 @@ def score_submissions(submissions: DataFrame, questions: DataFrame) -> DataFrame
     return sheets.select(
         "submission_id", "assignment_id", "student_id", n(right).cast("int").alias("score"), n(asked).cast("long").alias("n_questions")
     )
+
+
+def gradebook(enrollment: DataFrame, assignments: DataFrame, submissions: DataFrame, as_of: Column) -> DataFrame:
+    """Per enrolled student and course, the points earned on assignments due before ``as_of``.
+
+    Assignments carry their ``questions`` as a list. The latest submission of
+    each assignment counts, handed in late or not: its score or, while ungraded,
+    a point for each answer equal to the key at its place.
+    """
+    key = F.transform("questions", lambda q: q["trueorfalse"].cast("string"))
+    due = assignments.where(F.col("due_at") < as_of).select("assignment_id", "course_id", key.alias("key"))
+    latest = submissions.groupBy("student_id", "assignment_id").agg(
+        F.max_by(F.struct("score", "answers"), F.struct("submitted_at", "submission_id")).alias("last")
+    )
+    right = F.filter(F.zip_with(F.split("last.answers", " ", -1), "key", lambda answer, k: answer == k), lambda same: same)
+    points = F.when(F.col("last.score") == UNGRADED, F.size(right)).otherwise(F.col("last.score"))
+    earned = latest.join(due, "assignment_id").groupBy("student_id", "course_id").agg(
+        F.count("*").alias("n_submitted"), F.sum(points).alias("points")
+    )
+    courses = due.groupBy("course_id").agg(F.count("*").alias("n_due"), F.sum(F.size("key")).alias("max_points"))
+    rows = enrollment.select("student_id", "course_id").distinct().join(courses, "course_id", "left").join(earned, ["student_id", "course_id"], "left")
+    return rows.select("student_id", "course_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_due", "n_submitted", "points", "max_points")])

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.scalar import is_recent, rtrim_blanks
 from quarry.operators import changes, ingest, travel
 from quarry.operators.ordered import late_changes
 from quarry.operators.quality import delete_with_references
-from quarry.session import materialize
+from quarry.session import materialize, store_dir
+from quarry.sources.layout import new_version_name
 from quarry.sources.store import TableStore, create_table_as, inputs_key, resumable_run
 from quarry.sources.tables import Tables, table_path
+from quarry.sources.text import read_json_lines
 from quarry.streaming import flights_taken as counting
 from quarry.streaming import ingest as ingesting
 from quarry.streaming.sources import read_table_stream
@@ -269,6 +273,46 @@ def stream_ingest_messages(spark: SparkSession, root: str) -> DataFrame:
         return ingesting.outcomes(spark, tables)
 
 
+ARCHIVE_COLUMNS = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("received_at", T.TimestampType()), T.StructField("body", T.StringType())])
+#: Keeps microseconds, which the default format drops.
+ARCHIVE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def archive_messages(messages: DataFrame, path: str) -> None:
+    """Write the feed as lines of JSON, one folder for each UTC day of receipt, bodies unchanged."""
+    dated = messages.select("msg_id", "received_at", "body", F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())).alias("received_date"))
+    dated.repartition("received_date").write.partitionBy("received_date").option("timestampFormat", ARCHIVE_TIME).json(path)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Archived messages; a filter on ``received_date`` opens only the files of those days.
+
+    A line that is no longer JSON keeps its text in ``damaged``.
+    """
+    schema = T.StructType([*ARCHIVE_COLUMNS, T.StructField("received_date", T.DateType())])
+    return read_json_lines(spark, path, schema, "damaged", timestampFormat=ARCHIVE_TIME)
+
+
+def message_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the message feed as a text archive by day; returns what each day of it holds.
+
+    A rerun writes a new archive beside the old one, so nothing is stored twice in one.
+    """
+    path = posixpath.join(store_dir(spark, "message_archive"), new_version_name())
+    archive_messages(Tables(spark, root).messages, path)
+    return ingest.parse_messages(read_archive(spark, path)).groupBy("received_date").agg(
+        F.count("*").alias("n_messages"), F.count_if("corrupt").alias("n_corrupt"), F.sum(F.octet_length("body")).alias("body_bytes"),
+        F.min("msg_id").alias("first_msg_id"), F.max("msg_id").alias("last_msg_id"),
+    )
+
+
+MESSAGE_ARCHIVE_SQL = """
+SELECT CAST(received_at AS DATE) AS received_date, count(*) AS n_messages, count(*) FILTER (NOT json_valid(body)) AS n_corrupt,
+       CAST(sum(strlen(body)) AS BIGINT) AS body_bytes, min(msg_id) AS first_msg_id, max(msg_id) AS last_msg_id
+FROM messages GROUP BY 1
+"""
+
+
 def customer_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Customer ids that the customer table and the message feed give different names for."""
     t = Tables(spark, root)

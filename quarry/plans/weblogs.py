@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph, ordered, text
+from quarry.operators.udfs import change_points, frequent_values
 from quarry.session import materialize
 from quarry.sources import text as parsers
 from quarry.sources.store import TableStore, resumable_run
@@ -68,7 +69,7 @@ FROM q
 
 
 def _parsed_ok(spark: SparkSession, root: str) -> DataFrame:
-    return parsers.parse_access_log(Tables(spark, root).access_log).where(~F.col("bad"))
+    return parsers.parse_access_log(Tables(spark, root).access_log).where(~F.col("bad") & F.col("ts").isNotNull() & F.col("local_date").isNotNull())
 
 
 def hosts_on_all_days(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +105,7 @@ GROUP BY host HAVING count(DISTINCT local_date) = 2
 
 def daily_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Requests, distinct hosts and bytes per local day and status."""
-    return text.daily_status_counts(parsers.parse_access_log(Tables(spark, root).access_log))
+    return text.daily_status_counts(_parsed_ok(spark, root))
 
 
 DAILY_STATUS_COUNTS_SQL = (
@@ -117,7 +118,7 @@ FROM ok GROUP BY local_date, status
 
 def approx_distinct_hosts_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct hosts per local day (HyperLogLog++, 1% relative standard error)."""
-    return text.approx_distinct_per_day(parsers.parse_access_log(Tables(spark, root).access_log), "host", 0.01)
+    return text.approx_distinct_per_day(_parsed_ok(spark, root), "host", 0.01)
 
 
 EXACT_HOSTS_PER_DAY_SQL = (
@@ -264,3 +265,21 @@ SELECT host, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS n_requests,
 FROM s GROUP BY host, visit
 """
 )
+
+
+def popular_paths_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """The most requested paths of each day, estimated in bounded memory however many paths the log holds."""
+    found = frequent_values(_parsed_ok(spark, root), ["local_date"], "path", name="n_requests")
+    return found.withColumnRenamed("total", "day_requests")
+
+
+EXACT_PATHS_PER_DAY_SQL = (
+    "WITH " + _PARSED_LOG_SQL + """
+SELECT local_date, path, count(*) AS n FROM ok WHERE local_date IS NOT NULL GROUP BY ALL
+"""
+)
+
+
+def rating_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """When each product's ratings turned lastingly better or worse."""
+    return change_points(parsers.rating_events(Tables(spark, root).ratings))

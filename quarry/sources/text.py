@@ -35,13 +35,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType, corrupt: str = "_corrupt_record") -> DataFrame:
-    """One nested document per line, parsed against ``schema``; bad lines keep their text in ``corrupt``."""
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType, corrupt: str = "_corrupt_record", **options: str) -> DataFrame:
+    """One nested document per line, parsed against ``schema``; bad lines keep their text in ``corrupt``.
+
+    ``options`` go to Spark's JSON reader.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType())])
     return (
         spark.read.schema(full)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", corrupt)
+        .options(**options)
         .json(path)
     )
 
@@ -51,10 +55,11 @@ def parse_access_log(logs: DataFrame, line_col: str = "line", id_col: str = "lin
 
     ``ts`` is the UTC instant (the written offset applied); ``local_date`` is
     the calendar date as written, before the offset, which is the day the
-    server's own clock showed.
+    server's own clock showed. A line that matches but names no real date, such
+    as 31 February, is good and has neither.
     """
     line = F.col(line_col)
-    ok = line.rlike(ACCESS_LOG_PATTERN)
+    good = F.coalesce(line.rlike(ACCESS_LOG_PATTERN), F.lit(False))
     # A matching line splits at single spaces into exactly ten tokens:
     # host ident user [dd/Mon/yyyy:HH:mm:ss +hhmm] "method path protocol" status size
     t = F.split(line, " ", -1)
@@ -65,7 +70,6 @@ def parse_access_log(logs: DataFrame, line_col: str = "line", id_col: str = "lin
     stamp = F.concat(F.substring(tok(3), 2, 20), F.lit(" "), F.substring(tok(4), 1, 5))
     ts = F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
     local_date = F.try_to_date(F.substring(tok(3), 2, 11), "dd/MMM/yyyy")
-    good = ok & ts.isNotNull() & local_date.isNotNull()
     size = F.when(tok(9) == "-", F.lit(0).cast("long")).otherwise(tok(9).try_cast("long"))
     fields = {
         "host": tok(0),
@@ -109,6 +113,16 @@ def rating_edges(ratings: DataFrame, line_col: str = "line") -> DataFrame:
     return e.where(F.col("user_id").rlike(USER_ID_PATTERN) & F.col("product_id").rlike(PRODUCT_ID_PATTERN))
 
 
+def rating_events(ratings: DataFrame, line_col: str = "line") -> DataFrame:
+    """Distinct ``(user_id, product_id, stars, seconds)`` from lines of exactly these four fields, stars 1 to 5."""
+    parts = split_single_space(line_col)
+    fields = [F.get(parts, i).alias(name) for i, name in enumerate(("user_id", "product_id", "stars", "seconds"))]
+    whole = F.col("stars").rlike(r"^[1-5]\z") & F.col("seconds").rlike(r"^\d+\z")
+    events = ratings.where(F.size(parts) == 4).select(*fields).distinct()
+    events = events.where(F.col("user_id").rlike(USER_ID_PATTERN) & F.col("product_id").rlike(PRODUCT_ID_PATTERN) & whole)
+    return events.select("user_id", "product_id", F.col("stars").cast("int").alias("stars"), F.col("seconds").cast("long").alias("seconds"))
+
+
 def timed_rating_edges(ratings: DataFrame, before: int, line_col: str = "line") -> DataFrame:
     """``(user_id, product_id, old)`` from rating lines of four fields: user, product, stars and unix seconds.
 

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "airports", "airlines", "flights", "customers", "flewon", "flewon_changes", "messages",
     "access_log", "ratings", "txn_log", "kv_rows", "locks", "documents",
+    "assignments", "enrollment", "submissions",
 ]
 
 

@@ -2,10 +2,10 @@
 
 import pytest
 
-from quarry.plans import feeds, journeys, schema, transactions, weblogs
+from quarry.plans import coursework, feeds, journeys, schema, transactions, weblogs
 from tests.oracle import assert_same, duckdb_connection
 
-MODULES = [weblogs, transactions, feeds, schema, journeys]
+MODULES = [weblogs, transactions, feeds, schema, journeys, coursework]
 CASES = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES

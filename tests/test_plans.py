@@ -14,7 +14,7 @@ from quarry.operators import joins, relational
 from quarry.sources.tables import Tables
 
 SKIP = {"stream_flights_taken", "stream_ingest_messages", "greedy_matching", "deadlock_cycles", "deadlock_victims",
-        "discover_fds", "discover_keys", "bcnf_violations", "normalize_table", "route_view"}
+        "discover_fds", "discover_keys", "bcnf_violations", "normalize_table", "route_view", "rating_change_points"}
 JOBS = [
     (m, name)
     for m in (flights, weblogs, transactions, feeds, schema)
