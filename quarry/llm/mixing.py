@@ -124,13 +124,13 @@ def mix(docs: DataFrame, size: Column, source: str = "source", id_col: str = "do
 
     ``size`` is a document's size in words. ``weights`` gives each source's
     weight; by default sources in code point order, null last, weigh 1, 2, 3,
-    1, 2, 3 and so on. A source without words gives none. Returns every row as
+    1, 2, 3 and so on. A null size counts as 0, and a source without words gives none. Returns every row as
     ``doc`` with ``size``, ``source_size``, ``target`` and ``copies``. The
     driver sees one row per source, as many as the recipe has weights. The
     numbers of copies are hashed on their side of the join, so the documents
     are never sorted.
     """
-    numbered = number_rows(docs, id=F.col(id_col).cast("string"), source=F.col(source), size=size)
+    numbered = number_rows(docs, id=F.col(id_col).cast("string"), source=F.col(source), size=F.coalesce(size, F.lit(0)))
     sizes = {r[0]: r[1] for r in numbered.groupBy("source").agg(F.sum("size")).collect()}
     order = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
     weights = weights or {s: k % 3 + 1 for k, s in enumerate(order)}

@@ -109,14 +109,16 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, shard_rows: int = SHARD_
     """The ``k`` vectors of greatest inner product with each query vector.
 
     ``vectors`` has ``id`` (long) and ``vector`` (array of long); rows with a
-    null in either take no part. Vectors are dealt into shards, queries into blocks. First every
+    null in either take no part, and of rows that share an id only the one with
+    the least vector does. Vectors are dealt into shards, queries into blocks. First every
     block searches one shard; its k-th scores then bound the search of all the
     others, so most of their trees are cut near the root. No vector is its own
     neighbour; with fewer than ``k`` others all are returned. Vectors of
     unequal length are compared over the components both have. Returns
     ``query_id``, ``rank`` from 1, ``id`` and ``score``.
     """
-    vectors = materialize(vectors.where("vector is not null and id is not null").select("id", "vector", is_query.alias("asks")), "vectors")
+    known = vectors.where("vector is not null and id is not null").select("id", F.struct("vector", is_query.alias("asks")).alias("row"))
+    vectors = materialize(known.groupBy("id").agg(F.min("row").alias("row")).select("id", "row.*"), "vectors")
     n, asking = vectors.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = max(1, math.ceil(n / shard_rows)), max(1, math.ceil(asking / query_block))
     data = vectors.select(F.col("id").alias("point_id"), F.col("vector").alias("point"), F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))

@@ -15,6 +15,8 @@ from quarry.llm.common import read_table
 from quarry.session import materialize
 
 LOW, HIGH = -(2**63), 2**63 - 1
+#: Probes whose bytes are counted in one round: so many for each splitter, but no more than this in all.
+PROBES_EACH, PROBES = 63, 1_000_000
 
 
 def group_key(group: Column, row_id: Column) -> Column:
@@ -30,7 +32,7 @@ def group_key(group: Column, row_id: Column) -> Column:
     return F.xxhash64(group).bitwiseAND(F.lit(-0x1000000)).bitwiseOR(row)
 
 
-def _below(keyed: DataFrame, probes: np.ndarray) -> dict[int, tuple[int, int]]:
+def _below(keyed: DataFrame, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Exact rows and bytes whose key lies below each of the sorted probes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,40 +45,39 @@ def _below(keyed: DataFrame, probes: np.ndarray) -> dict[int, tuple[int, int]]:
         yield pa.RecordBatch.from_arrays([pa.array(full), pa.array(rows[full]), pa.array(size[full])], names=["cell", "n", "b"])
 
     cells = keyed.select("key", "size").mapInArrow(count, "cell long, n long, b long")
+    found = cells.groupBy("cell").agg(F.sum("n").alias("n"), F.sum("b").alias("b")).toArrow()
     rows, size = np.zeros(len(probes) + 1, np.int64), np.zeros(len(probes) + 1, np.int64)
-    for cell, n, b in cells.groupBy("cell").agg(F.sum("n"), F.sum("b")).collect():
-        rows[cell], size[cell] = n, b
-    return {int(p): (int(n), int(b)) for p, n, b in zip(probes, rows.cumsum(), size.cumsum(), strict=False)}
+    rows[found["cell"].to_numpy()], size[found["cell"].to_numpy()] = found["n"].to_numpy(), found["b"].to_numpy()
+    return rows.cumsum()[:-1], size.cumsum()[:-1]
 
 
-def find_splitters(keyed: DataFrame, parts: int, tolerance: int, probes_each: int = 63) -> tuple[list[int], dict[int, tuple[int, int]]]:
-    """Keys that cut the rows into ``parts`` of near-equal bytes.
+def find_splitters(keyed: DataFrame, targets: np.ndarray, tolerance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each target, in bytes, the key below which about so many bytes lie, and the rows below it.
 
-    Each round counts the exact bytes below evenly spaced probes inside every
-    unsettled splitter's bracket, then narrows the bracket to the two probes
-    around its target. A splitter settles when it is within ``tolerance``
-    bytes or its bracket holds a single key. The driver sees one count per
-    probe, never rows.
+    Each round counts the exact bytes below evenly spaced probes inside the
+    brackets of all unsettled splitters, then narrows each bracket to the two keys around its target. A splitter settles when it
+    is within its tolerance or its bracket holds a single key. The driver sees
+    one count per probe, never rows, and looks all splitters up at once.
     """
-    total = keyed.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    counts = {LOW: (0, 0), HIGH: (total[0], total[1])}
-    targets = [total[1] * k // parts for k in range(1, parts)]
-    brackets = dict.fromkeys(range(parts - 1), (LOW, HIGH))
-    best = {}
-    while brackets:
-        probes = {lo + (hi - lo) * j // (probes_each + 1) for lo, hi in brackets.values() for j in range(1, probes_each + 1)}
-        counts |= _below(keyed, np.array(sorted(probes - counts.keys()), np.int64)) if probes - counts.keys() else {}
-        known = sorted(counts)
-        sizes = [counts[k][1] for k in known]
-        for k, (_, _) in list(brackets.items()):
-            at = int(np.searchsorted(sizes, targets[k], side="right"))
-            lo, hi = known[max(at - 1, 0)], known[min(at, len(known) - 1)]
-            best[k] = min((lo, hi), key=lambda x: abs(counts[x][1] - targets[k]))
-            if abs(counts[best[k]][1] - targets[k]) <= tolerance or hi - lo <= 1:
-                del brackets[k]
-            else:
-                brackets[k] = (lo, hi)
-    return [best[k] for k in range(parts - 1)], counts
+    n_rows, n_bytes = keyed.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    keys, rows, size = np.array([LOW, HIGH]), np.array([0, n_rows]), np.array([0, n_bytes])
+    while True:
+        after = np.clip(np.searchsorted(size, targets, side="right"), 1, len(keys) - 1)
+        nearer = np.where(targets - size[after - 1] <= size[after] - targets, after - 1, after)
+        width = keys[after].astype(np.uint64) - keys[after - 1].astype(np.uint64)
+        unsettled = (np.abs(size[nearer] - targets) > tolerance) & (width > 1)
+        if not unsettled.any():
+            return keys[nearer], rows[nearer]
+        start, which = np.unique(keys[after - 1][unsettled], return_index=True)
+        width = width[unsettled][which]
+        each = max(1, min(PROBES_EACH * len(targets), PROBES) // len(start))
+        step = np.arange(1, each + 1, dtype=np.uint64)
+        inside = width[:, None] // (each + 1) * step + width[:, None] % (each + 1) * step // (each + 1)
+        new = np.setdiff1d((start.astype(np.uint64)[:, None] + inside).view(np.int64), keys)
+        more = _below(keyed, new)
+        keys = np.concatenate([keys, new])
+        order = np.argsort(keys)
+        keys, rows, size = keys[order], np.concatenate([rows, more[0]])[order], np.concatenate([size, more[1]])[order]
 
 
 def shard_by_bytes(rows: DataFrame, key: Column, size: Column, shards: int, part_bytes: int = 256 << 20) -> DataFrame:
@@ -93,9 +94,12 @@ def shard_by_bytes(rows: DataFrame, key: Column, size: Column, shards: int, part
     keyed = materialize(rows.select(F.struct("*").alias("row"), key.alias("key"), size.cast("long").alias("size")), "keyed")
     total = keyed.agg(F.sum("size")).first()[0] or 0
     parts_each = max(1, math.ceil(total / shards / part_bytes))
-    splitters, counts = find_splitters(keyed, shards * parts_each, tolerance=total // shards // 1000)
-    cuts = np.array(splitters, np.int64)
-    before = np.array([0, *(counts[s][0] for s in splitters)], np.int64)
+    parts = shards * parts_each
+    ends = np.arange(1, parts)
+    targets = np.array([total * int(k) // parts for k in ends], np.int64)
+    tolerance = np.where(ends % parts_each == 0, min(total // shards // 1000, total // parts // 20), total // parts // 20)
+    cuts, rows_below = find_splitters(keyed, targets, tolerance)
+    before = np.concatenate([[0], rows_below])
     before -= np.repeat(before[::parts_each], parts_each)
 
     @F.pandas_udf("part int, before long")

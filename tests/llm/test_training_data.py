@@ -325,6 +325,39 @@ def test_shards_are_even_and_slots_gapless(spark):
         assert sorted(r.slot for r in out if r.shard == shard) == list(range(sum(r.shard == shard for r in out)))
 
 
+def test_splitters_of_a_hundred_terabytes_settle_in_few_rounds(monkeypatch):
+    total, rounds = 100 << 40, []
+
+    class Counted:
+        """Made-up even counts in place of a table."""
+
+        def agg(self, *_):
+            return self
+
+        def first(self):
+            return total >> 12, total
+
+    def below(_, probes):
+        rounds.append(len(probes))
+        share = (probes.astype(np.float64) + 2.0**63) / 2.0**64
+        return (share * (total >> 12)).astype(np.int64), (share * total).astype(np.int64)
+
+    monkeypatch.setattr(sharding, "_below", below)
+    parts = total // (256 << 20)
+    targets = np.arange(1, parts) * (256 << 20)
+    cuts, rows = sharding.find_splitters(Counted(), targets, np.full(parts - 1, 10 << 20))
+    assert len(rounds) <= 5 and max(rounds) <= 2 * sharding.PROBES
+    assert np.abs(np.diff(below(None, cuts)[1]) - (256 << 20)).max() <= 20 << 20 and (np.diff(rows) > 0).all()
+
+
+def test_repeated_vectors_and_null_sizes(spark):
+    rows = [(i, [i, 1]) for i in range(9)] + [(8, [8, 1]), (8, [8, 1]), (7, [7, 1])]
+    got = neighbours.top_k(spark.createDataFrame(rows, "id long, vector array<long>"), F.col("id") == 8, 5).collect()
+    assert sorted((r.rank, r.id) for r in got) == [(1, 7), (2, 6), (3, 5), (4, 4), (5, 3)]
+    docs = spark.createDataFrame([(1, "a", None), (2, "a", None), (3, "b", 5)], "doc_id long, source string, size long")
+    assert {r.doc_id: (r.size, r.copies > 0) for r in mixing.mix(docs, F.col("size")).select("doc.doc_id", "size", "copies").collect()} == {1: (0, False), 2: (0, False), 3: (5, True)}
+
+
 def test_every_operator_takes_odd_and_empty_tables(spark, odd_docs):
     n = odd_docs.count()
     for docs, rows in ((odd_docs, n), (odd_docs.limit(0), 0)):
