@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.scalar import rtrim_blanks
 from quarry.operators.dependencies import DependencySearch, all_dependencies
+from quarry.session import materialize
 
 
 def fd_violations(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str], count_name: str = "n_rhs") -> DataFrame:
@@ -86,7 +87,7 @@ def normalize_table(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
     every row). Left sides of every size are looked at, so each part is in BCNF.
     """
     cols = list(cols or df.columns)
-    base = df.select(*cols).distinct()
+    base = materialize(df.select(*cols).distinct(), "normalized")
     pending: list[list[str]] = [cols]
     final: list[list[str]] = []
     described: list[tuple[list[str], int]] = []
