@@ -55,9 +55,10 @@ def find_splitters(keyed: DataFrame, targets: np.ndarray, tolerance: np.ndarray)
     """For each target, in bytes, the key below which about so many bytes lie, and the rows below it.
 
     Each round counts the exact bytes below evenly spaced probes inside the
-    brackets of all unsettled splitters, then narrows each bracket to the two keys around its target. A splitter settles when it
-    is within its tolerance or its bracket holds a single key. The driver sees
-    one count per probe, never rows, and looks all splitters up at once.
+    brackets of all unsettled splitters, then narrows each bracket to the two
+    keys around its target. A splitter settles when it is within its tolerance
+    or its bracket holds a single key. The driver sees one count per probe,
+    never rows, and looks all splitters up at once.
     """
     n_rows, n_bytes = keyed.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     keys, rows, size = np.array([LOW, HIGH]), np.array([0, n_rows]), np.array([0, n_bytes])
