@@ -238,3 +238,27 @@ def delete_with_references(
     else:
         raise ValueError(f"unknown referential action {action!r}")
     return kept, new_child
+
+
+def profile_columns(table: DataFrame) -> DataFrame:
+    """Per column: rows, nulls, different values and the rows that hold the most frequent value.
+
+    Values compare as stored; an empty string is one and null is none. Equal
+    values are counted before they are exchanged, so a frequent one costs no
+    more than a rare one. An empty table gives a row of zeros for each column.
+    """
+    # Every column has a row without a value and without rows, so it shows up in an empty table too.
+    none = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string").select(
+        "column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n")
+    )
+    cells = table.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in table.columns])
+    counts = cells.unpivot([], [F.col(f"`{c}`") for c in table.columns], "column_name", "value").groupBy("column_name", "value").agg(
+        F.count("*").alias("n")
+    )
+    held = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
+    return counts.unionByName(none).groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.col("n") - held).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+        F.max(held).alias("top_rows"),
+    )

@@ -349,3 +349,27 @@ d AS (SELECT CAST(changed_at AS DATE) AS change_date,
 SELECT change_date, count(*) AS n_changes, count(delay) AS n_late, avg(delay) AS mean_delay_s, max(delay) AS max_delay_s
 FROM d GROUP BY change_date
 """
+
+
+def refresh_flight_database(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the message feed and then the trip changes, and report every customer's trips.
+
+    Publishes customers and trips as they stand afterwards, and the rejected
+    and invalid messages with their reasons. Everything is worked out from the
+    inputs, which stay as they are, so a rerun replaces its output.
+    """
+    t, store = Tables(spark, root), TableStore(spark)
+    outcomes, added, added_trips = _ingest(spark, root, once=True)
+    store.write_version(t.messages.join(outcomes.where(F.col("outcome") != "accepted"), "msg_id"), "refresh_rejects")
+    store.append(table_path(root, "customers"), added.drop("source_msg_id"), "customers_refreshed")
+    new = store.read_latest("customers_refreshed_added")
+    trips = t.flewon.select(*changes.TRIP_KEY).unionByName(added_trips.select(*changes.TRIP_KEY))
+    trips = store.write_version(changes.apply_change_feed(trips, t.flewon_changes), "flewon_refreshed")
+
+    old = t.customers.groupBy("customerid").agg(F.min("name").alias("name"), F.lit(False).alias("is_new"))
+    known = old.unionByName(new.select("customerid", "name", F.lit(True).alias("is_new")))
+    flown = trips.groupBy("customerid").agg(F.count("*").alias("n_trips"), F.max("flightdate").alias("last_flight"))
+    return known.join(flown, "customerid", "left").select(
+        "customerid", rtrim_blanks("name").alias("customername"), "is_new",
+        F.coalesce("n_trips", F.lit(0)).alias("n_trips"), "last_flight",
+    )

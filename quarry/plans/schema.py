@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from quarry.functions.scalar import rtrim_blanks
 from quarry.operators import quality
 from quarry.sources import layout, loader
-from quarry.sources.tables import PRIMARY_KEYS, Tables
+from quarry.sources.tables import PRIMARY_KEYS, SCHEMAS, Tables
 from quarry.session import store_dir
 
 ROUTE_COLUMNS = ["flightid", "source", "dest", "airlineid", "source_city", "airline_name", "hub"]
@@ -159,3 +160,27 @@ def bcnf_violations(spark: SparkSession, root: str) -> DataFrame:
 def normalize_table(spark: SparkSession, root: str) -> DataFrame:
     """BCNF decomposition of the route view, with a lossless-rejoin check."""
     return quality.normalize_table(route_view(spark, root), ROUTE_COLUMNS)
+
+
+FLIGHT_TABLES = {name: SCHEMAS[name].names for name in ("airports", "airlines", "flights", "customers", "flewon")}
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How full every column of the flight tables is, how many values it has and how uneven they are."""
+    t = Tables(spark, root)
+    profiles = [
+        quality.profile_columns(getattr(t, name).select(*columns)).select(F.lit(name).alias("table_name"), "*")
+        for name, columns in FLIGHT_TABLES.items()
+    ]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE v IS NULL), 0) AS BIGINT) AS n_null, count(v) AS n_distinct,
+       coalesce(max(n) FILTER (WHERE v IS NOT NULL), 0) AS top_rows
+FROM (SELECT {column} AS v, count(*) AS n FROM {table} GROUP BY ALL)"""
+    for table, columns in FLIGHT_TABLES.items()
+    for column in columns
+)

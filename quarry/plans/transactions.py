@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import changelog, graph
+from quarry.operators import changelog, graph, requests
 from quarry.session import materialize
 from quarry.sources.store import TableStore
 from quarry.sources.tables import Tables, table_path
@@ -260,3 +260,18 @@ GROUP BY r1.a
 def deadlock_victims(spark: SparkSession, root: str) -> DataFrame:
     """Transactions to abort, round by round, until no waits-for cycle remains."""
     return graph.deadlock_victims(Tables(spark, root).locks)
+
+
+def run_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Run the waiting transaction requests on the stored values and return every value they set.
+
+    Writes the values after the run and the run's log, which ``parse_change_log``
+    reads, as new versions; the stored image itself stays as it is.
+    """
+    t, store = Tables(spark, root), TableStore(spark)
+    values = t.kv_rows.select("id", F.col("a").try_cast("long").alias("value"))
+    changed = store.write_version(requests.run_requests(values, t.txn_requests), "request_changes")
+    after = requests.values_after(values, changed)
+    store.write_version(after.select("id", F.col("value").cast("string").alias("a")), "kv_rows_after_requests")
+    store.write_version(requests.request_log(t.txn_requests, changed, RELATION, "A"), "request_log")
+    return changed
