@@ -14,11 +14,22 @@ from quarry.llm.common import in_fold, labelled_sample, linear_svm, map_texts, r
 DECAY = 0.6  # weight of each further character that a subsequence spans
 SPAN = 5  # most characters between the first and last letter of a subsequence
 STEPS = [(a, b) for a in range(1, SPAN) for b in range(a + 1, SPAN + 1)]
-LETTERS = 28  # word end, a to z, and any byte of another letter
-#: Letters by number, ASCII white space as 0; signs and digits (255) are passed over.
-CODES = bytes(
-    0 if b in b" \t\n\r\x0b\x0c" else b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90 else 27 if b > 127 else 255 for b in range(256)
-)
+OTHER = 13  # numbers that letters outside a to z share
+LETTERS = 27 + OTHER
+PASSED = 255
+
+
+def letter_number(char: str) -> int:
+    """0 for white space, 1 to 26 for a to z in any case, above for other letters, ``PASSED`` for the rest."""
+    if char.isspace():
+        return 0
+    if not char.isalpha():
+        return PASSED
+    small = char.lower()[0]
+    return ord(small) - 96 if "a" <= small <= "z" else 27 + ord(small) % OTHER
+
+
+CODES = np.array([letter_number(chr(c)) for c in range(1 << 16)], np.uint8)
 LANDMARKS = 256
 #: Labelled texts that the machine is fitted on.
 SAMPLE = 5000
@@ -32,9 +43,9 @@ def letters(text: bytes) -> np.ndarray:
     Signs inside a word are passed over and single letters in a row are joined,
     so a word spelled with dots or spaces reads like the word.
     """
-    codes = np.frombuffer(b" " + text + b" ", np.uint8)
-    codes = np.frombuffer(CODES, np.uint8)[codes]
-    codes = codes[codes != 255]
+    padded = b" " + text + b" "
+    codes = CODES[np.frombuffer(padded, np.uint8) if padded.isascii() else np.frombuffer(padded.decode().encode("utf-16-le"), np.uint16)]
+    codes = codes[codes != PASSED]
     codes = codes[(codes != 0) | np.concatenate([[True], codes[:-1] != 0])]
     gaps = np.flatnonzero(codes == 0)
     single = np.diff(gaps) == 2
@@ -101,7 +112,7 @@ class ToxicityModel:
         spread, toxic, clean = regex.compile(rb"[^a-z\x80-\xff ]+").sub, Counter(), Counter()
         n, known = Counter(), set()
         for text, label in sample:
-            for sentence in set(split(text.lower())) - known:
+            for sentence in set(split(text.decode().lower().encode())) - known:
                 known.add(sentence)
                 found = set(spread(b" ", sentence).split())
                 n[bool(label)] += bool(found)

@@ -269,6 +269,25 @@ def test_toxic_words_are_found_when_spelled_out(spark):
     assert got[900] == got[901] < 0.3 and score("quiet river garden " * 9000) < 0.3
 
 
+def test_toxicity_tells_letters_of_other_scripts_apart():
+    """Made-up insults, one Cyrillic, each in a single sentence of an otherwise clean text."""
+    rng = random.Random(12)
+    cyrillic = "река камень тихий окно письмо сад утро медь сигнал рынок зима".split()
+    insults = {"en": "grumpwit", "ru": "дурындас"}
+    sample = []
+    for i in range(400):
+        lang, toxic = ("en", "ru")[i % 2], i % 8 < 2
+        sentences = [prose(rng, 8) if lang == "en" else " ".join(rng.choice(cyrillic) for _ in range(8)) for _ in range(6)]
+        if toxic:
+            sentences[i % 6] += " " + insults[lang]
+        sample.append((". ".join(sentences).encode(), int(toxic)))
+    model = toxicity.ToxicityModel(sample)
+    for text in ("quiet river grumpwit garden", "quiet river grumpxwit garden", "тихий сад дурындас зима", "тихий сад дурыxндас зима", "ДУРЫНДАС"):
+        assert model.score(text.encode()) >= 0.3
+    for text in ("quiet river garden", "тихий сад зима", "камень рынок", "", "42"):
+        assert model.score(text.encode()) < 0.3
+
+
 def test_quality_counts_equal_plain_python(spark, odd_docs):
     rng = random.Random(10)
     again = "one two three four five six seven"
