@@ -128,18 +128,20 @@ class ToxicityModel:
         fine = sorted((w for w in clean if len(w) < 40 and w not in bad), key=lambda w: (-clean[w], w))
         rng = np.random.default_rng(3)
         good = fine[:LANDMARKS] + [fine[i] for i in rng.permutation(len(fine))[: 4 * LANDMARKS]]
-        landmarks = kernel_rows(bad + good[: LANDMARKS - len(bad)]).astype(np.float64)
+        landmarks = kernel_rows(bad + good[: LANDMARKS - len(bad)])
+        held = np.flatnonzero(landmarks.any(axis=0))  # others add nothing to a kernel value
+        landmarks = landmarks[:, held].astype(np.float64)
         value, vector = np.linalg.eigh(landmarks @ landmarks.T)
         keep = value > 1e-6 * value.max()
         project = (vector[:, keep] / np.sqrt(value[keep])).T @ landmarks
         every = letters(b" ".join(fine))
         for _ in range(3):
             words = bad + good
-            x = np.vstack([kernel_rows(words[i : i + 256]) @ project.T for i in range(0, len(words), 256)])
+            x = np.vstack([kernel_rows(words[i : i + 64])[:, held] @ project.T for i in range(0, len(words), 64)])
             repeat = max(1, len(good) // (4 * len(bad)))
             rows = np.concatenate([np.tile(np.arange(len(bad)), repeat), np.arange(len(bad), len(x))])
             w, self.bias = linear_svm(x[rows], np.where(rows < len(bad), 1.0, -1.0), c=10.0)
-            self.weights = w @ project
+            self.weights[held] = w @ project
             score = word_scores(every, self.weights)
             if len(score) != len(fine):
                 break
