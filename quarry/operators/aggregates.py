@@ -3,7 +3,8 @@
 Group state stays bounded: medians and modes are computed from value counts
 (a histogram per group) rather than by holding every value of a group, and
 global ranks are computed over the histogram of counts rather than in one
-unpartitioned window over all keys.
+unpartitioned window over all keys. ``spread_groups`` deals a large table out
+before it is grouped, so that no task holds more groups as the table grows.
 """
 
 from __future__ import annotations
@@ -22,6 +23,21 @@ _AGGS = {
     "count_distinct": F.count_distinct,
 }
 
+#: Rows that one task groups after ``spread_groups``.
+ROWS_PER_TASK = 250_000
+
+
+def spread_groups(df: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """``df`` dealt out by ``keys`` into parts of about ``ROWS_PER_TASK`` rows.
+
+    A grouping on ``keys``, or on more columns, needs no further shuffle. It
+    holds the groups of one part in memory, where grouping straight from the
+    files holds those of a whole split. Rows are counted unless ``n_rows`` says
+    how many there are.
+    """
+    n = df.count() if n_rows is None else n_rows
+    return df.repartition(max(1, -(-n // ROWS_PER_TASK)), *keys)
+
 
 def _agg_exprs(aggs: Sequence[tuple[str, str, str]]) -> list[Column]:
     """``(function, column, alias)`` triples to aggregate expressions; ``*`` counts rows."""

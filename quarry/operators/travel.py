@@ -26,8 +26,14 @@ from quarry.operators.joins import interval_join
 TRIP_KEY = ["flightid", "customerid", "flightdate"]
 
 
-def trips(flewon: DataFrame) -> DataFrame:
-    return flewon.select(*TRIP_KEY).distinct()
+def trips(
+    flewon: DataFrame, also: Sequence[str] = (), by: Sequence[str] = TRIP_KEY, n_rows: int | None = None
+) -> DataFrame:
+    """Distinct trips with the columns ``also``, dealt out by the columns ``by``.
+
+    ``n_rows`` saves counting ``flewon`` where its number of rows is known.
+    """
+    return agg.spread_groups(flewon.select(*TRIP_KEY, *also), by, n_rows).distinct()
 
 
 def customers_once(customers: DataFrame) -> DataFrame:
@@ -36,7 +42,7 @@ def customers_once(customers: DataFrame) -> DataFrame:
 
 def trip_counts(flewon: DataFrame, name: str = "n") -> DataFrame:
     """Distinct trips per customer id (customers with no trip are absent)."""
-    return trips(flewon).groupBy("customerid").agg(F.count(F.lit(1)).alias(name))
+    return trips(flewon, by=["customerid"]).groupBy("customerid").agg(F.count(F.lit(1)).alias(name))
 
 
 def customer_trip_counts(customers: DataFrame, flewon: DataFrame, name: str = "n") -> DataFrame:
@@ -457,43 +463,31 @@ def top_customers_by_trips(flewon: DataFrame, customers: DataFrame, k: int = 10)
 def customer_travel_summary(
     customers: DataFrame, flewon: DataFrame, flights: DataFrame, airports: DataFrame
 ) -> DataFrame:
-    """Per customer: trips, airlines, cities, first and last date and the top airline."""
-    t = (
-        trips(flewon)
-        .join(flights.select("flightid", "airlineid"), "flightid")
-        .join(customers_once(customers).select("customerid"), "customerid", "left_semi")
-    )
-    base = t.groupBy("customerid").agg(
-        F.count(F.lit(1)).alias("n_trips"),
-        F.count_distinct("airlineid").alias("n_airlines"),
-        F.min("flightdate").alias("first_date"),
-        F.max("flightdate").alias("last_date"),
-    )
-    top = (
-        t.groupBy("customerid", "airlineid")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("customerid")
-        .agg(F.min_by("airlineid", F.struct(-F.col("n"), F.col("airlineid"))).alias("top_airline"))
-    )
-    cities = (
-        t.select("customerid", "flightid")
-        .join(flight_cities(flights, airports), "flightid")
-        .groupBy("customerid")
-        .agg(F.count_distinct("city").alias("n_cities"))
-    )
-    return (
-        base.join(top, "customerid")
-        .join(cities, "customerid", "left")
-        .select(
-            "customerid",
-            "n_trips",
-            "n_airlines",
-            F.coalesce("n_cities", F.lit(0)).cast("long").alias("n_cities"),
-            "first_date",
-            "last_date",
-            "top_airline",
-        )
-    )
+    """Per customer: trips, airlines, cities, first and last date and the top airline.
+
+    Each trip gives one row for its airline and one for each of its cities, so
+    that one pass over a customer's trips counts both.
+    """
+    cities = flight_cities(flights, airports).groupBy("flightid").agg(F.sort_array(F.collect_set("city")).alias("cities"))
+    known = flewon.join(flights.select("flightid", "airlineid").join(cities, "flightid", "left"), "flightid")
+    t = trips(known, ["airlineid", "cities"], ["customerid"], flewon.count())
+    airline = F.array(F.struct(F.lit(False).alias("is_city"), F.col("airlineid").alias("value")))
+    stops = F.transform("cities", lambda city: F.struct(F.lit(True).alias("is_city"), city.alias("value")))
+    seen = (
+        t.select("customerid", "flightdate", F.inline(F.concat(airline, F.coalesce(stops, F.array().cast("array<struct<is_city:boolean,value:string>>")))))
+        .groupBy("customerid", "is_city", "value")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("flightdate").alias("first_date"), F.max("flightdate").alias("last_date"))
+    )
+    of_airline = lambda column: F.when(~F.col("is_city"), column)
+    summary = seen.groupBy("customerid").agg(
+        F.sum(of_airline(F.col("n"))).alias("n_trips"),
+        F.count(of_airline(F.col("value"))).alias("n_airlines"),
+        F.count_if("is_city").alias("n_cities"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.min_by("value", of_airline(F.struct(-F.col("n"), F.col("value")))).alias("top_airline"),
+    )
+    return summary.join(customers_once(customers).select("customerid"), "customerid")
 
 
 def airline_monthly_share(flewon: DataFrame, flights: DataFrame) -> DataFrame:
