@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.scalar import rtrim_blanks
+from quarry.operators.aggregates import spread_groups
 from quarry.operators.dependencies import DependencySearch, all_dependencies
 from quarry.session import materialize
 
@@ -30,10 +31,9 @@ def fd_violations(df: DataFrame, lhs: Sequence[str], rhs: Sequence[str], count_n
     combinations) and ``n_rows`` (rows in the group, repeats included).
     Exact repeated rows alone never violate.
     """
-    g = df.groupBy(*lhs).agg(
-        F.count_distinct(F.struct(*rhs)).alias(count_name),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
+    rows = spread_groups(df.select(*lhs, F.struct(*rhs).alias("__rhs")), [*lhs, "__rhs"])
+    combinations = rows.groupBy(*lhs, "__rhs").agg(F.count(F.lit(1)).alias("__n"))
+    g = combinations.groupBy(*lhs).agg(F.count(F.lit(1)).alias(count_name), F.sum("__n").alias("n_rows"))
     return g.where(F.col(count_name) > 1)
 
 

@@ -417,6 +417,13 @@ def groups_before_dealing_out(df) -> bool:
     return "Aggregate" in plan.getvalue().rpartition("Exchange")[2]
 
 
+def test_fd_check_deals_rows_out_before_grouping(spark):
+    df = spark.createDataFrame([(1, "x"), (1, "x"), (1, None), (None, "x"), (None, "y"), (2, "x"), (2, "x")], "A int, B string")
+    found = quality.fd_violations(df, ["A"], ["B"])
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 3), (None, 2, 2)}
+    assert not groups_before_dealing_out(found)
+
+
 def test_travel_summary_spreads_customers_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(agg, "ROWS_PER_TASK", 20, raising=False)
     # Flights, cities and customers made up for the test; the last flight joins airports that are not listed.
