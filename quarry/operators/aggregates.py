@@ -9,6 +9,7 @@ before it is grouped, so that no task holds more groups as the table grows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,12 +24,16 @@ _AGGS = {
     "count_distinct": F.count_distinct,
 }
 
-#: Rows that one task groups after ``spread_groups``.
+#: Rows that one task groups after ``spread_groups``, and the most where that would take over ``DIRECT_PARTS`` parts.
 ROWS_PER_TASK = 250_000
+MOST_ROWS_PER_TASK = 1_250_000
+
+#: Up to so many parts, Spark writes rows of a shuffle straight to their part; for more it first sorts a whole split in memory.
+DIRECT_PARTS = 200
 
 
 def spread_groups(df: DataFrame, keys: Sequence[str], n_rows: int | None = None) -> DataFrame:
-    """``df`` dealt out by ``keys`` into parts of about ``ROWS_PER_TASK`` rows.
+    """``df`` dealt out by ``keys`` into parts of bounded size.
 
     A grouping on ``keys``, or on more columns, needs no further shuffle. It
     holds the groups of one part in memory, where grouping straight from the
@@ -36,7 +41,8 @@ def spread_groups(df: DataFrame, keys: Sequence[str], n_rows: int | None = None)
     how many there are.
     """
     n = df.count() if n_rows is None else n_rows
-    return df.repartition(max(1, -(-n // ROWS_PER_TASK)), *keys)
+    parts = min(math.ceil(n / ROWS_PER_TASK), max(DIRECT_PARTS, math.ceil(n / MOST_ROWS_PER_TASK)))
+    return df.repartition(max(1, parts), *keys)
 
 
 def _agg_exprs(aggs: Sequence[tuple[str, str, str]]) -> list[Column]:
